@@ -31,10 +31,8 @@ def data_root() -> str:
 def spark():
     from tradesentry.session import build_session
 
-    session = build_session("local[4]", partitions=4, app="tradesentry-tests")
     folder = tempfile.mkdtemp(prefix="tradesentry-tests-")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(folder, "checkpoints"))
+    session = build_session("local[4]", partitions=4, app="tradesentry-tests", checkpoints=os.path.join(folder, "ckpt"))
     yield session
     session.stop()
 

@@ -22,22 +22,33 @@ def use_wall_clock(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts and streaming checkpoints.
+    """Shared folder for lineage cuts, as named by the cluster's ``spark.checkpoint.dir``.
 
-    It is the cluster's ``spark.checkpoint.dir``; a job never invents one,
-    because a machine-local folder would not survive the loss of an executor.
+    A job never invents one: a machine-local folder would not survive the
+    loss of an executor. The folder is registered with the context so that
+    ``DataFrame.checkpoint()`` writes there.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tradesentry") -> SparkSession:
-    """A session for local runs and tests: UTC wall clock, AQE on, no UI."""
-    spark = (
+def build_session(
+    master: str = "local[*]",
+    partitions: int = 8,
+    app: str = "tradesentry",
+    checkpoints: str | None = None,
+) -> SparkSession:
+    """A session for local runs and tests: UTC wall clock, AQE on, no UI.
+
+    ``checkpoints`` names the folder for ``spark.checkpoint.dir`` when the
+    session does not have one yet.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
@@ -46,7 +57,11 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tra
         .config("spark.sql.session.timeZone", WALL_CLOCK_ZONE)
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", os.environ.get("TRADESENTRY_DRIVER_MEMORY", "8g"))
-        .getOrCreate()
     )
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
+    spark = builder.getOrCreate()
+    if checkpoints and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoints)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
