@@ -28,7 +28,9 @@ def _write_batch(requests_path: str, quarantine_path: str):
         # Cached once, so both outputs share one parse of the batch.
         classified = classified.persist()
         try:
-            usable = classified.filter(F.col("reject_code") == 0).select(*envelopes.REQUEST_COLUMNS)
+            # Copies inside one batch are dropped here; copies across batches
+            # were dropped upstream within the redelivery window.
+            usable = classified.filter(F.col("reject_code") == 0).select(*envelopes.REQUEST_COLUMNS).distinct()
             (
                 usable.withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
@@ -43,7 +45,7 @@ def _write_batch(requests_path: str, quarantine_path: str):
                 "kafka_offset",
                 envelopes.reason_of(F.col("reject_code")).alias("reason"),
                 "value",
-            )
+            ).dropDuplicates(["record_id"])
             (
                 rejected.withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
