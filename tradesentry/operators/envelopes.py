@@ -8,10 +8,15 @@ A message is one JSON envelope::
 The dialect is chosen by the exact ``logTypeName``. Each dialect keeps the
 customer, time, function and addresses in different fields (see ``DIALECTS``).
 
-Parsing is one ``from_json`` pass with the sections read as string maps. Some
-producers send ``normalFields`` as a JSON-encoded string instead of an object;
-only for those rows (the fast pass flags them as corrupt) the envelope is read
-a second time with the sections as text and each section is parsed again.
+Parsing is one ``from_json`` pass that reads only the fields the jobs use
+(``READ_FIELDS``) into structs; everything else in a message, such as its
+free-text ``message`` of up to several kilobytes, is skipped by the parser
+instead of being copied. Some producers send ``normalFields`` as a
+JSON-encoded string instead of an object; only for those rows (the fast pass
+flags them as corrupt) the envelope is read a second time with the sections
+as text and each section is parsed again. Jobs that need every field
+(inventories of field names) parse the sections into maps instead, with
+:func:`parse_sections`.
 """
 
 from __future__ import annotations
@@ -28,18 +33,60 @@ _CORRUPT = "_corrupt_record"
 SECTION = T.MapType(T.StringType(), T.StringType())
 SECTION_NAMES = ("dimensions", "normalFields", "measures")
 
-# Envelope with the sections as maps: the fast path, one parse per message.
-ENVELOPE_SCHEMA = T.StructType(
-    [T.StructField("logTypeName", T.StringType())]
-    + [T.StructField(name, SECTION) for name in SECTION_NAMES]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+# Fields the request jobs read, per section, with names exactly as sent
+# (names are case-sensitive: custid and custId are different fields).
+READ_FIELDS: dict[str, tuple[str, ...]] = {
+    "dimensions": ("func", "logdate", "hostname", "IPMac"),
+    "normalFields": (
+        "custid",
+        "custId",
+        "AccountID",
+        "beg_logtime",
+        "createTime",
+        "logchecktime",
+        "ldate",
+        "funcId",
+        "FuncID",
+        "walIp",
+        "lanIp",
+        "ip",
+        "hostname",
+        "macAddr",
+        "macaddr",
+    ),
+    "measures": ("latence",),
+}
+
+
+def _parse_struct(section: str) -> T.StructType:
+    """The fields of a section as the parser matches them (exact names)."""
+    return T.StructType([T.StructField(name, T.StringType()) for name in READ_FIELDS[section]])
+
+
+def _field_alias(section: str, name: str) -> str:
+    # Spark resolves struct fields case-insensitively, so fields whose names
+    # differ only in case get distinct column names after parsing.
+    return f"f{READ_FIELDS[section].index(name)}_{name}"
+
+
+def _named_struct(section: str) -> T.StructType:
+    return T.StructType([T.StructField(_field_alias(section, n), T.StringType()) for n in READ_FIELDS[section]])
+
+
+def _envelope_schema(sections: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType(
+        [T.StructField("logTypeName", T.StringType())]
+        + [T.StructField(name, sections[name]) for name in SECTION_NAMES]
+        + [T.StructField(_CORRUPT, T.StringType())]
+    )
+
+
+# Envelope with the sections as maps of every field.
+ENVELOPE_SCHEMA = _envelope_schema({name: SECTION for name in SECTION_NAMES})
+# Envelope with only the fields the request jobs read.
+_FIELDS_SCHEMA = _envelope_schema({name: _parse_struct(name) for name in SECTION_NAMES})
 # Envelope with the sections as raw text: the fallback for encoded sections.
-_ENVELOPE_TEXT_SCHEMA = T.StructType(
-    [T.StructField("logTypeName", T.StringType())]
-    + [T.StructField(name, T.StringType()) for name in SECTION_NAMES]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_ENVELOPE_TEXT_SCHEMA = _envelope_schema({name: T.StringType() for name in SECTION_NAMES})
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
 
 # Columns of the requests table, in order.
@@ -59,32 +106,66 @@ REQUEST_FIELDS = ("system", "cust_id", "event_time", "log_date", "func_id", "cli
 REJECT_REASONS = ("bad_json", "unknown_type", "no_customer", "no_time")
 
 
-def parse_envelopes(raw: DataFrame, text_col: str = "value") -> DataFrame:
-    """Add ``env``: the envelope's type and its three sections as string maps.
-
-    ``env`` is null when the text is not a JSON object. A section that is
-    missing, or neither an object nor JSON-encoded object text, is null.
-    """
+def _parse(raw: DataFrame, text_col: str, schema: T.StructType, section_types: dict, rename: dict) -> DataFrame:
     text = F.col(text_col)
-    fast = F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    staged = raw.withColumn("_fast", fast)
+    staged = raw.withColumn("_fast", F.from_json(text, schema, _JSON_OPTIONS))
     fast_ok = F.col("_fast").isNotNull() & F.col(f"_fast.{_CORRUPT}").isNull()
     slow = F.from_json(text, _ENVELOPE_TEXT_SCHEMA, _JSON_OPTIONS)
+
+    def reparsed(section: str) -> Column:
+        # A section sent as text is parsed again; text that is not a JSON
+        # object gives a null section.
+        kind = section_types[section]
+        if section not in rename:
+            return F.from_json(slow[section], kind)
+        checked = T.StructType(kind.fields + [T.StructField(_CORRUPT, T.StringType())])
+        value = F.from_json(slow[section], checked, _JSON_OPTIONS)
+        named = value.cast(T.StructType(rename[section].fields + [T.StructField(_CORRUPT, T.StringType())]))
+        fields = F.struct(*[named[f.name] for f in rename[section].fields])
+        return F.when(value.isNotNull() & value[_CORRUPT].isNull(), fields)
+
+    def fast_section(section: str) -> Column:
+        value = F.col(f"_fast.{section}")
+        return value.cast(rename[section]) if section in rename else value
+
     slow_env = F.struct(
         slow["logTypeName"].alias("logTypeName"),
-        *[F.from_json(slow[name], SECTION).alias(name) for name in SECTION_NAMES],
+        *[reparsed(n).alias(n) for n in SECTION_NAMES],
     )
     fast_env = F.struct(
         F.col("_fast.logTypeName").alias("logTypeName"),
-        *[F.col(f"_fast.{name}").alias(name) for name in SECTION_NAMES],
+        *[fast_section(n).alias(n) for n in SECTION_NAMES],
     )
     slow_usable = slow.isNotNull() & slow[_CORRUPT].isNull()
-    env = F.when(fast_ok, fast_env).when(
-        F.col("_fast").isNotNull() & slow_usable, slow_env
-    )
+    env = F.when(fast_ok, fast_env).when(F.col("_fast").isNotNull() & slow_usable, slow_env)
     return staged.withColumn("env", env).drop("_fast")
 
 
+def parse_envelopes(raw: DataFrame, text_col: str = "value") -> DataFrame:
+    """Add ``env``: the envelope's type and, per section, the fields in ``READ_FIELDS``.
+
+    ``env`` is null when the text is not a JSON object. A section that is
+    missing, or neither an object nor JSON-encoded object text, is null. Read
+    a field with :func:`section_field`.
+    """
+    types = {n: _parse_struct(n) for n in SECTION_NAMES}
+    return _parse(raw, text_col, _FIELDS_SCHEMA, types, {n: _named_struct(n) for n in SECTION_NAMES})
+
+
+def parse_sections(raw: DataFrame, text_col: str = "value") -> DataFrame:
+    """Add ``env`` with every field of each section, as ``map<string,string>``.
+
+    A string value is kept as is, any other value as its JSON text, a JSON
+    null as null.
+    """
+    return _parse(raw, text_col, ENVELOPE_SCHEMA, {n: SECTION for n in SECTION_NAMES}, {})
+
+
+def section_field(section: str, name: str) -> Column:
+    """Value of one field (of ``READ_FIELDS``) of a parsed section, null when absent."""
+    return F.col(f"env.{section}.{_field_alias(section, name)}")
+
+
 # Where each dialect keeps the request fields: (section, field name) in the
 # envelope, and for addresses an optional cut applied to the text. A dialect
 # without the field has None. Field names are case-sensitive.
@@ -126,11 +207,6 @@ DIALECTS: dict[str, dict[str, tuple[str, str] | tuple[str, str, str] | None]] =
 }
 
 
-def section_field(section: str, name: str) -> Column:
-    """Value of one field of a parsed section, null when absent."""
-    return F.col(f"env.{section}")[name]
-
-
 def _source(spec: tuple[str, ...]) -> Column:
     value = section_field(spec[0], spec[1])
     cut = spec[2] if len(spec) > 2 else None
@@ -206,20 +282,32 @@ def classify(raw: DataFrame, text_col: str = "value") -> DataFrame:
     return normalize(parse_envelopes(raw, text_col))
 
 
-def requests(log_records: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def requests(
+    log_records: DataFrame,
+    extra: dict[str, Column] | None = None,
+    columns: tuple[str, ...] | None = None,
+    distinct: bool = True,
+) -> DataFrame:
     """The ``requests`` table: every usable message once, typed.
 
-    ``extra`` adds further short columns computed on the classified table,
-    such as ``topic`` or a field of the parsed envelope.
-
-    Redelivered copies are identical rows, so a ``distinct`` over the short
-    request columns leaves one row per ``record_id``; the shuffle moves those
-    columns, not the message text.
+    ``columns`` narrows the request columns to those a job reads
+    (``record_id`` is always kept); ``extra`` adds further short columns
+    computed on the classified table, such as ``topic`` or a field of the
+    parsed envelope.
+
+    Redelivered copies are identical rows, so a ``distinct`` over
+    ``record_id`` and the kept columns leaves one row per message; its
+    shuffle moves only those short columns, never the message text. A job
+    whose result does not change when a row repeats (distinct sets, minima,
+    maxima) passes ``distinct=False`` and skips that shuffle; its rows may
+    then repeat for redelivered messages.
     """
     classified = classify(log_records)
     extra = extra or {}
-    narrow = classified.select(*REQUEST_COLUMNS, *[expr.alias(name) for name, expr in extra.items()], "reject_code")
-    return keep_rows(narrow, F.col("reject_code") == 0).drop("reject_code").distinct()
+    kept = ["record_id", *(columns or REQUEST_COLUMNS[1:])]
+    narrow = classified.select(*kept, *[expr.alias(name) for name, expr in extra.items()], "reject_code")
+    usable = keep_rows(narrow, F.col("reject_code") == 0).drop("reject_code")
+    return usable.distinct() if distinct else usable
 
 
 def rejects(log_records: DataFrame) -> DataFrame:

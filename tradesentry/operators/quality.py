@@ -140,7 +140,7 @@ def flatten_fields(parsed: DataFrame) -> DataFrame:
     """``(record_id, section, field, value)`` for every field of every JSON-object message.
 
     ``parsed`` is a log table with the ``env`` column of
-    :func:`tradesentry.operators.envelopes.parse_envelopes`. Extra columns
+    :func:`tradesentry.operators.envelopes.parse_sections`. Extra columns
     named in the result (such as ``log_type`` and ``arrival_day``) are kept.
     """
     sections = F.array(

@@ -19,8 +19,23 @@ from tradesentry.operators import detectors, envelopes, records, rules
 from tradesentry.sources import tables
 
 
-def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelopes.requests(tables.log_records(spark, tables_dir))
+# Request columns each kind of job reads; the dedup shuffle carries only these.
+PER_SECOND = ("system", "cust_id", "event_time")
+PER_WINDOW = ("system", "cust_id", "event_time", "func_id")
+CLIENT_SETS = ("system", "cust_id", "log_date", "client_ip")
+SERVER_SETS = ("system", "cust_id", "log_date", "server")
+
+
+def _requests(
+    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None, distinct: bool = True
+) -> DataFrame:
+    return envelopes.requests(tables.log_records(spark, tables_dir), columns=columns, distinct=distinct)
+
+
+def _sets(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    # Distinct sets do not change when a redelivered copy repeats a value,
+    # so the set jobs skip the dedup shuffle.
+    return _requests(spark, tables_dir, columns, distinct=False)
 
 
 def ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,42 +52,42 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def second_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detectors.second_counts(_requests(spark, tables_dir))
+    return detectors.second_counts(_requests(spark, tables_dir, PER_SECOND))
 
 
 def request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detectors.request_rates(_requests(spark, tables_dir))
+    return detectors.request_rates(_requests(spark, tables_dir, PER_WINDOW))
 
 
 def client_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detectors.client_spread(_requests(spark, tables_dir))
+    return detectors.client_spread(_sets(spark, tables_dir, CLIENT_SETS))
 
 
 def server_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detectors.server_spread(_requests(spark, tables_dir))
+    return detectors.server_spread(_sets(spark, tables_dir, SERVER_SETS))
 
 
 # --- the five rules, all systems -------------------------------------------
 
 
 def burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.burst_alerts(detectors.second_counts(_requests(spark, tables_dir)))
+    return rules.burst_alerts(detectors.second_counts(_requests(spark, tables_dir, PER_SECOND)))
 
 
 def off_hours_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.off_hours_alerts(detectors.second_counts(_requests(spark, tables_dir)))
+    return rules.off_hours_alerts(detectors.second_counts(_requests(spark, tables_dir, PER_SECOND)))
 
 
 def rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.rate_alerts(detectors.request_rates(_requests(spark, tables_dir)))
+    return rules.rate_alerts(detectors.request_rates(_requests(spark, tables_dir, PER_WINDOW)))
 
 
 def client_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.client_alerts(detectors.client_spread(_requests(spark, tables_dir)))
+    return rules.client_alerts(detectors.client_spread(_sets(spark, tables_dir, CLIENT_SETS)))
 
 
 def server_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.server_alerts(detectors.server_spread(_requests(spark, tables_dir)))
+    return rules.server_alerts(detectors.server_spread(_sets(spark, tables_dir, SERVER_SETS)))
 
 
 def unified_alerts(requests: DataFrame) -> DataFrame:
@@ -133,7 +148,7 @@ def unified_alerts(requests: DataFrame) -> DataFrame:
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The HTTP alert request (query string and JSON body) of every alert."""
-    return records.alert_messages(unified_alerts(_requests(spark, tables_dir)))
+    return records.alert_messages(unified_alerts(_requests(spark, tables_dir, envelopes.REQUEST_FIELDS)))
 
 
 # --- the eleven store jobs -------------------------------------------------
@@ -150,7 +165,7 @@ def kcbp_latest_count_rows(requests: DataFrame) -> DataFrame:
 
 def kcbp_latest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per kcbp customer, the request count of its latest logged second."""
-    return kcbp_latest_count_rows(_requests(spark, tables_dir))
+    return kcbp_latest_count_rows(_requests(spark, tables_dir, PER_SECOND))
 
 
 def kcbp_daily_latest_rows(requests: DataFrame) -> DataFrame:
@@ -161,7 +176,7 @@ def kcbp_daily_latest_rows(requests: DataFrame) -> DataFrame:
 
 def kcbp_daily_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per kcbp customer and day, the latest logged second and its count."""
-    return kcbp_daily_latest_rows(_requests(spark, tables_dir))
+    return kcbp_daily_latest_rows(_requests(spark, tables_dir, PER_SECOND))
 
 
 def system_rate_rows(requests: DataFrame, system: str) -> DataFrame:
@@ -170,15 +185,15 @@ def system_rate_rows(requests: DataFrame, system: str) -> DataFrame:
 
 
 def fuyi_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_rate_rows(_requests(spark, tables_dir), "fuyi")
+    return system_rate_rows(_requests(spark, tables_dir, PER_WINDOW), "fuyi")
 
 
 def jh_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_rate_rows(_requests(spark, tables_dir), "jh")
+    return system_rate_rows(_requests(spark, tables_dir, PER_WINDOW), "jh")
 
 
 def ruizhi_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_rate_rows(_requests(spark, tables_dir), "ruizhi")
+    return system_rate_rows(_requests(spark, tables_dir, PER_WINDOW), "ruizhi")
 
 
 def system_spread_rows(requests: DataFrame, system: str, column: str) -> DataFrame:
@@ -187,27 +202,27 @@ def system_spread_rows(requests: DataFrame, system: str, column: str) -> DataFra
 
 
 def fuyi_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_spread_rows(_requests(spark, tables_dir), "fuyi", "client_ip")
+    return system_spread_rows(_sets(spark, tables_dir, CLIENT_SETS), "fuyi", "client_ip")
 
 
 def jh_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_spread_rows(_requests(spark, tables_dir), "jh", "client_ip")
+    return system_spread_rows(_sets(spark, tables_dir, CLIENT_SETS), "jh", "client_ip")
 
 
 def ruizhi_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_spread_rows(_requests(spark, tables_dir), "ruizhi", "client_ip")
+    return system_spread_rows(_sets(spark, tables_dir, CLIENT_SETS), "ruizhi", "client_ip")
 
 
 def fuyi_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_spread_rows(_requests(spark, tables_dir), "fuyi", "server")
+    return system_spread_rows(_sets(spark, tables_dir, SERVER_SETS), "fuyi", "server")
 
 
 def jh_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_spread_rows(_requests(spark, tables_dir), "jh", "server")
+    return system_spread_rows(_sets(spark, tables_dir, SERVER_SETS), "jh", "server")
 
 
 def ruizhi_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return system_spread_rows(_requests(spark, tables_dir), "ruizhi", "server")
+    return system_spread_rows(_sets(spark, tables_dir, SERVER_SETS), "ruizhi", "server")
 
 
 def kcbp_burst_alert_rows(requests: DataFrame) -> DataFrame:
@@ -225,12 +240,12 @@ def kcbp_burst_alert_rows(requests: DataFrame) -> DataFrame:
 
 def kcbp_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """kcbp seconds over the burst limit, each with its HTTP alert request."""
-    return kcbp_burst_alert_rows(_requests(spark, tables_dir))
+    return kcbp_burst_alert_rows(_requests(spark, tables_dir, PER_SECOND))
 
 
 def kcbp_off_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """kcbp customer-seconds logged in the suspect hours."""
-    counts = detectors.second_counts(_system(_requests(spark, tables_dir), "kcbp"))
+    counts = detectors.second_counts(_system(_requests(spark, tables_dir, PER_SECOND), "kcbp"))
     return rules.off_hours(counts).select("cust_id", "event_time", "count")
 
 

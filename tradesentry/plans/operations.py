@@ -176,7 +176,7 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.log_records(spark, tables_dir).select("record_id", "value", F.to_date("kafka_ts").alias("arrival_day"))
-    parsed = envelopes.parse_envelopes(raw)
+    parsed = envelopes.parse_sections(raw)
     return parsed.withColumn("log_type", F.col("env.logTypeName"))
 
 
