@@ -287,6 +287,7 @@ def requests(
     extra: dict[str, Column] | None = None,
     columns: tuple[str, ...] | None = None,
     distinct: bool = True,
+    shared: bool = False,
 ) -> DataFrame:
     """The ``requests`` table: every usable message once, typed.
 
@@ -301,13 +302,20 @@ def requests(
     whose result does not change when a row repeats (distinct sets, minima,
     maxima) passes ``distinct=False`` and skips that shuffle; its rows may
     then repeat for redelivered messages.
+
+    ``shared`` is for jobs that feed one requests table into several
+    aggregates. Filters of the branches are then kept above the dedup, so
+    every branch reads the same shuffle output and the log is parsed once.
     """
     classified = classify(log_records)
     extra = extra or {}
     kept = ["record_id", *(columns or REQUEST_COLUMNS[1:])]
     narrow = classified.select(*kept, *[expr.alias(name) for name, expr in extra.items()], "reject_code")
     usable = keep_rows(narrow, F.col("reject_code") == 0).drop("reject_code")
-    return usable.distinct() if distinct else usable
+    if not distinct:
+        return usable
+    once = usable.distinct()
+    return keep_rows(once, F.lit(True)) if shared else once
 
 
 def rejects(log_records: DataFrame) -> DataFrame:

@@ -39,10 +39,14 @@ def keyed(label: Column, cust: Column) -> Column:
     return F.concat(label, F.lit("-"), cust)
 
 
-def rate_records(rates: DataFrame) -> DataFrame:
-    """Rate windows as store rows: ``time`` is the window's earliest request."""
+def rate_records(rates: DataFrame, *keep: str) -> DataFrame:
+    """Rate windows as store rows: ``time`` is the window's earliest request.
+
+    ``keep`` names further columns to carry along (such as ``system``).
+    """
     time = second_label(F.col("first_time"))
     return rates.select(
+        *keep,
         keyed(time, F.col("cust_id")).alias("store_key"),
         "cust_id",
         "window_start",
@@ -57,10 +61,11 @@ def rate_fields() -> Column:
     return store_map(pv=F.col("pv"), lc=F.col("lc"), qc=F.col("qc"), time=F.col("time"), custId=F.col("cust_id"))
 
 
-def spread_records(spread: DataFrame, values: str) -> DataFrame:
+def spread_records(spread: DataFrame, values: str, *keep: str) -> DataFrame:
     """Daily sets as store rows: ``ips`` is the sorted set joined with ','."""
     time = day_label(F.col("log_date"))
     return spread.select(
+        *keep,
         keyed(time, F.col("cust_id")).alias("store_key"),
         "cust_id",
         "log_date",
@@ -93,9 +98,19 @@ def latest_count_fields() -> Column:
     return store_map(value=F.col("count"), time=dash_second_label(F.col("event_time")))
 
 
-def as_store(rows: DataFrame, store_db: int, key: Column, fields: Column) -> DataFrame:
+def as_store(rows: DataFrame, store_db: int | Column, key: Column, fields: Column) -> DataFrame:
     """Project any result to ``(store_db, store_key, fields)``."""
-    return rows.select(F.lit(store_db).cast("int").alias("store_db"), key.alias("store_key"), fields.alias("fields"))
+    db = store_db if isinstance(store_db, Column) else F.lit(store_db)
+    return rows.select(db.cast("int").alias("store_db"), key.alias("store_key"), fields.alias("fields"))
+
+
+def db_by_system(dbs: dict[str, int]) -> Column:
+    """The store database of each row's ``system``."""
+    expr = None
+    for system, db in dbs.items():
+        cond = F.col("system") == F.lit(system)
+        expr = F.when(cond, F.lit(db)) if expr is None else expr.when(cond, F.lit(db))
+    return expr
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:

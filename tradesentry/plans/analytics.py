@@ -85,9 +85,13 @@ def sliding_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- alert reports -----------------------------------------------------------
 
 
+def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.unified_alerts(jobs._requests(spark, tables_dir, envelopes.REQUEST_FIELDS, shared=True))
+
+
 def daily_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and alerted customers per rule, system and day."""
-    alerts = jobs.unified_alerts(_requests(spark, tables_dir))
+    alerts = _alerts(spark, tables_dir)
     return alerts.groupBy("rule", "system", "day").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_distinct("cust_id").alias("customers")
     )
@@ -95,7 +99,7 @@ def daily_alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_rule_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers tripping two or more different rules on the same day."""
-    alerts = jobs.unified_alerts(_requests(spark, tables_dir))
+    alerts = _alerts(spark, tables_dir)
     return (
         alerts.groupBy("system", "cust_id", "day")
         .agg(F.sort_array(F.collect_set("rule")).alias("rules"), F.count(F.lit(1)).alias("alerts"))

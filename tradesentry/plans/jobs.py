@@ -27,9 +27,15 @@ SERVER_SETS = ("system", "cust_id", "log_date", "server")
 
 
 def _requests(
-    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None, distinct: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    columns: tuple[str, ...] | None = None,
+    distinct: bool = True,
+    shared: bool = False,
 ) -> DataFrame:
-    return envelopes.requests(tables.log_records(spark, tables_dir), columns=columns, distinct=distinct)
+    return envelopes.requests(
+        tables.log_records(spark, tables_dir), columns=columns, distinct=distinct, shared=shared
+    )
 
 
 def _sets(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
@@ -148,7 +154,7 @@ def unified_alerts(requests: DataFrame) -> DataFrame:
 
 def alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The HTTP alert request (query string and JSON body) of every alert."""
-    return records.alert_messages(unified_alerts(_requests(spark, tables_dir, envelopes.REQUEST_FIELDS)))
+    return records.alert_messages(unified_alerts(_requests(spark, tables_dir, envelopes.REQUEST_FIELDS, shared=True)))
 
 
 # --- the eleven store jobs -------------------------------------------------
@@ -253,7 +259,14 @@ def kcbp_off_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_entries(requests: DataFrame) -> DataFrame:
-    """``(store_db, store_key, fields)`` of all eleven jobs computed over ``requests``."""
+    """``(store_db, store_key, fields)`` of all eleven jobs computed over ``requests``.
+
+    The eleven jobs share four aggregates: per-second counts (both kcbp
+    jobs), rate windows, client sets and server sets (each for fuyi, jh and
+    ruizhi at once). Each result is split into databases by system
+    afterwards, so the requests are shuffled four times, not eleven.
+    """
+    counted = ("fuyi", "jh", "ruizhi")
     parts = [
         records.as_store(
             kcbp_latest_count_rows(requests), STORE_DB["kcbp_latest_count"], F.col("cust_id"), records.latest_count_fields()
@@ -265,25 +278,26 @@ def store_entries(requests: DataFrame) -> DataFrame:
             records.daily_latest_fields(),
         ),
     ]
-    for system in ("fuyi", "jh", "ruizhi"):
+    in_counted = requests.filter(F.col("system").isin(*counted))
+    rates = records.rate_records(rules.over_rate(detectors.request_rates(in_counted)), "system")
+    parts.append(
+        records.as_store(
+            rates,
+            records.db_by_system({s: STORE_DB[f"{s}_rate"] for s in counted}),
+            F.col("store_key"),
+            records.rate_fields(),
+        )
+    )
+    for kind, column in (("clients", "client_ip"), ("servers", "server")):
+        spread = records.spread_records(detectors.distinct_spread(in_counted, column, "values"), "values", "system")
         parts.append(
             records.as_store(
-                system_rate_rows(requests, system),
-                STORE_DB[f"{system}_rate"],
+                spread,
+                records.db_by_system({s: STORE_DB[f"{s}_{kind}"] for s in counted}),
                 F.col("store_key"),
-                records.rate_fields(),
+                records.spread_fields(),
             )
         )
-    for system in ("fuyi", "jh", "ruizhi"):
-        for kind, column in (("clients", "client_ip"), ("servers", "server")):
-            parts.append(
-                records.as_store(
-                    system_spread_rows(requests, system, column),
-                    STORE_DB[f"{system}_{kind}"],
-                    F.col("store_key"),
-                    records.spread_fields(),
-                )
-            )
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -4,12 +4,15 @@ data-quality views and exports. Each takes ``(spark, tables_dir)`` and returns a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry.defaults import CLIENT_DBS, RATE_DBS, SERVER_DBS, STORE_DB
 from tradesentry.operators import envelopes, export, offsets, quality, records, settings, store
 from tradesentry.plans import jobs
+from tradesentry.session import checkpoint_dir
 from tradesentry.sources import tables
 
 # --- archive replay and backfill -------------------------------------------
@@ -49,10 +52,12 @@ def write_backfill(rows: DataFrame, path: str) -> None:
     """Write a backfill, replacing only the ``(system, log_date)`` partitions it produces.
 
     Rerunning the same backfill rewrites the same partitions with the same
-    rows, so the table does not grow with reruns.
+    rows, so the table does not grow with reruns. Rows are sorted by the
+    partition columns within each task rather than shuffled to one task per
+    partition, so a very busy system-day does not land on a single writer.
     """
     (
-        rows.repartition("system", "log_date")
+        rows.sortWithinPartitions("system", "log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("system", "log_date")
@@ -61,8 +66,17 @@ def write_backfill(rows: DataFrame, path: str) -> None:
 
 
 def rebuild_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eleven store databases recomputed from the full history (archive and live)."""
-    return jobs.store_entries(backfill(spark, tables_dir))
+    """All eleven store databases recomputed from the full history (archive and live).
+
+    The history is parsed once and written as a requests table partitioned by
+    system and day in a fresh folder under the session's checkpoint folder;
+    the store entries are aggregated from that table, so the four aggregates
+    behind the eleven databases read short typed columns (pruned to the
+    systems they need) instead of parsing the logs four times.
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/rebuild-store/{uuid.uuid4().hex}"
+    write_backfill(backfill(spark, tables_dir), folder)
+    return jobs.store_entries(spark.read.parquet(folder))
 
 
 # --- settings and offsets --------------------------------------------------

@@ -114,8 +114,22 @@ def _upsert_batches(path: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB on local disk rather than on the JVM heap.
+
+    Per-day address sets and per-window counts of every active customer can
+    outgrow executor memory; RocksDB spills them and checkpoints them
+    incrementally. Applies to queries started afterwards in the session.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def start_updates(updates: DataFrame, path: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
     """Run a streaming alert query in update mode, keeping each batch's updates at ``path``."""
+    use_rocksdb_state(updates.sparkSession)
     writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(_upsert_batches(path))

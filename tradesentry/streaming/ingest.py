@@ -73,6 +73,9 @@ def start_ingest(
     ``{"processingTime": "30 seconds"}``, or ``{"availableNow": True}`` for a
     replay).
     """
+    from tradesentry.streaming.detectors import use_rocksdb_state
+
+    use_rocksdb_state(raw_stream.sparkSession)
     once = raw_stream.withWatermark("kafka_ts", redelivery_window).dropDuplicatesWithinWatermark(["record_id"])
     writer = (
         once.writeStream.foreachBatch(_write_batch(requests_path, quarantine_path))
