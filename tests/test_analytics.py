@@ -197,7 +197,7 @@ def test_flatten_fields_matches_python_json(spark, tables_odd):
             continue
         for section in ("dimensions", "normalFields", "measures"):
             fields = env.get(section)
-            if isinstance(fields, str):
+            if isinstance(fields, str) and section == "normalFields":
                 try:
                     fields = json.loads(fields)
                 except ValueError:

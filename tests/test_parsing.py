@@ -143,3 +143,15 @@ def test_time_texts_of_all_formats(spark):
     t = dt.datetime(2024, 1, 2, 15, 24, 48)
     assert [got[i]["event_time"] for i in range(1, 6)] == [t] * 5
     assert 6 not in got
+
+
+def test_only_normal_fields_may_be_encoded_text(spark):
+    encoded_dims = jh("H", "20240102T152448.000+08:00", "20240102")
+    encoded_dims["dimensions"] = json.dumps(encoded_dims["dimensions"])
+    encoded_nf = jh("G", "20240102T152448.000+08:00", "20240102")
+    encoded_nf["normalFields"] = json.dumps(encoded_nf["normalFields"])
+    encoded_nf["dimensions"] = ["not", "an", "object"]
+    got = _requests(spark, [encoded_dims, encoded_nf])
+    # Encoded dimensions are not an object: the function code from it is missing.
+    assert got[1]["cust_id"] == "H" and got[1]["func_id"] is None
+    assert got[2]["cust_id"] == "G" and got[2]["func_id"] is None and got[2]["client_ip"] == "10.0.0.2"

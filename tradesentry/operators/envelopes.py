@@ -112,29 +112,40 @@ def _parse(raw: DataFrame, text_col: str, schema: T.StructType, section_types: d
     fast_ok = F.col("_fast").isNotNull() & F.col(f"_fast.{_CORRUPT}").isNull()
     slow = F.from_json(text, _ENVELOPE_TEXT_SCHEMA, _JSON_OPTIONS)
 
-    def reparsed(section: str) -> Column:
-        # A section sent as text is parsed again; text that is not a JSON
-        # object gives a null section.
-        kind = section_types[section]
-        if section not in rename:
-            return F.from_json(slow[section], kind)
-        checked = T.StructType(kind.fields + [T.StructField(_CORRUPT, T.StringType())])
-        value = F.from_json(slow[section], checked, _JSON_OPTIONS)
-        named = value.cast(T.StructType(rename[section].fields + [T.StructField(_CORRUPT, T.StringType())]))
-        fields = F.struct(*[named[f.name] for f in rename[section].fields])
-        return F.when(value.isNotNull() & value[_CORRUPT].isNull(), fields)
-
-    def fast_section(section: str) -> Column:
-        value = F.col(f"_fast.{section}")
+    def named(section: str, value: Column) -> Column:
         return value.cast(rename[section]) if section in rename else value
 
+    def checked(section: str, value_text: Column) -> Column:
+        # Parse one section on its own; text that is not a JSON object gives null.
+        kind = section_types[section]
+        if section not in rename:
+            return F.from_json(value_text, kind)
+        with_flag = T.StructType(kind.fields + [T.StructField(_CORRUPT, T.StringType())])
+        value = F.from_json(value_text, with_flag, _JSON_OPTIONS)
+        flagged = value.cast(T.StructType(rename[section].fields + [T.StructField(_CORRUPT, T.StringType())]))
+        return F.when(
+            value.isNotNull() & value[_CORRUPT].isNull(), F.struct(*[flagged[f.name] for f in rename[section].fields])
+        )
+
+    def alone(section: str) -> Column:
+        # Only this section, read as an object; null when it is anything else.
+        one = T.StructType([T.StructField(section, section_types[section]), T.StructField(_CORRUPT, T.StringType())])
+        value = F.from_json(text, one, _JSON_OPTIONS)
+        return F.when(value[_CORRUPT].isNull(), named(section, value[section]))
+
+    # The slow path runs only for messages the fast pass flags: normalFields
+    # may be an object or JSON-encoded object text; the other sections count
+    # only when they are objects.
     slow_env = F.struct(
         slow["logTypeName"].alias("logTypeName"),
-        *[reparsed(n).alias(n) for n in SECTION_NAMES],
+        *[
+            (checked(n, slow[n]) if n == "normalFields" else alone(n)).alias(n)
+            for n in SECTION_NAMES
+        ],
     )
     fast_env = F.struct(
         F.col("_fast.logTypeName").alias("logTypeName"),
-        *[fast_section(n).alias(n) for n in SECTION_NAMES],
+        *[named(n, F.col(f"_fast.{n}")).alias(n) for n in SECTION_NAMES],
     )
     slow_usable = slow.isNotNull() & slow[_CORRUPT].isNull()
     env = F.when(fast_ok, fast_env).when(F.col("_fast").isNotNull() & slow_usable, slow_env)

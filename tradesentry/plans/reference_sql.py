@@ -26,13 +26,7 @@ sections AS (
            AND json_type(json_extract_string(env, '$.normalFields')::JSON) = 'OBJECT'
         THEN json_extract_string(env, '$.normalFields')::JSON
     END AS nf,
-    CASE
-      WHEN json_type(env, '$.dimensions') = 'OBJECT' THEN json_extract(env, '$.dimensions')
-      WHEN json_type(env, '$.dimensions') = 'VARCHAR'
-           AND json_valid(json_extract_string(env, '$.dimensions'))
-           AND json_type(json_extract_string(env, '$.dimensions')::JSON) = 'OBJECT'
-        THEN json_extract_string(env, '$.dimensions')::JSON
-    END AS dim
+    CASE WHEN json_type(env, '$.dimensions') = 'OBJECT' THEN json_extract(env, '$.dimensions') END AS dim
   FROM parsed
 ),
 routed AS (
@@ -253,7 +247,8 @@ KCBP_OFF_HOURS_SQL = (
 _REQUESTS_EXTRA = (
     _LIVE
     + f", requests AS (SELECT {_REQUEST_COLS}, topic, kafka_partition, "
-    + "json_extract_string(json_extract(env, '$.measures'), '$.latence') AS latence_text, "
+    + "CASE WHEN json_type(env, '$.measures') = 'OBJECT' "
+    + "THEN json_extract_string(json_extract(env, '$.measures'), '$.latence') END AS latence_text, "
     + "upper(nullif(CASE system WHEN 'fuyi' THEN json_extract_string(nf, '$.macAddr') "
     + "WHEN 'jh' THEN json_extract_string(nf, '$.macaddr') "
     + "WHEN 'ruizhi' THEN CASE WHEN strpos(json_extract_string(dim, '$.IPMac'), '//') > 0 "
