@@ -28,6 +28,8 @@ CASES = [
     ("late_records", operations.late_records, sql.LATE_RECORDS_SQL),
     ("ingest_lag", operations.ingest_lag, sql.INGEST_LAG_SQL),
     ("day_label_mismatch", operations.day_label_mismatch, sql.DAY_LABEL_MISMATCH_SQL),
+    ("flatten_fields", operations.flatten_fields, sql.FLATTEN_FIELDS_SQL),
+    ("field_presence", operations.field_presence, sql.FIELD_PRESENCE_SQL),
     ("hourly_activity", analytics.hourly_activity, sql.HOURLY_ACTIVITY_SQL),
     ("top_customers", analytics.top_customers, sql.TOP_CUSTOMERS_SQL),
     ("func_mix", analytics.func_mix, sql.FUNC_MIX_SQL),

@@ -732,3 +732,35 @@ KCBP_BURST_ALERTS_SQL = (
     + " AS query, "
     + "to_json([{'cid': cust_id, 'value': CAST(count AS VARCHAR)}])::VARCHAR AS body FROM counts"
 )
+
+
+# --- field inventories ----------------------------------------------------------------
+
+_SECTIONS = (
+    "WITH m AS (SELECT DISTINCT record_id, value, CAST(timezone('UTC', kafka_ts) AS DATE) AS arrival_day "
+    "FROM log_records WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'), "
+    "s AS (SELECT record_id, arrival_day, json_extract_string(value, '$.logTypeName') AS log_type, sec AS section, "
+    "CASE WHEN json_type(value, '$.' || sec) = 'OBJECT' THEN json_extract(value, '$.' || sec) "
+    "WHEN sec = 'normalFields' AND json_type(value, '$.' || sec) = 'VARCHAR' "
+    "AND json_valid(json_extract_string(value, '$.' || sec)) "
+    "AND json_type(json_extract_string(value, '$.' || sec)::JSON) = 'OBJECT' "
+    "THEN json_extract_string(value, '$.' || sec)::JSON END AS obj "
+    "FROM m, (VALUES ('dimensions'), ('normalFields'), ('measures')) AS t(sec)), "
+    "f AS (SELECT record_id, arrival_day, log_type, section, obj, unnest(json_keys(obj)) AS field "
+    "FROM s WHERE obj IS NOT NULL) "
+)
+
+FLATTEN_FIELDS_SQL = (
+    _SECTIONS
+    + "SELECT record_id, section, field, "
+    + "json_extract_string(obj, '$.\"' || replace(field, '\"', '\\\\\"') || '\"') AS value FROM f"
+)
+
+FIELD_PRESENCE_SQL = (
+    _SECTIONS
+    + ", m2 AS (SELECT DISTINCT record_id, arrival_day, json_extract_string(value, '$.logTypeName') AS log_type FROM m), "
+    + "n AS (SELECT log_type, arrival_day, count(*) AS total FROM m2 GROUP BY ALL) "
+    + "SELECT f.log_type, f.arrival_day, f.section, f.field, count(DISTINCT f.record_id) AS messages, "
+    + "count(DISTINCT f.record_id) / any_value(n.total) AS share FROM f "
+    + "JOIN n ON f.log_type IS NOT DISTINCT FROM n.log_type AND f.arrival_day = n.arrival_day GROUP BY ALL"
+)
