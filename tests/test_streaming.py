@@ -105,3 +105,19 @@ def test_preview_keeps_ten_per_arrival_batch(spark, tables_small):
     epoch = F.unix_seconds("kafka_ts")
     batches = raw.select(F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(30))).alias("b")).distinct().count()
     assert len(per) == batches
+
+
+def test_runner_hands_batches_to_a_sink(spark, scratch, tables_small):
+    from tradesentry.streaming.runner import run
+
+    folder = _folder(scratch, "runner")
+    raw = tables.read_table(spark, tables_small, "log_records")
+    files.stage_for_replay(raw, f"{folder}/source", 3)
+    seen = []
+
+    def sink(batch, batch_id):
+        seen.append((batch_id, batch.count()))
+
+    stream = files.replay_stream(spark, f"{folder}/source")
+    run(stream, sink, f"{folder}/checkpoint", every=None, mode="append").awaitTermination()
+    assert len(seen) == 3 and sum(n for _, n in seen) == raw.count()

@@ -16,6 +16,11 @@ from tradesentry.session import use_wall_clock
 TOPICS = ("trade-applog", "kcbp-bizlog")
 
 
+def payload(records: DataFrame) -> DataFrame:
+    """Only the message text of Kafka source rows."""
+    return records.select(F.col("value").cast("string").alias("value"))
+
+
 def as_log_records(kafka: DataFrame) -> DataFrame:
     """Kafka source rows as ``(record_id, topic, kafka_partition, kafka_offset, record_key, value, kafka_ts)``."""
     return kafka.select(
