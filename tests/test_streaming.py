@@ -7,10 +7,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tradesentry.operators import envelopes, quality
+from tradesentry.operators import quality
 from tradesentry.plans import jobs, streams
 from tradesentry.sources import files, tables
-from tradesentry.streaming import detectors, ingest
+from tradesentry.streaming import ingest
 
 
 def _folder(scratch, name):
@@ -121,3 +121,28 @@ def test_runner_hands_batches_to_a_sink(spark, scratch, tables_small):
     stream = files.replay_stream(spark, f"{folder}/source")
     run(stream, sink, f"{folder}/checkpoint", every=None, mode="append").awaitTermination()
     assert len(seen) == 3 and sum(n for _, n in seen) == raw.count()
+
+
+def test_archive_files_replay_with_line_numbers(spark, scratch):
+    from tests.helpers import fuyi
+
+    folder = _folder(scratch, "archive")
+    os.makedirs(f"{folder}/fuyi/2024-01-02")
+    # Made-up archive content for the test: two valid lines, a rotation marker, a blank and a broken line.
+    lines = [
+        __import__("json").dumps(fuyi("A", "20240102 10:00:00")),
+        "--- rotated ---",
+        "   ",
+        "{bad",
+        __import__("json").dumps(fuyi("B", "20240102 10:00:01")),
+    ]
+    with open(f"{folder}/fuyi/2024-01-02/collector-000.log", "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    read = files.read_log_lines(spark, f"{folder}/fuyi")
+    assert [(r["line_no"], r["line"]) for r in read.orderBy("line_no").collect()] == list(enumerate(lines, start=1))
+    from tradesentry.operators import envelopes
+
+    got = {r["line_no"]: r["cust_id"] for r in envelopes.replay_requests(read).collect()}
+    assert got == {1: "A", 5: "B"}
+    rejected = {r["line_no"]: r["reason"] for r in envelopes.replay_rejects(read).collect()}
+    assert rejected == {2: "bad_json", 4: "bad_json"}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.defaults import CLIENT_DBS, DAY_KEY_DBS, RATE_DBS, SERVER_DBS, SPREAD_DBS, STORE_DB
+from tradesentry.defaults import DAY_KEY_DBS, RATE_DBS, SPREAD_DBS, STORE_DB
 
 # Fields each database's entries carry.
 LAYOUT_FIELDS: dict[int, tuple[str, ...]] = {
@@ -173,14 +173,6 @@ def key_audit(view: DataFrame) -> DataFrame:
     return view.select("store_db", "store_key", F.explode(F.array_compact(problems)).alias("problem"))
 
 
-__all__ = [
-    "LAYOUT_FIELDS",
-    "CLIENT_DBS",
-    "SERVER_DBS",
-    "store_view",
-    "upsert",
-    "upsert_if_later",
-    "merge_sets",
-    "key_audit",
-    "rendered",
-]
+def changed_entries(upserted: DataFrame) -> DataFrame:
+    """The entries an upsert changed (``origin`` new): the only keys to write back to the store."""
+    return upserted.filter(F.col("origin") == F.lit("new")).select("store_db", "store_key", "fields")

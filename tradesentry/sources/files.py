@@ -20,11 +20,28 @@ def read_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFr
     arrive. Each line is one message, parsed like a message from the topics.
     """
     use_wall_clock(spark)
-    reader = spark.readStream if streaming else spark.read
+    reader = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", "true")
     lines = reader.text(path)
     return lines.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the log files under ``path`` as ``(file_path, line_no, line)``, numbered from 1.
+
+    Line numbers need a file's lines in order, so each file is read whole by
+    one task and split there; rotated log files are bounded in size, and the
+    files themselves are spread over all tasks. An empty last line (a file
+    ending in a newline) is not a line.
+    """
+    use_wall_clock(spark)
+    whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
+    )
+    body = F.regexp_replace("text", r"\r?\n$", "")
+    numbered = whole.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
+    return numbered.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def stage_for_replay(log_records: DataFrame, folder: str, slices: int = 8) -> list[str]:
     """Write a log table as ``slices`` folders of consecutive arrival time, oldest first.
 
