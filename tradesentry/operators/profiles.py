@@ -78,17 +78,23 @@ def hourly_activity(requests: DataFrame) -> DataFrame:
 
 
 def top_customers(requests: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` busiest customers per system and day, ties broken by customer id."""
+    """The ``n`` busiest customers per system and day, ties broken by customer id.
+
+    Ranks are taken with only the rank in the window, so Spark keeps the top
+    ``n`` of each day per task before the shuffle; the share divides by the
+    day's total, aggregated separately from the same per-customer counts.
+    """
     per_customer = (
         requests.filter(F.col("log_date").isNotNull())
         .groupBy("system", "log_date", "cust_id")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    day = Window.partitionBy("system", "log_date")
-    ranked = per_customer.withColumn(
-        "rank", F.row_number().over(day.orderBy(F.col("requests").desc(), F.col("cust_id").asc()))
-    ).withColumn("share", F.col("requests") / F.sum("requests").over(day))
-    return ranked.filter(F.col("rank") <= n).select("system", "log_date", "rank", "cust_id", "requests", "share")
+    day = Window.partitionBy("system", "log_date").orderBy(F.col("requests").desc(), F.col("cust_id").asc())
+    top = per_customer.withColumn("rank", F.row_number().over(day)).filter(F.col("rank") <= n)
+    totals = per_customer.groupBy("system", "log_date").agg(F.sum("requests").alias("_total"))
+    return top.join(totals, ["system", "log_date"]).select(
+        "system", "log_date", "rank", "cust_id", "requests", (F.col("requests") / F.col("_total")).alias("share")
+    )
 
 
 def latency_summary(requests: DataFrame) -> DataFrame:

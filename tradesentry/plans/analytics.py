@@ -12,50 +12,65 @@ from tradesentry.plans import jobs, operations
 from tradesentry.sources import tables
 
 
-def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs._requests(spark, tables_dir)
+def _requests(
+    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None, distinct: bool = True
+) -> DataFrame:
+    # Each job names the request columns it reads, so the dedup shuffle
+    # carries only those; jobs that only build distinct sets skip the dedup.
+    return jobs._requests(spark, tables_dir, columns, distinct)
+
+
+PROFILE = ("system", "cust_id", "event_time", "log_date", "func_id", "client_ip", "server")
 
 
 # --- profiles and breakdowns -------------------------------------------------
 
 
 def customer_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.customer_day_profile(_requests(spark, tables_dir))
+    return profiles.customer_day_profile(_requests(spark, tables_dir, PROFILE))
 
 
 def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.hourly_activity(_requests(spark, tables_dir))
+    return profiles.hourly_activity(_requests(spark, tables_dir, ("system", "cust_id", "event_time")))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.top_customers(_requests(spark, tables_dir), 20)
+    return profiles.top_customers(_requests(spark, tables_dir, ("system", "cust_id", "log_date")), 20)
 
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     latence = envelopes.section_field("measures", "latence")
     integer = F.when(F.trim(latence).rlike(r"^-?[0-9]{1,18}$"), F.trim(latence).cast("bigint"))
-    requests = envelopes.requests(tables.log_records(spark, tables_dir), extra={"latence": integer})
+    requests = envelopes.requests(
+        tables.log_records(spark, tables_dir), extra={"latence": integer}, columns=("system", "server", "log_date")
+    )
     return profiles.latency_summary(requests)
 
 
 def func_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.func_mix(_requests(spark, tables_dir))
+    return profiles.func_mix(_requests(spark, tables_dir, ("system", "cust_id", "log_date", "func_id")))
 
 
 def server_load_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.server_load_minutes(_requests(spark, tables_dir))
+    return profiles.server_load_minutes(_requests(spark, tables_dir, ("system", "cust_id", "event_time", "server")))
 
 
 def cross_system_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.cross_system_customers(_requests(spark, tables_dir))
+    return profiles.cross_system_customers(_requests(spark, tables_dir, ("system", "cust_id")))
 
 
 def shared_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.shared_client_ips(_requests(spark, tables_dir))
+    return profiles.shared_client_ips(_requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip")))
 
 
 def _with_mac(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return envelopes.requests(tables.log_records(spark, tables_dir), extra={"mac": operations.mac_address()})
+    # Device sets do not change when a redelivered copy repeats a device.
+    return envelopes.requests(
+        tables.log_records(spark, tables_dir),
+        extra={"mac": operations.mac_address()},
+        columns=("system", "cust_id", "log_date"),
+        distinct=False,
+    )
 
 
 def device_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,23 +78,27 @@ def device_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = _requests(spark, tables_dir)
+    live_days = (
+        _requests(spark, tables_dir, ("log_date",), distinct=False)
+        .filter(F.col("log_date").isNotNull())
+        .select("log_date")
+        .distinct()
+    )
     history = operations.backfill(spark, tables_dir)
-    live_days = live.filter(F.col("log_date").isNotNull()).select("log_date").distinct()
     return profiles.new_client_ips(history, live_days)
 
 
 def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.customer_sessions(_requests(spark, tables_dir))
+    return profiles.customer_sessions(_requests(spark, tables_dir, ("system", "cust_id", "event_time", "func_id")))
 
 
 def burst_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bursts = rules.bursts(detectors.second_counts(_requests(spark, tables_dir)))
+    bursts = rules.bursts(detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND)))
     return profiles.burst_episodes(bursts)
 
 
 def sliding_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.sliding_request_rates(_requests(spark, tables_dir))
+    return profiles.sliding_request_rates(_requests(spark, tables_dir, jobs.PER_SECOND))
 
 
 # --- alert reports -----------------------------------------------------------
@@ -113,7 +132,7 @@ def multi_rule_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rate rule with each system's own window, limit and counted codes."""
     values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    requests = _requests(spark, tables_dir).filter(
+    requests = _requests(spark, tables_dir, jobs.PER_WINDOW).filter(
         F.col("system").isin("fuyi", "jh", "ruizhi") & F.col("event_time").isNotNull()
     )
     every = settings.per_system(values, "batchDuration", int)
@@ -136,7 +155,7 @@ def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame
 def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client and server spread rules with each system's own limits."""
     values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    requests = _requests(spark, tables_dir)
+    requests = _requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip", "server"), distinct=False)
     parts = []
     for rule, spread, name in (
         ("clients", detectors.client_spread(requests), "cip"),
@@ -155,16 +174,17 @@ def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests = _requests(spark, tables_dir).filter(F.col("log_date").isNotNull())
+    # A distinct count does not change when a redelivered copy repeats an address.
+    requests = _requests(spark, tables_dir, jobs.CLIENT_SETS, distinct=False).filter(F.col("log_date").isNotNull())
     return sketches.approx_distinct(requests, "client_ip", ["system", "cust_id", "log_date"])
 
 
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.rate_quantiles(detectors.request_rates(_requests(spark, tables_dir)))
+    return sketches.rate_quantiles(detectors.request_rates(_requests(spark, tables_dir, jobs.PER_WINDOW)))
 
 
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.heavy_customers(_requests(spark, tables_dir))
+    return sketches.heavy_customers(_requests(spark, tables_dir, ("system", "cust_id", "log_date")))
 
 
 # --- account rings ----------------------------------------------------------------
@@ -181,7 +201,7 @@ def _member(system: str = "system", cust: str = "cust_id"):
 def shared_ip_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rings of customers linked, transitively, by client addresses shared on the same day."""
     uses = (
-        _requests(spark, tables_dir)
+        _requests(spark, tables_dir, jobs.CLIENT_SETS, distinct=False)
         .filter(F.col("client_ip").isNotNull() & F.col("log_date").isNotNull())
         .select(_member().alias("node"), "client_ip", "log_date")
         .distinct()
@@ -230,15 +250,15 @@ def customer_rate_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live customer-days far above the customer's peak rates of the archived week."""
     archive = operations.replay_archive(spark, tables_dir)
     training = profiles.customer_day_profile(archive)
-    live = profiles.customer_day_profile(_requests(spark, tables_dir))
+    live = profiles.customer_day_profile(_requests(spark, tables_dir, PROFILE))
     return scoring.rate_baseline(training, live)
 
 
 def behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer-days grouped by behaviour with k-means."""
-    return scoring.clusters(profiles.customer_day_profile(_requests(spark, tables_dir)))
+    return scoring.clusters(profiles.customer_day_profile(_requests(spark, tables_dir, PROFILE)))
 
 
 def anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each customer-day is against all others (robust z-scores)."""
-    return scoring.outlier_scores(profiles.customer_day_profile(_requests(spark, tables_dir)))
+    return scoring.outlier_scores(profiles.customer_day_profile(_requests(spark, tables_dir, PROFILE)))

@@ -177,11 +177,12 @@ def _with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.requests(
         tables.log_records(spark, tables_dir),
         extra={"topic": F.col("topic"), "kafka_partition": F.col("kafka_partition")},
+        columns=("event_time", "kafka_ts"),
     )
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_records(jobs._requests(spark, tables_dir))
+    return quality.late_records(jobs._requests(spark, tables_dir, ("system", "cust_id", "event_time", "kafka_ts")))
 
 
 def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +207,7 @@ def field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.day_label_mismatch(jobs._requests(spark, tables_dir))
+    return quality.day_label_mismatch(jobs._requests(spark, tables_dir, ("system", "cust_id", "event_time", "log_date")))
 
 
 # --- export -----------------------------------------------------------------
@@ -214,7 +215,7 @@ def day_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_envelopes(spark: SparkSession, tables_dir: str, system: str = "fuyi") -> DataFrame:
     """Requests with a time, republished as JSON messages of one dialect (fuyi by default)."""
-    requests = jobs._requests(spark, tables_dir).filter(F.col("event_time").isNotNull())
+    requests = jobs._requests(spark, tables_dir, envelopes.REQUEST_FIELDS).filter(F.col("event_time").isNotNull())
     return export.to_envelopes(requests, system)
 
 
