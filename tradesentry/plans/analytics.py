@@ -84,7 +84,7 @@ def new_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("log_date")
         .distinct()
     )
-    history = operations.backfill(spark, tables_dir)
+    history = operations.backfill(spark, tables_dir, jobs.CLIENT_SETS)
     return profiles.new_client_ips(history, live_days)
 
 

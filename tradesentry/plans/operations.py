@@ -23,9 +23,8 @@ def replay_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.replay_requests(tables.archived_lines(spark, tables_dir))
 
 
-def backfill_rows(live: DataFrame, archive: DataFrame) -> DataFrame:
+def backfill_rows(live: DataFrame, archive: DataFrame, fields: tuple[str, ...] = envelopes.REQUEST_FIELDS) -> DataFrame:
     """Live and archived requests in one table keyed by ``(source, source_ref)``."""
-    fields = list(envelopes.REQUEST_FIELDS)
     live_rows = live.select(
         F.lit("live").alias("source"), F.col("record_id").cast("string").alias("source_ref"), *fields
     )
@@ -37,10 +36,11 @@ def backfill_rows(live: DataFrame, archive: DataFrame) -> DataFrame:
     return live_rows.unionByName(archive_rows)
 
 
-def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = envelopes.requests(tables.log_records(spark, tables_dir))
+def backfill(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = envelopes.REQUEST_FIELDS) -> DataFrame:
+    """Live and archived requests; ``fields`` narrows the request columns kept."""
+    live = envelopes.requests(tables.log_records(spark, tables_dir), columns=fields)
     archive = envelopes.replay_requests(tables.archived_lines(spark, tables_dir))
-    return backfill_rows(live, archive)
+    return backfill_rows(live, archive, fields)
 
 
 def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
