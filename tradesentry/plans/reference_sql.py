@@ -89,7 +89,7 @@ classified AS (
     END AS log_date
   FROM timed
 ),
-judged AS (
+labelled AS (
   SELECT *,
     CASE
       WHEN env IS NULL OR nf IS NULL THEN 'bad_json'
@@ -110,16 +110,16 @@ _LIVE = (
 
 _REQUEST_COLS = "record_id, system, cust_id, event_time, log_date, func_id, client_ip, server, kafka_ts"
 
-INGEST_REQUESTS_SQL = _LIVE + f"SELECT {_REQUEST_COLS} FROM judged WHERE reject_reason IS NULL"
+INGEST_REQUESTS_SQL = _LIVE + f"SELECT {_REQUEST_COLS} FROM labelled WHERE reject_reason IS NULL"
 
 REJECT_QUARANTINE_SQL = (
     _LIVE
     + "SELECT record_id, topic, kafka_partition, kafka_offset, reject_reason AS reason, value "
-    + "FROM judged WHERE reject_reason IS NOT NULL"
+    + "FROM labelled WHERE reject_reason IS NOT NULL"
 )
 
 # The requests table as a CTE named `requests`, for the detector queries.
-_REQUESTS = _LIVE + f", requests AS (SELECT {_REQUEST_COLS} FROM judged WHERE reject_reason IS NULL) "
+_REQUESTS = _LIVE + f", requests AS (SELECT {_REQUEST_COLS} FROM labelled WHERE reject_reason IS NULL) "
 
 SECOND_COUNTS_SQL = (
     _REQUESTS
@@ -254,7 +254,7 @@ _REQUESTS_EXTRA = (
     + "WHEN 'ruizhi' THEN CASE WHEN strpos(json_extract_string(dim, '$.IPMac'), '//') > 0 "
     + "THEN substr(json_extract_string(dim, '$.IPMac'), strpos(json_extract_string(dim, '$.IPMac'), '//') + 2) END "
     + "END, '')) AS mac "
-    + "FROM judged WHERE reject_reason IS NULL) "
+    + "FROM labelled WHERE reject_reason IS NULL) "
 )
 
 _ARCHIVE = (
@@ -265,7 +265,7 @@ _ARCHIVE = (
 
 _ARCHIVE_COLS = "file_path, line_no, system, cust_id, event_time, log_date, func_id, client_ip, server"
 
-REPLAY_ARCHIVE_SQL = _ARCHIVE + f"SELECT {_ARCHIVE_COLS} FROM judged WHERE reject_reason IS NULL"
+REPLAY_ARCHIVE_SQL = _ARCHIVE + f"SELECT {_ARCHIVE_COLS} FROM labelled WHERE reject_reason IS NULL"
 
 _FIELDS = "system, cust_id, event_time, log_date, func_id, client_ip, server"
 
