@@ -69,3 +69,24 @@ def test_unconfigured_endpoint_fails_every_alert(spark, tables_small):
     rows = delivery.post_alerts(spark, tables_small).collect()
     assert rows and not any(r["delivered"] for r in rows)
     assert all(r["status"] == 0 and "no alert endpoint" in r["error"] for r in rows)
+
+
+def test_published_text_parses_back(spark, scratch, tables_small):
+    from tradesentry.operators import envelopes
+    from tradesentry.sinks import publish
+
+    path = os.path.join(scratch, f"published-{uuid.uuid4().hex[:8]}")
+    messages = operations.export_envelopes(spark, tables_small)
+    publish.publish_text(messages, path)
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.lit("replay").alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.lit(0).cast("bigint").alias("kafka_offset"),
+        F.lit(None).cast("string").alias("record_key"),
+        F.col("value"),
+        F.current_timestamp().alias("kafka_ts"),
+    )
+    back = envelopes.requests(lines, columns=("system", "cust_id"))
+    assert back.count() == messages.count()
+    assert back.filter(F.col("system") != "fuyi").count() == 0

@@ -146,3 +146,13 @@ def test_archive_files_replay_with_line_numbers(spark, scratch):
     assert got == {1: "A", 5: "B"}
     rejected = {r["line_no"]: r["reason"] for r in envelopes.replay_rejects(read).collect()}
     assert rejected == {2: "bad_json", 4: "bad_json"}
+
+
+def test_console_preview_runs_over_a_replay(spark, scratch, tables_small):
+    from tradesentry.streaming import preview
+
+    folder = _folder(scratch, "preview")
+    files.stage_for_replay(tables.read_table(spark, tables_small, "log_records"), f"{folder}/source", 2)
+    query = preview.start_preview(files.replay_stream(spark, f"{folder}/source"), trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0

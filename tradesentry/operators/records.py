@@ -36,6 +36,7 @@ def store_map(**fields: Column) -> Column:
 
 
 def keyed(label: Column, cust: Column) -> Column:
+    """``<label>-<cust>``, the key layout of the daily and rate stores."""
     return F.concat(label, F.lit("-"), cust)
 
 
@@ -58,6 +59,7 @@ def rate_records(rates: DataFrame, *keep: str) -> DataFrame:
 
 
 def rate_fields() -> Column:
+    """Fields of a rate-store entry: pv, lc, qc, time and custId."""
     return store_map(pv=F.col("pv"), lc=F.col("lc"), qc=F.col("qc"), time=F.col("time"), custId=F.col("cust_id"))
 
 
@@ -76,6 +78,7 @@ def spread_records(spread: DataFrame, values: str, *keep: str) -> DataFrame:
 
 
 def spread_fields() -> Column:
+    """Fields of a set-store entry: time (the day), ip (comma list) and count."""
     return store_map(time=F.col("time"), ip=F.col("ips"), count=F.col("count"))
 
 
@@ -91,10 +94,12 @@ def daily_latest_records(latest_daily: DataFrame) -> DataFrame:
 
 
 def daily_latest_fields() -> Column:
+    """Fields of a daily-latest entry: time (yyyyMMdd-HHmmss) and count."""
     return store_map(time=F.col("time"), count=F.col("count"))
 
 
 def latest_count_fields() -> Column:
+    """Fields of a per-customer count entry: value (the count) and time of its second."""
     return store_map(value=F.col("count"), time=dash_second_label(F.col("event_time")))
 
 

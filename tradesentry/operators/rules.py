@@ -17,6 +17,7 @@ RULES = ("burst", "offhours", "rate", "clients", "servers")
 
 
 def alert_id(rule: str, label: Column) -> Column:
+    """``rule|system|cust_id|label``: stable across reruns so receivers can deduplicate."""
     return F.concat_ws("|", F.lit(rule), F.col("system"), F.col("cust_id"), label)
 
 
@@ -26,6 +27,7 @@ def bursts(counts: DataFrame, limit: int | Column = BURST_LIMIT) -> DataFrame:
 
 
 def burst_alerts(counts: DataFrame, limit: int | Column = BURST_LIMIT) -> DataFrame:
+    """Burst seconds with their alert id."""
     return bursts(counts, limit).select(
         alert_id("burst", second_label(F.col("event_time"))).alias("alert_id"),
         "system",
@@ -42,6 +44,7 @@ def off_hours(counts: DataFrame, lo: int | Column = OFF_HOURS[0], hi: int | Colu
 
 
 def off_hours_alerts(counts: DataFrame, lo: int = OFF_HOURS[0], hi: int = OFF_HOURS[1]) -> DataFrame:
+    """Suspect-hour seconds with their alert id."""
     return off_hours(counts, lo, hi).select(
         alert_id("offhours", second_label(F.col("event_time"))).alias("alert_id"),
         "system",
@@ -57,6 +60,7 @@ def over_rate(rates: DataFrame, limit: int | Column = RATE_LIMIT) -> DataFrame:
 
 
 def rate_alerts(rates: DataFrame, limit: int | Column = RATE_LIMIT) -> DataFrame:
+    """Rate windows over the limit with their alert id."""
     return over_rate(rates, limit).select(
         alert_id("rate", second_label(F.col("window_start"))).alias("alert_id"),
         "system",

@@ -27,18 +27,22 @@ PROFILE = ("system", "cust_id", "event_time", "log_date", "func_id", "client_ip"
 
 
 def customer_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One behaviour row per system, customer and day with all five detector metrics."""
     return profiles.customer_day_profile(_requests(spark, tables_dir, PROFILE))
 
 
 def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and active customers per system, date and hour, to calibrate the suspect hours."""
     return profiles.hourly_activity(_requests(spark, tables_dir, ("system", "cust_id", "event_time")))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 busiest customers per system and day, with their share of the day's requests."""
     return profiles.top_customers(_requests(spark, tables_dir, ("system", "cust_id", "log_date")), 20)
 
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged processing latency (measures.latence) per system, server and day."""
     latence = envelopes.section_field("measures", "latence")
     integer = F.when(F.trim(latence).rlike(r"^-?[0-9]{1,18}$"), F.trim(latence).cast("bigint"))
     requests = envelopes.requests(
@@ -48,18 +52,22 @@ def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def func_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per function code, system and day, to check which codes the counters should track."""
     return profiles.func_mix(_requests(spark, tables_dir, ("system", "cust_id", "log_date", "func_id")))
 
 
 def server_load_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct customers per server and minute."""
     return profiles.server_load_minutes(_requests(spark, tables_dir, ("system", "cust_id", "event_time", "server")))
 
 
 def cross_system_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids seen in more than one trading system."""
     return profiles.cross_system_customers(_requests(spark, tables_dir, ("system", "cust_id")))
 
 
 def shared_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client addresses used by more than five customers on one day."""
     return profiles.shared_client_ips(_requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip")))
 
 
@@ -74,10 +82,12 @@ def _with_mac(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices (MAC addresses) per customer and day."""
     return profiles.device_spread(_with_mac(spark, tables_dir))
 
 
 def new_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses a customer uses for the first time on a live day, against the archived and live history."""
     live_days = (
         _requests(spark, tables_dir, ("log_date",), distinct=False)
         .filter(F.col("log_date").isNotNull())
@@ -89,15 +99,18 @@ def new_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer, sessions separated by 30 minutes or more of silence."""
     return profiles.customer_sessions(_requests(spark, tables_dir, ("system", "cust_id", "event_time", "func_id")))
 
 
 def burst_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Burst seconds no more than 5 seconds apart merged into one episode per storm."""
     bursts = rules.bursts(detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND)))
     return profiles.burst_episodes(bursts)
 
 
 def sliding_request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per customer in one-minute windows sliding every ten seconds."""
     return profiles.sliding_request_rates(_requests(spark, tables_dir, jobs.PER_SECOND))
 
 
@@ -175,15 +188,18 @@ def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_client_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A distinct count does not change when a redelivered copy repeats an address.
+    """Estimated distinct client addresses per customer and day, from mergeable HLL sketches."""
     requests = _requests(spark, tables_dir, jobs.CLIENT_SETS, distinct=False).filter(F.col("log_date").isNotNull())
     return sketches.approx_distinct(requests, "client_ip", ["system", "cust_id", "log_date"])
 
 
 def approx_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99/p99.9 of 30-second request counts per system and day."""
     return sketches.rate_quantiles(detectors.request_rates(_requests(spark, tables_dir, jobs.PER_WINDOW)))
 
 
 def approx_heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with at least 1% of a system's daily requests, from Misra-Gries summaries."""
     return sketches.heavy_customers(_requests(spark, tables_dir, ("system", "cust_id", "log_date")))
 
 

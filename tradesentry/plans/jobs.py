@@ -58,18 +58,22 @@ def reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def second_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per system, customer and logged second: the burst metric, unfiltered."""
     return detectors.second_counts(_requests(spark, tables_dir, PER_SECOND))
 
 
 def request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, and those of the two counted function codes, per system, customer and 30-second window."""
     return detectors.request_rates(_requests(spark, tables_dir, PER_WINDOW))
 
 
 def client_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct client addresses and their number per system, customer and day."""
     return detectors.client_spread(_sets(spark, tables_dir, CLIENT_SETS))
 
 
 def server_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct servers reached and their number per system, customer and day."""
     return detectors.server_spread(_sets(spark, tables_dir, SERVER_SETS))
 
 
@@ -77,22 +81,27 @@ def server_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds in which a customer sent more than 20 requests, with a stable alert id."""
     return rules.burst_alerts(detectors.second_counts(_requests(spark, tables_dir, PER_SECOND)))
 
 
 def off_hours_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer-seconds in the suspect hours (after 15:59:59, before 20:00:00), with a stable alert id."""
     return rules.off_hours_alerts(detectors.second_counts(_requests(spark, tables_dir, PER_SECOND)))
 
 
 def rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-second windows in which a customer exceeded 50 requests (or 50 of a counted function)."""
     return rules.rate_alerts(detectors.request_rates(_requests(spark, tables_dir, PER_WINDOW)))
 
 
 def client_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer-days with more than 5 distinct client addresses."""
     return rules.client_alerts(detectors.client_spread(_sets(spark, tables_dir, CLIENT_SETS)))
 
 
 def server_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer-days with more than 5 distinct servers."""
     return rules.server_alerts(detectors.server_spread(_sets(spark, tables_dir, SERVER_SETS)))
 
 
@@ -165,6 +174,7 @@ def _system(requests: DataFrame, system: str) -> DataFrame:
 
 
 def kcbp_latest_count_rows(requests: DataFrame) -> DataFrame:
+    """Per kcbp customer, its latest logged second and that second's request count."""
     counts = detectors.second_counts(_system(requests, "kcbp"))
     return detectors.latest(counts, ["cust_id"], "event_time", ["count"]).select("cust_id", "event_time", "count")
 
@@ -175,6 +185,7 @@ def kcbp_latest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kcbp_daily_latest_rows(requests: DataFrame) -> DataFrame:
+    """Per kcbp customer and day, the latest second of the day and its count, keyed for the daily store."""
     counts = detectors.second_counts(_system(requests, "kcbp")).withColumn("log_date", F.to_date("event_time"))
     latest = detectors.latest(counts, ["cust_id", "log_date"], "event_time", ["count"])
     return records.daily_latest_records(latest)
@@ -186,52 +197,64 @@ def kcbp_daily_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def system_rate_rows(requests: DataFrame, system: str) -> DataFrame:
+    """Rate alerts of one system as rows of its rate store, keyed by the window's first request second."""
     rates = rules.over_rate(detectors.request_rates(_system(requests, system)))
     return records.rate_records(rates)
 
 
 def fuyi_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fuyi rate alerts as rows of rate store database 10."""
     return system_rate_rows(_requests(spark, tables_dir, PER_WINDOW), "fuyi")
 
 
 def jh_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """jh rate alerts as rows of rate store database 11."""
     return system_rate_rows(_requests(spark, tables_dir, PER_WINDOW), "jh")
 
 
 def ruizhi_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ruizhi rate alerts as rows of rate store database 9."""
     return system_rate_rows(_requests(spark, tables_dir, PER_WINDOW), "ruizhi")
 
 
 def system_spread_rows(requests: DataFrame, system: str, column: str) -> DataFrame:
+    """One system's daily distinct values of ``column`` as rows of its set store."""
     spread = detectors.distinct_spread(_system(requests, system), column, "values")
     return records.spread_records(spread, "values")
 
 
 def fuyi_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fuyi daily client-address sets as rows of store database 14."""
     return system_spread_rows(_sets(spark, tables_dir, CLIENT_SETS), "fuyi", "client_ip")
 
 
 def jh_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """jh daily client-address sets (by trading day) as rows of store database 5."""
     return system_spread_rows(_sets(spark, tables_dir, CLIENT_SETS), "jh", "client_ip")
 
 
 def ruizhi_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ruizhi daily client-address sets as rows of store database 7."""
     return system_spread_rows(_sets(spark, tables_dir, CLIENT_SETS), "ruizhi", "client_ip")
 
 
 def fuyi_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fuyi daily server sets as rows of store database 3."""
     return system_spread_rows(_sets(spark, tables_dir, SERVER_SETS), "fuyi", "server")
 
 
 def jh_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """jh daily server sets (by trading day) as rows of store database 6."""
     return system_spread_rows(_sets(spark, tables_dir, SERVER_SETS), "jh", "server")
 
 
 def ruizhi_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ruizhi daily gateway sets as rows of store database 8."""
     return system_spread_rows(_sets(spark, tables_dir, SERVER_SETS), "ruizhi", "server")
 
 
 def kcbp_burst_alert_rows(requests: DataFrame) -> DataFrame:
+    """kcbp burst seconds with the query string and JSON body of their HTTP alert."""
     bursts = rules.bursts(detectors.second_counts(_system(requests, "kcbp")))
     time = dash_second_label(F.col("event_time"))
     return bursts.select(

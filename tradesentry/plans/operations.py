@@ -158,18 +158,22 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per topic, log type and arrival hour, with whether the type routes to a dialect."""
     return quality.log_type_mix(_raw(spark, tables_dir))
 
 
 def partition_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, bytes and keyless messages per topic partition and arrival minute."""
     return quality.partition_throughput(_raw(spark, tables_dir))
 
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per message id with the number of delivered copies."""
     return quality.dedupe_redeliveries(_raw(spark, tables_dir))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of distinct messages with byte-identical payloads (producer retries)."""
     return quality.duplicate_payloads(_raw(spark, tables_dir))
 
 
@@ -182,10 +186,12 @@ def _with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that arrived over 5 minutes after their logged time, or claim a time over a minute ahead."""
     return quality.late_records(jobs._requests(spark, tables_dir, ("system", "cust_id", "event_time", "kafka_ts")))
 
 
 def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival lag per topic partition and arrival minute."""
     return quality.ingest_lag(_with_position(spark, tables_dir))
 
 
@@ -207,6 +213,7 @@ def field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose logged day differs from the date of their time, per system and day pair."""
     return quality.day_label_mismatch(jobs._requests(spark, tables_dir, ("system", "cust_id", "event_time", "log_date")))
 
 

@@ -17,10 +17,12 @@ from tradesentry.session import use_wall_clock
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table of ``tables_dir``, with the session on the wall clock."""
     use_wall_clock(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -41,20 +43,25 @@ def spread_scan(df: DataFrame) -> DataFrame:
 
 
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw message log, spread over all cores when its layout gives fewer scan tasks."""
     return spread_scan(read_table(spark, tables_dir, "log_records"))
 
 
 def archived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived log lines, spread like the message log."""
     return spread_scan(read_table(spark, tables_dir, "archived_lines"))
 
 
 def store_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result store's write log."""
     return read_table(spark, tables_dir, "store_records")
 
 
 def consumer_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset commits of the consumer groups."""
     return read_table(spark, tables_dir, "consumer_offsets")
 
 
 def detector_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The settings edit history."""
     return read_table(spark, tables_dir, "detector_settings")
