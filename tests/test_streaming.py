@@ -54,36 +54,66 @@ def test_replaying_a_batch_rewrites_only_its_partitions(spark, scratch, tables_s
     assert spark.read.parquet(f"{folder}/requests").count() == jobs.ingest_requests(spark, tables_small).count()
 
 
-def test_streaming_rate_alerts_within_bounds(spark, tables_mid):
+def _arrival_ordered(spark, tables_dir):
+    rows = jobs.ingest_requests(spark, tables_dir).collect()
+    return sorted(rows, key=lambda r: (r["kafka_ts"], r["record_id"]))
+
+
+def test_streaming_rate_alerts_keep_every_safe_window(spark, tables_mid):
+    import datetime as dt
+    from collections import Counter
+
+    lateness = dt.timedelta(minutes=10)
+    safe, every = Counter(), Counter()
+    latest = None
+    for r in _arrival_ordered(spark, tables_mid):
+        t = r["event_time"]
+        if t is None or t > r["kafka_ts"] + dt.timedelta(days=1):
+            continue
+        start = t - dt.timedelta(seconds=t.second % 30, microseconds=t.microsecond)
+        key = (r["system"], r["cust_id"], start)
+        every[key] += 1
+        if latest is None or t >= latest - lateness:
+            safe[key] += 1
+        latest = t if latest is None else max(latest, t)
     got = {(r["system"], r["cust_id"], r["window_start"]): r for r in streams.streaming_rate_alerts(spark, tables_mid, 6).collect()}
-    rates = {
-        (r["system"], r["cust_id"], r["window_start"]): r for r in jobs.request_rates(spark, tables_mid).collect()
-    }
+    for key, n in safe.items():
+        if n > 50:
+            assert key in got
     for key, row in got.items():
-        assert rates[key]["pv"] > 50
-        assert row["pv"] <= rates[key]["pv"] and row["lc"] <= rates[key]["lc"] and row["qc"] <= rates[key]["qc"]
+        assert every[key] > 50
+        assert safe[key] <= row["pv"] <= every[key]
+        assert row["lc"] + row["qc"] <= row["pv"]
         assert row["alert_id"] == "rate|{}|{}|{}".format(key[0], key[1], key[2].strftime("%Y%m%d%H%M%S"))
-    # Every window over the limit among requests that are not late is reported.
-    for key, row in rates.items():
-        if row["pv"] > 50:
-            late = (
-                jobs._requests(spark, tables_mid)
-                .filter((F.col("system") == key[0]) & (F.col("cust_id") == key[1]))
-                .filter(quality.lag_seconds(F.col("kafka_ts"), F.col("event_time")) > 600)
-                .count()
-            )
-            if late == 0:
-                assert key in got
-
-
-def test_streaming_spread_alerts_match_batch_when_nothing_is_late(spark, tables_mid):
-    got = {(r["rule"], r["system"], r["cust_id"], r["log_date"]): r["count"] for r in streams.streaming_spread_alerts(spark, tables_mid, 6).collect()}
-    clients = {("clients", r["system"], r["cust_id"], r["log_date"]): r["count"] for r in jobs.client_alerts(spark, tables_mid).collect()}
-    servers = {("servers", r["system"], r["cust_id"], r["log_date"]): r["count"] for r in jobs.server_alerts(spark, tables_mid).collect()}
-    want = {**clients, **servers}
-    for key, count in got.items():
-        assert key in want and count <= want[key]
-    assert len(got) >= 0.9 * len(want)
+
+
+def test_streaming_spread_alerts_keep_every_safe_day(spark, tables_mid):
+    import datetime as dt
+    from collections import defaultdict
+
+    safe, every = defaultdict(set), defaultdict(set)
+    latest = None
+    for r in _arrival_ordered(spark, tables_mid):
+        day = r["log_date"]
+        if day is None or day > r["kafka_ts"].date() + dt.timedelta(days=1):
+            continue
+        is_safe = latest is None or day >= latest - dt.timedelta(days=1)
+        for rule, item in (("clients", r["client_ip"]), ("servers", r["server"])):
+            if item is None:
+                continue
+            key = (rule, r["system"], r["cust_id"], day)
+            every[key].add(item)
+            if is_safe:
+                safe[key].add(item)
+        latest = day if latest is None else max(latest, day)
+    got = {(r["rule"], r["system"], r["cust_id"], r["log_date"]): r for r in streams.streaming_spread_alerts(spark, tables_mid, 6).collect()}
+    for key, items in safe.items():
+        if len(items) > 5:
+            assert key in got
+    for key, row in got.items():
+        assert len(every[key]) > 5
+        assert len(safe[key]) <= row["count"] <= len(every[key])
+        assert row["alert_id"] == "{}|{}|{}|{}".format(key[0], key[1], key[2], key[3].strftime("%Y%m%d"))
 
 
 def test_dedupe_stream_equals_batch(spark, tables_odd):
