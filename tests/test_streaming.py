@@ -186,3 +186,62 @@ def test_console_preview_runs_over_a_replay(spark, scratch, tables_small):
     query = preview.start_preview(files.replay_stream(spark, f"{folder}/source"), trigger={"availableNow": True})
     query.awaitTermination()
     assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0
+
+
+def _store_of(spark, log_path, dbs):
+    from tradesentry.operators import store
+    from tradesentry.streaming import store_jobs
+
+    view = store.store_view(store_jobs.read_store_log(spark, log_path)).filter(F.col("store_db").isin(*dbs))
+    return {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in view.collect()}
+
+
+def test_streaming_store_jobs_end_in_the_batch_store(spark, scratch, tables_odd):
+    from tradesentry.streaming import detectors as stream_detectors
+    from tradesentry.streaming import store_jobs
+
+    folder = _folder(scratch, "stores")
+    raw = tables.read_table(spark, tables_odd, "log_records")
+    files.stage_for_replay(raw, f"{folder}/source", 5)
+    forever = "36500 days"  # nothing is late, so the stream must end in the batch answer
+
+    def requests():
+        return stream_detectors.stream_requests(files.replay_stream(spark, f"{folder}/source"))
+
+    once = {"availableNow": True}
+    store_jobs.start_latest_count_store(
+        requests(), f"{folder}/log", f"{folder}/ck1", trigger=once, lateness=forever, max_ahead=None
+    ).awaitTermination()
+    store_jobs.start_set_store(
+        requests(), f"{folder}/log", f"{folder}/ck2", trigger=once, lateness=forever, max_ahead_days=None
+    ).awaitTermination()
+    # Replaying the whole log again through fresh queries leaves the store unchanged.
+    before = _store_of(spark, f"{folder}/log", (1, 14, 5, 7, 3, 6, 8))
+    store_jobs.start_set_store(
+        requests(), f"{folder}/log", f"{folder}/ck3", trigger=once, lateness=forever, max_ahead_days=None
+    ).awaitTermination()
+    after = _store_of(spark, f"{folder}/log", (1, 14, 5, 7, 3, 6, 8))
+    assert after == before
+
+    batch = jobs.store_entries(jobs._requests(spark, tables_odd))
+    want = {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in batch.collect()}
+    want_counts = {k: v for k, v in want.items() if k[0] == 1}
+    want_sets = {k: v for k, v in want.items() if k[0] in (14, 5, 7, 3, 6, 8)}
+    assert {k: v for k, v in after.items() if k[0] == 1} == want_counts
+    assert {k: v for k, v in after.items() if k[0] != 1} == want_sets
+
+
+def test_streaming_rate_store_holds_every_alert(spark, scratch, tables_mid):
+    from tradesentry.streaming import detectors as stream_detectors
+    from tradesentry.streaming import store_jobs
+
+    folder = _folder(scratch, "rate-store")
+    files.stage_for_replay(tables.read_table(spark, tables_mid, "log_records"), f"{folder}/source", 4)
+    stream = stream_detectors.stream_requests(files.replay_stream(spark, f"{folder}/source"))
+    store_jobs.start_rate_store(
+        stream, f"{folder}/log", f"{folder}/ck", trigger={"availableNow": True}, lateness="36500 days"
+    ).awaitTermination()
+    got = _store_of(spark, f"{folder}/log", (10, 11, 9))
+    batch = jobs.store_entries(jobs._requests(spark, tables_mid)).filter(F.col("store_db").isin(10, 11, 9))
+    for r in batch.collect():
+        assert got[(r["store_db"], r["store_key"])] == dict(r["fields"])

@@ -35,18 +35,18 @@ def rate_alert_updates(
     limit: int = RATE_LIMIT,
     lc_code: str = LC_FUNC,
     qc_code: str = QC_FUNC,
+    max_ahead: str | None = "1 day",
 ) -> DataFrame:
     """Streaming rate alerts: windows whose counts exceed ``limit``, as they change.
 
-    A request claiming a time over a day after its arrival is a clock error
-    and is discarded before it can move the watermark. Copies of a message
-    are dropped within the lateness bound.
+    A request claiming a time more than ``max_ahead`` after its arrival is a
+    clock error and is discarded before it can move the watermark. Copies of
+    a message are dropped within the lateness bound.
     """
-    timed = requests.filter(
-        F.col("event_time").isNotNull() & (F.col("event_time") <= F.col("kafka_ts") + F.expr("INTERVAL 1 DAY"))
-    )
+    timed = _plausible_times(requests, max_ahead)
     once = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["record_id"])
     rates = once.groupBy("system", "cust_id", F.window("event_time", "30 seconds").alias("w")).agg(
+        F.min("event_time").alias("first_time"),
         F.count(F.lit(1)).alias("pv"),
         F.count_if(F.col("func_id") == F.lit(lc_code)).alias("lc"),
         F.count_if(F.col("func_id") == F.lit(qc_code)).alias("qc"),
@@ -56,27 +56,31 @@ def rate_alert_updates(
         "system",
         "cust_id",
         F.col("w.start").alias("window_start"),
+        "first_time",
         "pv",
         "lc",
         "qc",
     )
 
 
-def spread_alert_updates(
-    requests: DataFrame,
-    lateness: str = DAY_LATENESS,
-    client_limit: int = CLIENT_LIMIT,
-    server_limit: int = SERVER_LIMIT,
-) -> DataFrame:
-    """Streaming client and server spread alerts per day window.
+def _plausible_times(requests: DataFrame, max_ahead: str | None) -> DataFrame:
+    with_time = requests.filter(F.col("event_time").isNotNull())
+    if max_ahead is None:
+        return with_time
+    return with_time.filter(F.col("event_time") <= F.col("kafka_ts") + F.expr(f"INTERVAL {max_ahead}"))
+
+
+def day_set_updates(requests: DataFrame, lateness: str = DAY_LATENESS, max_ahead_days: int | None = 1) -> DataFrame:
+    """Streaming per-day client and server sets: ``rule, system, cust_id, log_date, items``.
 
     A request whose day is more than one day after its arrival date is a
     clock error and is discarded. Distinct values are kept as sets, which a
     streaming aggregate supports (exact distinct counts are not).
     """
-    dated = requests.filter(
-        F.col("log_date").isNotNull() & (F.col("log_date") <= F.date_add(F.to_date("kafka_ts"), 1))
-    ).withColumn("day_ts", F.col("log_date").cast("timestamp"))
+    dated = requests.filter(F.col("log_date").isNotNull())
+    if max_ahead_days is not None:
+        dated = dated.filter(F.col("log_date") <= F.date_add(F.to_date("kafka_ts"), max_ahead_days))
+    dated = dated.withColumn("day_ts", F.col("log_date").cast("timestamp"))
     uses = dated.select(
         "system", "cust_id", "day_ts", F.lit("clients").alias("rule"), F.col("client_ip").alias("item")
     ).unionByName(
@@ -86,19 +90,43 @@ def spread_alert_updates(
     sets = uses.groupBy("rule", "system", "cust_id", F.window("day_ts", "1 day").alias("w")).agg(
         F.collect_set("item").alias("items")
     )
+    return sets.select("rule", "system", "cust_id", F.to_date(F.col("w.start")).alias("log_date"), "items")
+
+
+def spread_alert_updates(
+    requests: DataFrame,
+    lateness: str = DAY_LATENESS,
+    client_limit: int = CLIENT_LIMIT,
+    server_limit: int = SERVER_LIMIT,
+) -> DataFrame:
+    """Streaming client and server spread alerts per day window."""
+    sets = day_set_updates(requests, lateness)
     limit = F.when(F.col("rule") == "clients", F.lit(client_limit)).otherwise(F.lit(server_limit))
     counted = sets.withColumn("count", F.size("items").cast("bigint")).filter(F.col("count") > limit)
-    log_date = F.to_date(F.col("w.start"))
     return counted.select(
-        F.concat_ws("|", "rule", "system", "cust_id", day_label(log_date)).alias("alert_id"),
+        F.concat_ws("|", "rule", "system", "cust_id", day_label(F.col("log_date"))).alias("alert_id"),
         "rule",
         "system",
         "cust_id",
-        log_date.alias("log_date"),
+        "log_date",
         "count",
     )
 
 
+def second_count_updates(
+    requests: DataFrame, lateness: str = RATE_LATENESS, max_ahead: str | None = "1 day"
+) -> DataFrame:
+    """Streaming per-second request counts: ``system, cust_id, event_time, count``.
+
+    Copies of a message are dropped within the lateness bound; a request
+    claiming a time more than ``max_ahead`` after its arrival is a clock error
+    and is discarded before it can move the watermark (``None`` keeps it).
+    """
+    timed = _plausible_times(requests, max_ahead)
+    once = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["record_id"])
+    return once.groupBy("system", "cust_id", "event_time").agg(F.count(F.lit(1)).alias("count"))
+
+
 def _upsert_batches(path: str):
     """A foreachBatch writer keeping every batch's updates under its batch id (idempotent on replay)."""
 
