@@ -107,3 +107,26 @@ def test_key_audit_finds_each_problem(spark):
         ("20260302-y", "missing_field"),
         ("20260302-y", "count_mismatch"),
     }
+
+
+def test_stale_keys_are_those_a_rebuild_drops(spark):
+    current = _writes(spark, [(1, "a", {"value": "1"}, 1), (1, "b", {"value": "1"}, 1), (5, "x", {"ip": "q"}, 1)]).drop("written_at")
+    rebuilt = _writes(spark, [(1, "a", {"value": "2"}, 1), (1, "c", {"value": "1"}, 1)]).drop("written_at")
+    assert {(r["store_db"], r["store_key"]) for r in store.stale_keys(current, rebuilt).collect()} == {(1, "b")}
+
+
+def test_backfill_rerun_rewrites_its_partitions(spark, scratch, tables_small):
+    import os
+    import uuid
+
+    from tradesentry.plans import operations
+
+    path = os.path.join(scratch, f"backfill-{uuid.uuid4().hex[:8]}")
+    rows = operations.backfill_requests(spark, tables_small)
+    operations.write_backfill(rows, path)
+    first = spark.read.parquet(path).count()
+    operations.write_backfill(rows, path)
+    assert spark.read.parquet(path).count() == first == rows.count()
+    assert sorted(d for d in os.listdir(path) if not d.startswith(("_", "."))) == sorted(
+        f"system={r['system']}" for r in rows.select("system").distinct().collect()
+    )

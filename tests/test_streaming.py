@@ -216,19 +216,19 @@ def test_streaming_store_jobs_end_in_the_batch_store(spark, scratch, tables_odd)
         requests(), f"{folder}/log", f"{folder}/ck2", trigger=once, lateness=forever, max_ahead_days=None
     ).awaitTermination()
     # Replaying the whole log again through fresh queries leaves the store unchanged.
-    before = _store_of(spark, f"{folder}/log", (1, 14, 5, 7, 3, 6, 8))
+    before = _store_of(spark, f"{folder}/log", (1, 13, 14, 5, 7, 3, 6, 8))
     store_jobs.start_set_store(
         requests(), f"{folder}/log", f"{folder}/ck3", trigger=once, lateness=forever, max_ahead_days=None
     ).awaitTermination()
-    after = _store_of(spark, f"{folder}/log", (1, 14, 5, 7, 3, 6, 8))
+    after = _store_of(spark, f"{folder}/log", (1, 13, 14, 5, 7, 3, 6, 8))
     assert after == before
 
     batch = jobs.store_entries(jobs._requests(spark, tables_odd))
     want = {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in batch.collect()}
-    want_counts = {k: v for k, v in want.items() if k[0] == 1}
+    want_counts = {k: v for k, v in want.items() if k[0] in (1, 13)}
     want_sets = {k: v for k, v in want.items() if k[0] in (14, 5, 7, 3, 6, 8)}
-    assert {k: v for k, v in after.items() if k[0] == 1} == want_counts
-    assert {k: v for k, v in after.items() if k[0] != 1} == want_sets
+    assert {k: v for k, v in after.items() if k[0] in (1, 13)} == want_counts
+    assert {k: v for k, v in after.items() if k[0] not in (1, 13)} == want_sets
 
 
 def test_streaming_rate_store_holds_every_alert(spark, scratch, tables_mid):

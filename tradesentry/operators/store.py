@@ -176,3 +176,14 @@ def key_audit(view: DataFrame) -> DataFrame:
 def changed_entries(upserted: DataFrame) -> DataFrame:
     """The entries an upsert changed (``origin`` new): the only keys to write back to the store."""
     return upserted.filter(F.col("origin") == F.lit("new")).select("store_db", "store_key", "fields")
+
+
+def stale_keys(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Keys the store holds that a rebuild of the same databases no longer produces.
+
+    Replacing a database's contents writes the rebuilt entries and deletes
+    these keys; both sides are ``(store_db, store_key, ...)``.
+    """
+    dbs = rebuilt.select("store_db").distinct()
+    held = current.select("store_db", "store_key").join(dbs, "store_db", "left_semi")
+    return held.join(rebuilt.select("store_db", "store_key"), ["store_db", "store_key"], "left_anti")

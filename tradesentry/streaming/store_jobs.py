@@ -145,12 +145,18 @@ def start_set_store(
 
 
 def latest_count_entries(batch: DataFrame) -> DataFrame:
-    """Per kcbp customer, the latest updated second of the batch as an entry of database 1."""
+    """Latest updated kcbp second of the batch: per customer (database 1) and per customer and day (13)."""
     kcbp = batch.filter(F.col("system") == "kcbp")
     latest = kcbp.groupBy("cust_id").agg(
         F.max("event_time").alias("event_time"), F.max_by("count", "event_time").alias("count")
     )
-    return records.as_store(latest, STORE_DB["kcbp_latest_count"], F.col("cust_id"), records.latest_count_fields())
+    per_day = kcbp.withColumn("log_date", F.to_date("event_time")).groupBy("cust_id", "log_date").agg(
+        F.max("event_time").alias("event_time"), F.max_by("count", "event_time").alias("count")
+    )
+    daily = records.daily_latest_records(per_day)
+    return records.as_store(
+        latest, STORE_DB["kcbp_latest_count"], F.col("cust_id"), records.latest_count_fields()
+    ).unionByName(records.as_store(daily, STORE_DB["kcbp_daily_latest"], F.col("store_key"), records.daily_latest_fields()))
 
 
 def start_latest_count_store(
@@ -162,7 +168,9 @@ def start_latest_count_store(
     lateness: str = detectors.RATE_LATENESS,
     max_ahead: str | None = "1 day",
 ) -> StreamingQuery:
-    """Keep database 1 (latest per-second count per kcbp customer); only a later second replaces a count.
+    """Keep databases 1 and 13 (latest kcbp second and its count, per customer and per customer-day).
+
+    Only a later second replaces a stored count.
 
     ``max_ahead`` discards claimed times that far past arrival as clock
     errors, so they cannot push the watermark ahead; ``None`` keeps them.
