@@ -429,6 +429,8 @@ valid AS (
           coalesce(nullif(ltrim(regexp_extract(t, '^([0-9]+)', 1), '0'), ''), '0') || '-' ||
           coalesce(nullif(ltrim(regexp_extract(t, '([0-9]+)$', 1), '0'), ''), '0') END
       WHEN setting_name IN ('lc_func', 'qc_func') THEN CASE WHEN regexp_full_match(t, '[0-9]+') THEN t END
+      WHEN setting_name = 'batchDuration' THEN
+        CASE WHEN regexp_full_match(t, '[0-9]+') AND regexp_matches(t, '[1-9]') THEN ltrim(t, '0') END
       ELSE CASE WHEN regexp_full_match(t, '[0-9]+') THEN coalesce(nullif(ltrim(t, '0'), ''), '0') END
     END AS value
   FROM checked)
