@@ -7,9 +7,9 @@ keeps the edge count equal to the number of distinct uses.
 
 Components are found by minimum-label propagation: every customer starts
 with its own label; each round, a hub takes the smallest label among its
-customers and each customer the smallest label among its hubs. The loop
-stops when no label changes, which takes about as many rounds as the
-longest chain of hubs in a component. Each round's labels are checkpointed
+customers, each customer the smallest label among its hubs, and then the
+label of its label (pointer jumping, which shortens long chains
+geometrically). The loop stops when no label changes. Each round's labels are checkpointed
 to the session's checkpoint folder, so the lineage stays short and a lost
 executor costs at most one round.
 """
@@ -37,10 +37,15 @@ def components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
         rounds += 1
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offered"))
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.least("label", F.coalesce("offered", "label")).alias("label"), F.col("label").alias("previous")
+        )
+        # Pointer jumping: a node also takes its label's own label, so long
+        # chains shrink geometrically instead of by one hop per round.
+        ahead = stepped.select(F.col("node").alias("label"), F.col("label").alias("ahead"))
         updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"), "label")
-            .toDF("node", "label", "previous")
+            stepped.join(ahead, "label", "left")
+            .select("node", F.least("label", F.coalesce("ahead", "label")).alias("label"), "previous")
             .checkpoint()
         )
         changed = updated.filter(F.col("label") != F.col("previous")).limit(1).count()
