@@ -1,0 +1 @@
+"""Writers: the key-value result store, the HTTP alert endpoint, published envelopes."""
