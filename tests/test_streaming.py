@@ -245,3 +245,56 @@ def test_streaming_rate_store_holds_every_alert(spark, scratch, tables_mid):
     batch = jobs.store_entries(jobs._requests(spark, tables_mid)).filter(F.col("store_db").isin(10, 11, 9))
     for r in batch.collect():
         assert got[(r["store_db"], r["store_key"])] == dict(r["fields"])
+
+
+def _batches(spark, folder, *batches):
+    """Stage micro-batches of made-up log rows, one slice each, in order."""
+    import datetime as dt
+
+    from tests.helpers import log_table
+
+    t0 = dt.datetime(2024, 1, 2, 10, 0, 0)
+    for i, values in enumerate(batches):
+        rows = log_table(spark, values, arrival=t0 + dt.timedelta(hours=i))
+        rows = rows.withColumn("record_id", F.col("record_id") + 1000 * i)
+        rows.coalesce(1).write.parquet(f"{folder}/source/slice={i:05d}")
+    return files.replay_stream(spark, f"{folder}/source")
+
+
+def test_a_second_split_over_two_batches_is_counted_whole(spark, scratch):
+    from tests.helpers import kcbp
+    from tradesentry.streaming import detectors as stream_detectors
+
+    folder = _folder(scratch, "split")
+    stream = _batches(spark, folder, [kcbp("K", "20240102-100000")] * 15, [kcbp("K", "20240102-100000")] * 10)
+    updates = stream_detectors.burst_alert_updates(stream_detectors.stream_requests(stream), lateness="36500 days")
+    stream_detectors.start_updates(
+        updates, f"{folder}/out", f"{folder}/ck", "split_second", {"availableNow": True}
+    ).awaitTermination()
+    rows = stream_detectors.latest_updates(spark, f"{folder}/out", ["system", "cust_id", "event_time"]).collect()
+    assert [(r["cust_id"], r["count"]) for r in rows] == [("K", 25)]
+
+
+def test_rows_behind_the_watermark_are_dropped_and_reported(spark, scratch):
+    from tests.helpers import fuyi
+    from tradesentry.streaming import detectors as stream_detectors
+
+    folder = _folder(scratch, "late")
+    # The third batch carries one request two hours older than the times seen
+    # before; late rows are judged against the watermark of the batches before.
+    stream = _batches(
+        spark,
+        folder,
+        [fuyi("A", "20240102 12:00:00")] * 3,
+        [fuyi("A", "20240102 12:00:05")],
+        [fuyi("A", "20240102 10:00:00"), fuyi("A", "20240102 12:00:06")],
+    )
+    counts = stream_detectors.second_count_updates(stream_detectors.stream_requests(stream))
+    query = stream_detectors.start_updates(counts, f"{folder}/out", f"{folder}/ck", "late_rows", {"availableNow": True})
+    query.awaitTermination()
+    dropped = sum(
+        op.get("numRowsDroppedByWatermark", 0) for progress in query.recentProgress for op in progress["stateOperators"]
+    )
+    assert dropped >= 1
+    seconds = {r["event_time"].hour for r in spark.read.parquet(f"{folder}/out").collect()}
+    assert seconds == {12}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradesentry.defaults import CLIENT_LIMIT, LC_FUNC, QC_FUNC, RATE_LIMIT, SERVER_LIMIT
+from tradesentry.defaults import BURST_LIMIT, CLIENT_LIMIT, LC_FUNC, QC_FUNC, RATE_LIMIT, SERVER_LIMIT
 from tradesentry.functions.times import day_label, second_label
 from tradesentry.operators import envelopes
 
@@ -127,6 +127,20 @@ def second_count_updates(
     return once.groupBy("system", "cust_id", "event_time").agg(F.count(F.lit(1)).alias("count"))
 
 
+def burst_alert_updates(
+    requests: DataFrame, lateness: str = RATE_LATENESS, limit: int = BURST_LIMIT, max_ahead: str | None = "1 day"
+) -> DataFrame:
+    """Streaming burst alerts: logged seconds with more than ``limit`` requests, counted whole across batches."""
+    counts = second_count_updates(requests, lateness, max_ahead)
+    return counts.filter(F.col("count") > limit).select(
+        F.concat_ws("|", F.lit("burst"), "system", "cust_id", second_label(F.col("event_time"))).alias("alert_id"),
+        "system",
+        "cust_id",
+        "event_time",
+        "count",
+    )
+
+
 def _upsert_batches(path: str):
     """A foreachBatch writer keeping every batch's updates under its batch id (idempotent on replay)."""
 
