@@ -189,10 +189,9 @@ def test_console_preview_runs_over_a_replay(spark, scratch, tables_small):
 
 
 def _store_of(spark, log_path, dbs):
-    from tradesentry.operators import store
     from tradesentry.streaming import store_jobs
 
-    view = store.store_view(store_jobs.read_store_log(spark, log_path)).filter(F.col("store_db").isin(*dbs))
+    view = store_jobs.current_store(spark, log_path).filter(F.col("store_db").isin(*dbs))
     return {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in view.collect()}
 
 
@@ -243,8 +242,40 @@ def test_streaming_rate_store_holds_every_alert(spark, scratch, tables_mid):
     ).awaitTermination()
     got = _store_of(spark, f"{folder}/log", (10, 11, 9))
     batch = jobs.store_entries(jobs._requests(spark, tables_mid)).filter(F.col("store_db").isin(10, 11, 9))
-    for r in batch.collect():
-        assert got[(r["store_db"], r["store_key"])] == dict(r["fields"])
+    want = {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in batch.collect()}
+    # Nothing is late, so the stream ends in exactly the batch entries: a
+    # window whose earliest request arrived late keeps only its final label.
+    assert got == want
+
+
+def test_superseded_rate_labels_are_removed(spark, scratch):
+    from tests.helpers import fuyi
+    from tradesentry.sinks import store as store_sink
+    from tradesentry.streaming import detectors as stream_detectors
+    from tradesentry.streaming import store_jobs
+
+    folder = _folder(scratch, "relabel")
+    # 60 requests from :10 of one window, then a late request from :02 of the same window.
+    stream = _batches(
+        spark,
+        folder,
+        [fuyi("A", "20240102 10:00:{:02d}".format(10 + i % 20)) for i in range(60)],
+        [fuyi("A", "20240102 10:00:02")],
+    )
+    client_folder = f"{folder}/client"
+    store_jobs.start_rate_store(
+        stream_detectors.stream_requests(stream),
+        f"{folder}/log",
+        f"{folder}/ck",
+        client_factory=lambda: store_sink.FileStore(client_folder),
+        trigger={"availableNow": True},
+        lateness="36500 days",
+    ).awaitTermination()
+    got = _store_of(spark, f"{folder}/log", (10,))
+    assert list(got) == [(10, "20240102100002-A")]
+    assert got[(10, "20240102100002-A")]["pv"] == "61"
+    live = store_jobs.store.store_view(store_sink.read_file_store(spark, client_folder)).filter(F.size("fields") > 0)
+    assert [r["store_key"] for r in live.collect()] == ["20240102100002-A"]
 
 
 def _batches(spark, folder, *batches):

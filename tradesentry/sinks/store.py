@@ -6,8 +6,8 @@ through one pipeline, instead of a round trip per entry. Writes are plain
 overwrites of whole keys, so replaying a batch leaves the store unchanged.
 
 A client is any object with ``pipeline(db)`` returning an object with
-``hset(key, mapping)``, ``set(key, value)`` and ``execute()``, plus
-``close()``; a Redis client wrapped in a few lines fits. ``FileStore`` is a
+``hset(key, mapping)``, ``set(key, value)``, ``delete(key)`` and
+``execute()``, plus ``close()``; a Redis client wrapped in a few lines fits. ``FileStore`` is a
 client that appends the writes to files in the store's write-log shape
 (``store_db, store_key, fields, written_at``), for tests and dry runs.
 """
@@ -41,6 +41,10 @@ class FileStore:
         def set(self, key: str, value: str) -> None:
             self._rows.append((key, {"value": value}))
 
+        def delete(self, key: str) -> None:
+            # A removal is logged as a write with no fields.
+            self._rows.append((key, {}))
+
         def execute(self) -> None:
             now = dt.datetime.now(dt.timezone.utc).isoformat()
             for key, fields in self._rows:
@@ -106,6 +110,25 @@ def upsert_values(entries: DataFrame, client_factory: Callable[[], object], fiel
     entries.select("store_db", "store_key", "fields").foreachPartition(write)
 
 
+def delete_keys(keys: DataFrame, client_factory: Callable[[], object]) -> None:
+    """Remove ``(store_db, store_key)`` keys from the store, one pipelined client per task."""
+
+    def remove(rows: Iterable) -> None:
+        client = client_factory()
+        try:
+            pipes: dict[int, object] = {}
+            for row in rows:
+                db = int(row["store_db"])
+                pipe = pipes.get(db) or pipes.setdefault(db, client.pipeline(db))
+                pipe.delete(row["store_key"])
+            for p in pipes.values():
+                p.execute()
+        finally:
+            client.close()
+
+    keys.select("store_db", "store_key").foreachPartition(remove)
+
+
 def read_file_store(spark, folder: str) -> DataFrame:
     """The write log a ``FileStore`` folder holds, in the store write-log shape."""
     schema = "store_db int, store_key string, fields map<string,string>, written_at timestamp"

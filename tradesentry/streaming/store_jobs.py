@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tradesentry.defaults import STORE_DB
 from tradesentry.operators import records, store
+from tradesentry.operators.detectors import window_start
 from tradesentry.sinks import store as store_sink
 from tradesentry.streaming import detectors
 
@@ -37,24 +38,77 @@ def read_store_log(spark, log_path: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def current_store(spark, log_path: str) -> DataFrame:
+    """The store as a reader sees it: the last write per key, without removed keys.
+
+    A removal is logged as a write with no fields.
+    """
+    view = store.store_view(read_store_log(spark, log_path))
+    return view.filter(F.size("fields") > 0)
+
+
+def _rate_window_keys(keys: DataFrame) -> DataFrame:
+    """Customer and 30-second window of rate keys ``<yyyyMMddHHmmss>-<cust>``."""
+    label = F.try_to_timestamp(F.substring("store_key", 1, 14), F.lit("yyyyMMddHHmmss"))
+    return keys.select(
+        "store_db",
+        "store_key",
+        F.substring("store_key", 16, 1 << 30).alias("_cust"),
+        window_start(label, 30).alias("_window"),
+    )
+
+
+def superseded_rate_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rate keys of the same customer and window as a new key, under another label.
+
+    A rate key is labelled with the window's earliest request; a late, earlier
+    request moves the label, and the entry under the old label must go.
+    """
+    old = _rate_window_keys(stored.select("store_db", "store_key"))
+    fresh = _rate_window_keys(new.select("store_db", "store_key")).withColumnRenamed("store_key", "_new_key")
+    return (
+        old.join(fresh, ["store_db", "_cust", "_window"])
+        .filter(F.col("store_key") != F.col("_new_key"))
+        .select("store_db", "store_key")
+        .distinct()
+    )
+
+
 def _sink(
     job: str,
     log_path: str,
     entries: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     client_factory: Callable[[], object] | None,
+    superseded: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = entries(batch).persist()
         try:
+            log = read_store_log(spark, log_path)
             keys = new.select("store_db", "store_key")
-            current = read_store_log(spark, log_path).join(keys, ["store_db", "store_key"], "left_semi")
-            stored = store.store_view(current).select("store_db", "store_key", "fields")
+            current = log.join(keys, ["store_db", "store_key"], "left_semi")
+            stored = store.store_view(current).filter(F.size("fields") > 0).select("store_db", "store_key", "fields")
             merged = merge(stored, new)
             if "origin" in merged.columns:
                 merged = store.changed_entries(merged)
-            changed = merged.select("store_db", "store_key", "fields").persist()
+            changed = merged.select("store_db", "store_key", "fields")
+            removed = None
+            if superseded is not None:
+                held = store.store_view(log.join(new.select("store_db"), "store_db", "left_semi"))
+                held = held.filter(F.size("fields") > 0).select("store_db", "store_key")
+                removed = superseded(held, keys).persist()
+                tombstones = removed.withColumn("fields", F.create_map().cast("map<string,string>"))
+                changed = changed.unionByName(tombstones)
+            changed = changed.persist()
+            # The live store is written first: overwriting the log below
+            # refreshes every cached frame read from it, and a replayed
+            # batch repeats both writes anyway.
+            if client_factory is not None:
+                store_sink.upsert_hashes(changed.filter(F.size("fields") > 0), client_factory)
+                if removed is not None:
+                    store_sink.delete_keys(removed, client_factory)
             (
                 changed.withColumn("written_at", F.current_timestamp())
                 .withColumn("job", F.lit(job))
@@ -64,9 +118,9 @@ def _sink(
                 .partitionBy("job", "batch_id")
                 .parquet(log_path)
             )
-            if client_factory is not None:
-                store_sink.upsert_hashes(changed, client_factory)
             changed.unpersist()
+            if removed is not None:
+                removed.unpersist()
         finally:
             new.unpersist()
 
@@ -107,7 +161,9 @@ def start_rate_store(
 ) -> StreamingQuery:
     """Keep the rate databases (10, 11, 9) up to date from a stream of requests."""
     updates = detectors.rate_alert_updates(requests, lateness)
-    sink = _sink(_job_key("rate_store", checkpoint), log_path, rate_entries, store.upsert, client_factory)
+    sink = _sink(
+        _job_key("rate_store", checkpoint), log_path, rate_entries, store.upsert, client_factory, superseded_rate_keys
+    )
     return _start(updates, sink, checkpoint, "rate_store", trigger)
 
 
