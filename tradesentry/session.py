@@ -8,6 +8,7 @@ are stored as ``TimestampType`` with the session time zone pinned to UTC, so
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        # A single-machine session has no executors to lose; a local folder
+        # serves, made fresh for this session.
+        folder = os.path.join(tempfile.mkdtemp(prefix="tradesentry-local-"), "checkpoints")
     if not folder:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
     if not sc.getCheckpointDir():
