@@ -42,13 +42,14 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def stage_for_replay(log_records: DataFrame, folder: str, slices: int = 8) -> list[str]:
+def stage_for_replay(log_records: DataFrame, folder: str, slices: int = 8, files_per_slice: int = 1) -> list[str]:
     """Write a log table as ``slices`` folders of consecutive arrival time, oldest first.
 
-    A file stream over ``folder`` with one slice per trigger then replays the
-    log in arrival (``kafka_ts``) order, as the topics would deliver it. The
-    slice bounds come from an approximate quantile summary of ``kafka_ts``;
-    each slice is written by its own job, in order.
+    A file stream over ``folder`` reading ``files_per_slice`` files per
+    trigger then replays the log in arrival (``kafka_ts``) order, as the
+    topics would deliver it. The slice bounds come from an approximate
+    quantile summary of ``kafka_ts``; each slice is written by its own job, in
+    order, as ``files_per_slice`` files written in parallel.
     """
     seconds = F.unix_micros("kafka_ts")
     probs = [i / slices for i in range(1, slices)]
@@ -63,17 +64,19 @@ def stage_for_replay(log_records: DataFrame, folder: str, slices: int = 8) -> li
         if hi is not None:
             cond = cond & (seconds < F.lit(hi))
         target = f"{folder}/slice={i:05d}"
-        log_records.filter(cond).coalesce(1).write.mode("overwrite").parquet(target)
+        part = log_records.filter(cond)
+        part = part.coalesce(1) if files_per_slice == 1 else part.repartition(files_per_slice)
+        part.write.mode("overwrite").parquet(target)
         written.append(target)
     return written
 
 
-def replay_stream(spark: SparkSession, folder: str, slices_per_trigger: int = 1) -> DataFrame:
-    """A streaming log table over a staged replay folder, one slice per trigger."""
+def replay_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """A streaming log table over a staged replay folder; pass the slices' file count for one slice per trigger."""
     use_wall_clock(spark)
     return (
         spark.readStream.schema(LOG_RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", str(slices_per_trigger))
+        .option("maxFilesPerTrigger", str(files_per_trigger))
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
