@@ -48,6 +48,8 @@ CASES = [
     ("multi_rule_customers", analytics.multi_rule_customers, sql.MULTI_RULE_CUSTOMERS_SQL),
     ("spread_alerts_with_settings", analytics.spread_alerts_with_settings, sql.SPREAD_ALERTS_WITH_SETTINGS_SQL),
     ("rate_alerts_with_settings", analytics.rate_alerts_with_settings, sql.RATE_ALERTS_WITH_SETTINGS_SQL),
+    ("burst_alerts_with_settings", analytics.burst_alerts_with_settings, sql.BURST_ALERTS_WITH_SETTINGS_SQL),
+    ("off_hours_with_settings", analytics.off_hours_with_settings, sql.OFF_HOURS_WITH_SETTINGS_SQL),
 ]
 
 

@@ -183,6 +183,33 @@ def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFra
     return parts[0].unionByName(parts[1])
 
 
+def burst_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The burst rule with each system's own limit (highHrequency) from the settings table."""
+    values = settings.resolve(tables.detector_settings(spark, tables_dir))
+    counts = detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND))
+    limit = settings.per_system(values, "highHrequency", int).cast("bigint")
+    return (
+        counts.withColumn("limit_value", limit)
+        .filter(F.col("count") > F.col("limit_value"))
+        .select("system", "cust_id", "event_time", "count", "limit_value")
+    )
+
+
+def off_hours_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The off-hours rule with each system's own suspect hours (timeslot ``lo-hi``, both ends exclusive)."""
+    values = settings.resolve(tables.detector_settings(spark, tables_dir))
+    counts = detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND))
+    lo = settings.per_system(values, "timeslot", lambda v: int(v.split("-")[0]))
+    hi = settings.per_system(values, "timeslot", lambda v: int(v.split("-")[1]))
+    hour = F.hour("event_time")
+    return (
+        counts.withColumn("slot_from", lo)
+        .withColumn("slot_to", hi)
+        .filter((hour > F.col("slot_from")) & (hour < F.col("slot_to")))
+        .select("system", "cust_id", "event_time", "count", "slot_from", "slot_to")
+    )
+
+
 # --- sketches --------------------------------------------------------------------
 
 

@@ -766,3 +766,25 @@ FIELD_PRESENCE_SQL = (
     + "count(DISTINCT f.record_id) / any_value(n.total) AS share FROM f "
     + "JOIN n ON f.log_type IS NOT DISTINCT FROM n.log_type AND f.arrival_day = n.arrival_day GROUP BY ALL"
 )
+
+
+BURST_ALERTS_WITH_SETTINGS_SQL = (
+    _REQUESTS
+    + f", s AS ({EFFECTIVE_SETTINGS_SQL}), "
+    + "counts AS (SELECT system, cust_id, event_time, count(*) AS count FROM requests "
+    + "WHERE event_time IS NOT NULL GROUP BY ALL) "
+    + "SELECT c.system, c.cust_id, c.event_time, c.count, CAST(s.setting_value AS BIGINT) AS limit_value "
+    + "FROM counts c JOIN s ON s.system = c.system AND s.setting_name = 'highHrequency' "
+    + "WHERE c.count > CAST(s.setting_value AS BIGINT)"
+)
+
+OFF_HOURS_WITH_SETTINGS_SQL = (
+    _REQUESTS
+    + f", s AS ({EFFECTIVE_SETTINGS_SQL}), "
+    + "slots AS (SELECT system, CAST(split_part(setting_value, '-', 1) AS INTEGER) AS slot_from, "
+    + "CAST(split_part(setting_value, '-', 2) AS INTEGER) AS slot_to FROM s WHERE setting_name = 'timeslot'), "
+    + "counts AS (SELECT system, cust_id, event_time, count(*) AS count FROM requests "
+    + "WHERE event_time IS NOT NULL GROUP BY ALL) "
+    + "SELECT c.system, c.cust_id, c.event_time, c.count, t.slot_from, t.slot_to FROM counts c JOIN slots t "
+    + "USING (system) WHERE hour(c.event_time) > t.slot_from AND hour(c.event_time) < t.slot_to"
+)
