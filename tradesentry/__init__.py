@@ -8,4 +8,13 @@ Every operator maps a DataFrame to a DataFrame, so the same code serves batch
 replays and Structured Streaming.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few steps that run in Python workers (per-partition summaries, HTTP
+# delivery, store writers) are shipped to the executors by value, so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "defaults"]
