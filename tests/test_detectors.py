@@ -113,3 +113,17 @@ def test_order_and_partitioning_do_not_change_results(spark, tables_odd):
         profiles.customer_day_profile(envelopes.requests(shuffled))
     )
     assert b.count() == 0
+
+
+def test_sessions_run_across_midnight(spark):
+    values = [
+        fuyi("A", "20240102 23:50:00"),
+        fuyi("A", "20240103 00:10:00", func="410311"),  # 20 minutes later, past midnight: same session
+        fuyi("A", "20240103 00:40:00"),  # 30 minutes of silence: a new session
+        fuyi("A", "20240103 00:40:00"),
+    ]
+    got = sorted(
+        (r["session_start"].strftime("%d %H:%M"), r["session_end"].strftime("%d %H:%M"), r["requests"], r["functions"])
+        for r in profiles.customer_sessions(_requests(spark, values)).collect()
+    )
+    assert got == [("02 23:50", "03 00:10", 2, 2), ("03 00:40", "03 00:40", 2, 1)]

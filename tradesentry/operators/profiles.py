@@ -183,21 +183,36 @@ def new_client_ips(history: DataFrame, live_days: DataFrame) -> DataFrame:
 def customer_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per system and customer, split by silences of ``gap_minutes`` or more.
 
-    Requests are first counted per logged second, so the ordered pass over a
-    customer's history touches at most one row per active second.
+    Built in two levels so no task orders a customer's whole history:
+    requests are counted per logged second, sessions are cut within each
+    customer-day (a busy customer's days go to different tasks), and the
+    day-sessions, far fewer, are then stitched where a session runs across
+    midnight with a gap below the limit.
     """
+    gap_seconds = gap_minutes * 60
     per_second = (
         requests.filter(F.col("event_time").isNotNull())
         .groupBy("system", "cust_id", "event_time")
         .agg(F.count(F.lit(1)).alias("n"), F.collect_set("func_id").alias("funcs"))
-    )
-    order = Window.partitionBy("system", "cust_id").orderBy("event_time")
-    gap = F.unix_seconds("event_time") - F.unix_seconds(F.lag("event_time").over(order))
-    starts = per_second.withColumn("_new", F.when(gap.isNull() | (gap >= gap_minutes * 60), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("system", "cust_id", "_session").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
+        .withColumn("_day", F.to_date("event_time"))
+    )
+    in_day = Window.partitionBy("system", "cust_id", "_day").orderBy("event_time")
+    gap = F.unix_seconds("event_time") - F.unix_seconds(F.lag("event_time").over(in_day))
+    cut = per_second.withColumn("_new", F.when(gap.isNull() | (gap >= gap_seconds), 1).otherwise(0))
+    cut = cut.withColumn("_part", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    day_sessions = cut.groupBy("system", "cust_id", "_day", "_part").agg(
+        F.min("event_time").alias("start"),
+        F.max("event_time").alias("end"),
+        F.sum("n").alias("n"),
+        F.array_distinct(F.flatten(F.collect_list("funcs"))).alias("funcs"),
+    )
+    across = Window.partitionBy("system", "cust_id").orderBy("start")
+    joined_gap = F.unix_seconds("start") - F.unix_seconds(F.lag("end").over(across))
+    stitched = day_sessions.withColumn("_new", F.when(joined_gap.isNull() | (joined_gap >= gap_seconds), 1).otherwise(0))
+    stitched = stitched.withColumn("_session", F.sum("_new").over(across.rowsBetween(Window.unboundedPreceding, 0)))
+    return stitched.groupBy("system", "cust_id", "_session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
         F.sum("n").cast("bigint").alias("requests"),
         F.size(F.array_distinct(F.flatten(F.collect_list("funcs")))).cast("bigint").alias("functions"),
     ).drop("_session")
