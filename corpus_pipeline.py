@@ -46,8 +46,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, tokens, decoded)``: the token ids of each text, and the text they stand for."""
-    vocabulary = bpe.Vocabulary.load(vocabulary_path())
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.round_trip(docs, bpe.Vocabulary.load(vocabulary_path()))
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a task, and characters of text handled at a time.
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 AT_A_TIME = 1_000_000
 
 
@@ -101,6 +102,11 @@ class Vocabulary:
                 j += 1
 
 
+def pack(tokens: list[int]) -> bytes:
+    """Tokens as 32-bit numbers in a row."""
+    return array("i", tokens).tobytes()
+
+
 class Suffixes:
     """Which tokens end where: an automaton over bytes, worked out as far as texts need it.
 
@@ -135,6 +141,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.suffixes = Suffixes(vocabulary.tokens)
+        self.lengths = {t: len(b) for b, t in vocabulary.tokens.items()}
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
@@ -145,41 +152,44 @@ class Encoder:
     def learn(self, words: set[str]) -> None:
         """Encode new words, walking their trie depth first."""
         pairs, may_follow, steps = self.pairs, self.vocabulary.may_follow, self.suffixes.steps
-        step, candidates = self.suffixes.step, self.suffixes.candidates
-        before, last, size, states = b"", [-1], [0], [0]
+        step, candidates, lengths = self.suffixes.step, self.suffixes.candidates, self.lengths
+        # For each beginning of the word at hand, its last token and the state of the automaton.
+        before, last, states = b"", [-1], [0]
         for word, name in sorted((w.encode("utf-8", "surrogatepass"), w) for w in words):
-            shared, most = 0, min(len(before), len(word))
-            while shared < most and before[shared] == word[shared]:
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
                 shared += 1
-            del last[shared + 1 :], size[shared + 1 :], states[shared + 1 :]
-            state = states[shared]
-            for end in range(shared + 1, len(word) + 1):
-                byte = word[end - 1]
-                after = steps.get(state << 8 | byte)
-                state = step(state, byte) if after is None else after
+            del last[shared + 1 :], states[shared + 1 :]
+            state, end = states[shared], shared
+            for byte in word[shared:]:
+                end += 1
+                key = state << 8 | byte
+                state = steps[key] if key in steps else step(state, byte)
                 states.append(state)
                 for token, length in candidates[state]:
-                    if length < end:
-                        pair = last[end - length] << 32 | token
-                        fits = pairs.get(pair)
-                        if fits is None:
-                            fits = pairs[pair] = may_follow(last[end - length], token)
-                        if not fits:
-                            continue
-                    last.append(token)
-                    size.append(length)
-                    break
-            before, found, end = word, [], len(word)
+                    if length == end:
+                        break
+                    pair = last[end - length] << 32 | token
+                    if pair not in pairs:
+                        pairs[pair] = may_follow(last[end - length], token)
+                    if pairs[pair]:
+                        break
+                last.append(token)
+            before, found = word, []
             while end:
-                found.append(last[end])
-                end -= size[end]
-            self.words[name] = array("i", found[::-1]).tobytes()
+                token = last[end]
+                found.append(token)
+                end -= lengths[token]
+            found.reverse()
+            self.words[name] = pack(found)
 
     def whole(self, text: str) -> bytes:
         """Encode a text cut into words as a whole; the names of special tokens stand alone."""
         parts = self.special.split(text) if self.special is not None else [text]
         words = [self.split.findall(p) if i % 2 == 0 else [p] for i, p in enumerate(parts)]
-        self.words |= {name: array("i", [token]).tobytes() for name, token in self.vocabulary.special.items()}
+        self.words |= {name: pack([token]) for name, token in self.vocabulary.special.items()}
         self.learn(set(chain.from_iterable(words)).difference(self.words))
         return b"".join(map(self.words.__getitem__, chain.from_iterable(words)))
 
@@ -226,6 +236,43 @@ def _runs(column: pa.Array) -> Iterator[list[str]]:
         yield run
 
 
+def _encoded(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Ids and tokens of a batch of ids and texts, some rows at a time."""
+    at = 0
+    for texts in _runs(batch.column(1)):
+        rows = encoder.encode(texts)
+        offsets = pa.array(np.cumsum([0, *(len(r) // 4 for r in rows)]), pa.int32())
+        values = pa.Array.from_buffers(pa.int32(), offsets[-1].as_py(), [None, pa.py_buffer(b"".join(rows))])
+        yield batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(offsets, values)
+        at += len(texts)
+
+
+class Decoder:
+    """Puts the bytes of tokens together, many texts at once."""
+
+    def __init__(self, token_bytes: dict[int, bytes]):
+        ordered = [token_bytes.get(t, b"") for t in range(max(token_bytes) + 1)]
+        self.data = np.frombuffer(b"".join(ordered), np.uint8)
+        self.lengths = np.array([len(b) for b in ordered])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        """The text of each row; bytes that are no valid UTF-8 become replacement characters."""
+        bounds = tokens.offsets.to_numpy()
+        ids = tokens.values.to_numpy()[bounds[0] : bounds[-1]]
+        lengths = self.lengths[ids]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.arange(ends[-1]) + np.repeat(self.begins[ids] - ends[:-1], lengths)
+        offsets = ends[bounds - bounds[0]].astype(np.int64)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data[places])]
+        found = pa.Array.from_buffers(pa.large_binary(), len(tokens), buffers)
+        try:
+            found = found.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            found = pa.array((b.decode("utf-8", "replace") for b in found.to_pylist()), pa.large_string())
+        return pc.if_else(tokens.is_valid(), found, None).cast(pa.string())
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of each document: ``(doc_id, tokens)``.
 
@@ -233,36 +280,35 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
     added begin or end tokens; the name of a special token within a text gives
     that token. A null or empty text has no tokens. Every row gives one row.
     """
+    return round_trip(docs, vocabulary, doc_id, text, decoded=False)
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text", decoded: bool = True
+) -> DataFrame:
+    """As ``encode``, with ``decoded``, the text that the ids stand for."""
     shipped = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    names = ["doc_id", "tokens", "decoded"][: 2 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary.of(shipped.value))
+        known = Vocabulary.of(shipped.value)
+        encoder, decoder = Encoder(known), Decoder(known.bytes)
         for batch in batches:
-            at = 0
-            for texts in _runs(batch.column(1)):
-                rows = encoder.encode(texts)
-                offsets = pa.array(np.cumsum([0, *(len(r) // 4 for r in rows)]), pa.int32())
-                values = pa.Array.from_buffers(pa.int32(), offsets[-1].as_py(), [None, pa.py_buffer(b"".join(rows))])
-                tokens = pa.ListArray.from_arrays(offsets, values)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), tokens], ["doc_id", "tokens"])
-                at += len(texts)
+            for ids, tokens in _encoded(encoder, batch):
+                columns = [ids, tokens, decoder.decode(tokens)] if decoded else [ids, tokens]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, tokens array<int>")
+    return rows.mapInArrow(run, f"doc_id {kind}, tokens array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens") -> DataFrame:
-    """Add ``decoded``, the text that the ids in column ``tokens`` stand for.
-
-    Bytes that are no valid UTF-8 become replacement characters; null gives null.
-    """
+    """Add ``decoded``, the text that the ids in column ``tokens`` stand for; null gives null."""
     shipped = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes)
 
     def run(column: pa.Array) -> pa.Array:
-        known = shipped.value.__getitem__
-        rows = (None if row is None else b"".join(map(known, row)) for row in (x.as_py() for x in column))
-        return pa.array((None if row is None else row.decode("utf-8", "replace") for row in rows), pa.string())
+        return Decoder(shipped.value).decode(column)
 
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return encoded.withColumn("decoded", F.arrow_udf(run, "string")(F.col(tokens)))

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesentry.llm import bpe, exact_dedup, host_quality, mixing, near_dedup, url_filter
-from tradesentry.llm.tables import join_checked, materialize, read
+from tradesentry.llm import (
+    bpe,
+    chat,
+    credentials,
+    exact_dedup,
+    host_quality,
+    language,
+    mixing,
+    near_dedup,
+    toxicity,
+    url_filter,
+)
+from tradesentry.llm.tables import id_bucket, join_checked, materialize, read
 
 #: Rules for hosts and paths.
 URL_RULES = [
@@ -30,12 +41,52 @@ def judged_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_quality.judge(read(spark, tables_dir, "documents")).withColumnRenamed("host", "source")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of each document, from labels of four fifths of the ids."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = id_bucket("doc_id", 5) == 0
+    labels = read(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    fitted = toxicity.fit(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    found = toxicity.score(docs, fitted)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, from labels of three quarters of the ids."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = id_bucket("doc_id", 4) == 2
+    pieces = language.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = language.predict(docs, language.fit(docs.select("doc_id", "text", "lang").filter(~held_out), pieces))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule and verdict for each page's URL."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge(read(spark, tables_dir, "pages"), rules)
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def found_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in each document: counts by kind, all spans, and a digest of those that patterns find."""
+    docs = read(spark, tables_dir, "documents")
+    found = credentials.find(docs, credentials.fit(docs))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in credentials.KINDS]
+    counts = [n.cast("bigint").alias(f"n_{k}") for n, k in zip(counts, credentials.KINDS, strict=True)]
+    base = F.filter("spans", lambda s: s["kind"] != credentials.LIKE)
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of the conversations with its repaired role, as it is rendered."""
+    return chat.format_chats(read(spark, tables_dir, "conversations"))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document the one that stays of all with the same text, and the text's digest."""
     docs = read(spark, tables_dir, "documents")
@@ -79,7 +130,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and the digest of the text decoded from them."""
     vocabulary = bpe.Vocabulary.load(vocabulary_path())
-    coded = bpe.decode(bpe.encode(read(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    coded = bpe.round_trip(read(spark, tables_dir, "documents"), vocabulary)
     return coded.select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),

@@ -7,7 +7,7 @@ passes over its bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -91,18 +91,18 @@ class WordHasher:
             self.values[65:91] = self.values[97:123]
         self.powers = self.inverse = np.ones(1, np.uint64)
 
-    def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of each span of bytes."""
+    def reader(self, data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function that gives a hash of each span of ``data``, from begins and ends."""
         if len(self.powers) <= len(data):
             size = 2 * len(data) + 1
             self.powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, _BASE)])
             self.inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, _BASE_INVERSE)])
-        sums = np.zeros(len(data) + 1, np.uint64)
+        sums, inverse = np.zeros(len(data) + 1, np.uint64), self.inverse
         np.cumsum(self.values[data] * self.powers[: len(data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self.inverse[starts])
+        return lambda begins, ends: mix((sums[ends] - sums[begins]) * inverse[begins])
 
     def __call__(self, some: Texts) -> np.ndarray:
-        return self.spans(some.data, some.starts, some.ends)
+        return self.reader(some.data)(some.starts, some.ends)
 
 
 def shingles(hashes: np.ndarray, first_word: np.ndarray, size: int) -> Iterator[np.ndarray]:
