@@ -172,11 +172,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
             if last is not first[0]:
                 parts.append((last, costs(last["role"].to_pylist()), True))
             rows = [(c["task"][0].as_py(), c["conv_id"][0].as_py(), is_last, sum(t, [])) for c, t, is_last in parts]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), arrow, strict=True)]
+            types = [pa.int32(), last["conv_id"].type, pa.bool_(), pa.list_(pa.float64())]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["task", "conv_id", "is_last", "costs"])
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    arrow = [pa.int32(), None, pa.bool_(), pa.list_(pa.float64())]
     parts = ordered.select("conv_id", "role", "task").mapInArrow(
         edges, f"task int, conv_id {kinds['conv_id']}, is_last boolean, costs array<double>"
     )

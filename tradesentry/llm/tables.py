@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradesentry.session import checkpoint_dir
@@ -30,15 +30,18 @@ def join_checked(left: DataFrame, small: DataFrame, on: str | list[str], how: st
 
 
 def sample_ids(rows: DataFrame, label: str, per_label: int, seed: int = 7) -> DataFrame:
-    """At most ``per_label`` rows ``(doc_id, label)`` of each label, drawn by a seeded hash of the id.
+    """At most ``per_label`` rows of each label, drawn by a seeded hash of ``doc_id``.
 
-    The draw keeps the rows with the smallest hashes; every task first keeps
-    its own smallest, so a label with most of the rows is no burden.
+    The draw keeps the rows with the smallest hashes. Labels are counted
+    first, and only rows with hashes small enough for their label's count are
+    compared, so a label with most of the rows is no burden to any task.
     """
-    from pyspark.sql import Window
-
-    drawn = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    return rows.withColumn("_rank", F.row_number().over(drawn)).filter(F.col("_rank") <= per_label).drop("_rank")
+    rows = materialize(rows.withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000_000))))
+    counts = materialize(rows.groupBy(label).agg(F.count(F.lit(1)).alias("_rows")))
+    near = F.col("_draw").cast("double") * F.col("_rows") <= 2e9 * (per_label + 10)
+    drawn = Window.partitionBy(label).orderBy("_draw", "doc_id")
+    rows = join_checked(rows, counts, label, "inner").filter(near).withColumn("_rank", F.row_number().over(drawn))
+    return rows.filter(F.col("_rank") <= per_label).drop("_rank", "_draw", "_rows")
 
 
 def id_bucket(column: str, buckets: int) -> Column:
