@@ -24,10 +24,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradesentry.llm.tables import id_and_text
+
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a task, and characters of text handled at a time.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 AT_A_TIME = 1_000_000
 
 
@@ -298,7 +300,7 @@ def round_trip(
                 columns = [ids, tokens, decoder.decode(tokens)] if decoded else [ids, tokens]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, tokens array<int>" + ", decoded string" * decoded)
 

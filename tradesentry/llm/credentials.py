@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import materialize, sample_ids
+from tradesentry.llm.tables import id_and_text, materialize, sample_ids
 from tradesentry.llm.words import Texts, texts
 
 #: The patterns, the group that holds the value, and the value's least length, by kind.
@@ -134,10 +134,10 @@ class Automaton:
 
 
 def _suspects(some: Texts) -> np.ndarray:
-    """Texts that may hold a credential: with ``:`` or ``=``, or digits and a string of 16 characters that fit."""
-    fits, marks, digits = np.zeros((3, 256), bool)
+    """Texts that may hold a credential: with ``:`` or ``=``, or a string of 16 characters that fit."""
+    fits, marks = np.zeros((2, 256), bool)
     fits[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = True
-    marks[[*b":="]] = digits[[*b"0123456789"]] = True
+    marks[[*b":="]] = True
     breaks = np.flatnonzero(~fits[some.data])
     edges = np.union1d(np.concatenate(([-1], breaks, [len(some.data)])), some.bounds - 0.5)
     long = edges[:-1][np.diff(edges) >= 16]
@@ -183,7 +183,7 @@ def labelled(docs: DataFrame) -> DataFrame:
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> dict[str, Automaton]:
     """An automaton for each kind, from at most ``PER_KIND`` of the values that the patterns find."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, doc_id, text)
     found = materialize(labelled(rows).dropDuplicates(["kind", "value"]))
     drawn = sample_ids(found, "kind", PER_KIND).orderBy("kind", "value").collect()
     values = {kind: [symbols(r["value"].encode()) for r in drawn if r["kind"] == kind] for kind in KINDS}
@@ -228,6 +228,6 @@ def find(docs: DataFrame, automata: dict[str, Automaton], doc_id: str = "doc_id"
                 ids = batch.column(0).slice(some.rows.start, len(found))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(found, kind)], ["doc_id", "spans"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, spans array<struct<kind: string, start: bigint, end: bigint>>")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import join_checked, materialize
+from tradesentry.llm.tables import join_checked, materialize, small_batches
 from tradesentry.llm.words import WordHasher, shingles, texts
 
 #: Fewest words of a document, and the largest share (in percent) of its words in repeated three-word windows.
@@ -110,7 +110,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
     counts as empty and fails; a document without a host is judged by its own
     rules alone; repeated rows are judged alike.
     """
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), measures(text).alias("m"))
+    own = small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), measures(text).alias("m"))
     own = materialize(own.select("doc_id", "host", "m.*", fails().alias("base_failed")))
     rates = host_rates(own.select("host", F.col("base_failed").alias("failed")))
     rates = materialize(rates.select("host", F.col("rate").alias("host_rate")))
@@ -120,7 +120,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """``docs`` without the rejected documents; measures them again rather than moving texts."""
-    marked = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), measures(text).alias("m"))
+    marked = small_batches(docs).select(F.struct("*").alias("row"), F.col(host).alias("host"), measures(text).alias("m"))
     judged = marked.select("host", fails().alias("failed"))
     bad = materialize(host_rates(judged).filter(F.col("rate") > MAX_HOST_FAILURES).select("host"))
     return join_checked(marked.filter(~fails()), bad, "host", "left_anti").select("row.*")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import join_checked, materialize, sample_ids
+from tradesentry.llm.tables import id_and_text, join_checked, materialize, sample_ids
 from tradesentry.llm.words import Texts, WordHasher, texts
 
 #: Labelled documents of each language that the probabilities are fitted to, and rounds of fitting.
@@ -208,7 +208,7 @@ def predict(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "
         names = np.array([*model.languages, UNKNOWN], object)
         hasher, find = WordHasher(lower=True), Finder(model.pieces)
         for batch in batches:
-            for some in texts(batch.column(1), 6_000_000):
+            for some in texts(batch.column(1), 2_000_000):
                 sums = np.zeros((len(some.n_words), len(names) - 1))
                 if sums.size and len(some.starts):
                     lattice, number, text = _distinct(hasher, find, some)
@@ -225,6 +225,6 @@ def predict(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import join_checked, materialize
+from tradesentry.llm.tables import join_checked, materialize, small_batches
 from tradesentry.llm.words import texts
 
 #: Weights of the sources in code-point order, repeated as often as needed.
@@ -149,8 +149,8 @@ def copies(rows: DataFrame, planned: tuple, seed: int = 11) -> DataFrame:
 
 def sized(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Materialized ``(doc_id, sources, size)`` of documents that have one source each, null being one."""
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.array(source).alias("sources"), word_count(text).alias("size"))
-    return materialize(rows)
+    columns = [F.col(doc_id).alias("doc_id"), F.array(source).alias("sources"), word_count(text).alias("size")]
+    return materialize(small_batches(docs).select(*columns))
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import join_checked, materialize
+from tradesentry.llm.tables import id_and_text, join_checked, materialize
 from tradesentry.llm.words import WordHasher, mix, shingles, texts
 from tradesentry.operators.graph import components
 
@@ -219,7 +219,7 @@ def near_duplicates(
     without an id take no part; rows that repeat an id are one document with
     the links of all of them.
     """
-    rows = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, doc_id, text).filter("doc_id is not null")
     kind = rows.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {kind}, n_shingles bigint, sum_1 bigint, sum_2 bigint, bands array<bigint>"
     signed = materialize(rows.mapInArrow(_signed(size, band_count(percent)), fields))

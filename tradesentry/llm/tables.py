@@ -10,6 +10,9 @@ from tradesentry.sources.tables import table_path
 
 #: Rows of a narrow table (a few numbers each) that may be sent to every executor.
 BROADCAST_ROWS = 200_000
+#: Rows and bytes that Python workers get at a time.
+BATCH_ROWS = 2_000
+BATCH_BYTES = 8_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,6 +20,19 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, to be handed to Python in batches of a few megabytes, so that long texts don't fill the workers."""
+    conf = docs.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
+def id_and_text(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Only ``(doc_id, text)``, in small batches."""
+    return small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from there, so that it is computed once."""
     checkpoint_dir(df.sparkSession)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import join_checked, materialize, sample_ids
+from tradesentry.llm.tables import id_and_text, join_checked, materialize, sample_ids
 from tradesentry.llm.words import Texts, WordHasher, texts
 
 #: Labelled documents of each class used for training, and the most words such a document has.
@@ -254,6 +254,6 @@ def score(docs: DataFrame, fitted: dict, doc_id: str = "doc_id", text: str = "te
                 ids = batch.column(0).slice(some.rows.start, len(found))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(_sigmoid(found))], ["doc_id", "score"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = id_and_text(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, score double")

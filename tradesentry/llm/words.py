@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time (a longer text is handled alone).
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -94,7 +94,7 @@ class WordHasher:
     def reader(self, data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """A function that gives a hash of each span of ``data``, from begins and ends."""
         if len(self.powers) <= len(data):
-            size = 2 * len(data) + 1
+            size = max(len(data), CHUNK_BYTES) + 1
             self.powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, _BASE)])
             self.inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, _BASE_INVERSE)])
         sums, inverse = np.zeros(len(data) + 1, np.uint64), self.inverse
