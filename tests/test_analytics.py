@@ -148,14 +148,14 @@ def test_heavy_customers_bounds(spark, tables_mid):
             assert per[cust] <= est <= per[cust] + 0.005 * n
 
 
-def test_heavy_customers_with_many_partitions_and_few_counters(spark):
+def test_heavy_customers_with_many_partitions_and_a_small_summary(spark):
     from tradesentry.operators import sketches
 
     rows = [("s", "2024-01-01", f"c{i % 40}") for i in range(4000)] + [("s", "2024-01-01", "hot")] * 2000
     df = spark.createDataFrame(rows, "system string, log_date string, cust_id string").withColumn(
         "log_date", F.to_date("log_date")
     ).repartition(9)
-    got = {r["cust_id"]: r["est_requests"] for r in sketches.heavy_customers(df, share=0.1, counters=9).collect()}
+    got = {r["cust_id"]: r["est_requests"] for r in sketches.heavy_customers(df, share=0.1, tracked=30).collect()}
     assert set(got) == {"hot"}
     assert 2000 <= got["hot"] <= 2000 + 6000 / 10
 

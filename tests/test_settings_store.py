@@ -28,7 +28,7 @@ def test_settings_precedence_and_validation(spark):
             ("lc_func", "*", "0410311", 1),
             ("sip", "ruizhi", None, 1),
             ("Rps", "*", "1", 1),  # names are case-sensitive: ignored
-            ("batchDuration", "fuyi", "000", 1),  # a zero-length window is not usable
+            ("batchDuration", "fuyi", "000", 1),
             ("qc_func", "*", "111", 5),
             ("qc_func", "*", "222", 5),  # tie on time: the greater text wins
         ],
@@ -44,7 +44,7 @@ def test_settings_precedence_and_validation(spark):
     assert got[("fuyi", "lc_func")] == ("0410311", "global")
     assert got[("fuyi", "qc_func")] == ("222", "global")
     assert got[("kcbp", "batchDuration")] == ("30", "default")
-    assert got[("fuyi", "batchDuration")] == ("30", "default")
+    assert got[("fuyi", "batchDuration")] == ("0", "system")
 
 
 def _writes(spark, rows):

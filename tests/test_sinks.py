@@ -50,10 +50,10 @@ def _flaky(url: str, body: bytes) -> int:
     return 200
 
 
-def test_alert_delivery_reports_failures_as_rows(spark, tables_small):
+def test_alert_delivery_reports_failures_as_rows(spark, scratch, tables_small):
     messages = jobs.alert_messages(spark, tables_small)
     doubled = messages.unionByName(messages)
-    results = http.post_alerts(doubled, "http://alerts.invalid/notify", lambda: _flaky)
+    results = http.post_alerts(doubled, "http://alerts.invalid/notify", lambda: _flaky, os.path.join(scratch, uuid.uuid4().hex))
     rows = results.collect()
     assert len(rows) == messages.select("alert_id").distinct().count()
     for r in rows:
@@ -83,8 +83,8 @@ def test_published_text_parses_back(spark, scratch, tables_small):
         F.lit("replay").alias("topic"),
         F.lit(0).alias("kafka_partition"),
         F.lit(0).cast("bigint").alias("kafka_offset"),
-        F.lit(None).cast("string").alias("record_key"),
-        F.col("value"),
+        F.substring_index("value", "\t", 1).alias("record_key"),
+        F.expr("substring(value, instr(value, '\t') + 1)").alias("value"),
         F.current_timestamp().alias("kafka_ts"),
     )
     back = envelopes.requests(lines, columns=("system", "cust_id"))

@@ -37,7 +37,7 @@ def test_ingest_replay_equals_batch_and_survives_a_restart(spark, scratch, table
     assert 0 < partial < streamed.count()
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
-    quarantined = spark.read.parquet(f"{folder}/quarantine").drop("batch_id")
+    quarantined = ingest.read_quarantine(spark, f"{folder}/quarantine")
     assert quarantined.exceptAll(jobs.reject_quarantine(spark, tables_odd)).count() == 0
     assert quarantined.count() == jobs.reject_quarantine(spark, tables_odd).count()
     # The requests table is partitioned by system and day.
@@ -302,7 +302,7 @@ def test_a_second_split_over_two_batches_is_counted_whole(spark, scratch):
     stream_detectors.start_updates(
         updates, f"{folder}/out", f"{folder}/ck", "split_second", {"availableNow": True}
     ).awaitTermination()
-    rows = stream_detectors.latest_updates(spark, f"{folder}/out", ["system", "cust_id", "event_time"]).collect()
+    rows = stream_detectors.latest_updates(updates, f"{folder}/out", ["system", "cust_id", "event_time"]).collect()
     assert [(r["cust_id"], r["count"]) for r in rows] == [("K", 25)]
 
 

@@ -24,3 +24,23 @@ def alert_query(cust_id: Column, time_text: Column) -> Column:
 def alert_body(cust_id: Column, value_text: Column) -> Column:
     """JSON text of a one-element list holding ``{cid, value}``."""
     return F.to_json(F.array(F.struct(cust_id.alias("cid"), value_text.alias("value"))))
+
+
+def one_object(text: Column) -> Column:
+    """False for a JSON object with anything after it, which a JSON parser would not notice.
+
+    Only text that looks like it (a closing brace before something that is no
+    separator, a last character other than a brace, or braces that do not
+    balance) is read again, as the only element of an array.
+    """
+    braces = [F.length(text) - F.length(F.replace(text, F.lit(b), F.lit(""))) for b in "{}"]
+    doubtful = text.rlike(r"\}\s*[^\s,}\]]") | ~text.rlike(r"\}\s*$") | (braces[0] != braces[1]) | text.rlike(r"\}\s*,\s*\{")
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(doubtful, F.coalesce(F.size(alone) == 1, F.lit(False))).otherwise(True)
+
+
+def sent_as_text(message: Column, name: str, value: Column) -> Column:
+    """``value`` of a top-level field of a JSON message, or null if it was sent as something other than a string."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(message), f"$.{name}", "variant"))
+    literal = value.rlike(r"^(-?[0-9].*|true|false|[\[{](?s:.*))$")
+    return F.when(~literal | (kind == F.lit("STRING")), value)

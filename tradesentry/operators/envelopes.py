@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradesentry.defaults import LOG_TYPES
-from tradesentry.functions.text import blank_to_null
+from tradesentry.functions.text import blank_to_null, one_object
 from tradesentry.functions.times import compact_day, log_time
 
 _CORRUPT = "_corrupt_record"
@@ -87,7 +87,7 @@ ENVELOPE_SCHEMA = _envelope_schema({name: SECTION for name in SECTION_NAMES})
 _FIELDS_SCHEMA = _envelope_schema({name: _parse_struct(name) for name in SECTION_NAMES})
 # Envelope with the sections as raw text: the fallback for encoded sections.
 _ENVELOPE_TEXT_SCHEMA = _envelope_schema({name: T.StringType() for name in SECTION_NAMES})
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 # Columns of the requests table, in order.
 REQUEST_COLUMNS = (
@@ -149,6 +149,7 @@ def _parse(raw: DataFrame, text_col: str, schema: T.StructType, section_types: d
     )
     slow_usable = slow.isNotNull() & slow[_CORRUPT].isNull()
     env = F.when(fast_ok, fast_env).when(F.col("_fast").isNotNull() & slow_usable, slow_env)
+    env = F.when(one_object(text), env)
     return staged.withColumn("env", env).drop("_fast")
 
 
@@ -333,7 +334,8 @@ def rejects(log_records: DataFrame) -> DataFrame:
     """Messages that cannot become requests, once per ``record_id``, with a reason."""
     classified = classify(log_records)
     narrow = classified.select("record_id", "topic", "kafka_partition", "kafka_offset", "value", "reject_code")
-    bad = keep_rows(narrow, F.col("reject_code") > 0).dropDuplicates(["record_id"])
+    # Copies are identical rows.
+    bad = keep_rows(narrow, F.col("reject_code") > 0).distinct()
     return bad.select(
         "record_id",
         "topic",

@@ -22,19 +22,16 @@ from pyspark.sql import functions as F
 from tradesentry.session import checkpoint_dir
 
 
-def components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Label every node of a bipartite ``(node, hub)`` edge list with its component.
 
     The label is the smallest node name in the component (code-point order).
-    Returns ``(node, label)``. ``max_rounds`` only bounds a runaway loop in
-    tests; by default the loop runs until the labels are stable.
+    Returns ``(node, label)``. The loop runs until the labels are stable.
     """
     checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "hub").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    rounds = 0
     while True:
-        rounds += 1
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offered"))
         stepped = labels.join(offered, "node", "left").select(
@@ -50,7 +47,7 @@ def components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
         )
         changed = updated.filter(F.col("label") != F.col("previous")).limit(1).count()
         labels = updated.select("node", "label")
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradesentry.defaults import LOG_TYPES
+from tradesentry.functions.text import one_object, sent_as_text
 from tradesentry.operators.envelopes import SECTION_NAMES
 
 _CORRUPT = "_corrupt_record"
@@ -20,9 +21,10 @@ _TYPE_ONLY = T.StructType([T.StructField("logTypeName", T.StringType()), T.Struc
 
 
 def log_type(text: Column) -> Column:
-    """``logTypeName`` exactly as sent; null when the text is not a JSON object."""
-    env = F.from_json(text, _TYPE_ONLY, {"columnNameOfCorruptRecord": _CORRUPT})
-    return F.when(env.isNotNull() & env[_CORRUPT].isNull(), env["logTypeName"])
+    """``logTypeName`` exactly as sent; null when it is no string or the text is not a JSON object."""
+    env = F.from_json(text, _TYPE_ONLY, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    usable = env.isNotNull() & env[_CORRUPT].isNull() & one_object(text)
+    return F.when(usable, sent_as_text(text, "logTypeName", env["logTypeName"]))
 
 
 def lag_seconds(later: Column, earlier: Column) -> Column:

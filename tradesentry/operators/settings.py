@@ -38,13 +38,9 @@ def normalized_value(name: Column, value: Column) -> Column:
     slot = F.regexp_extract(text, r"^([0-9]+)\s*-\s*([0-9]+)$", 0) != F.lit("")
     lo = _strip_zeros(F.regexp_extract(text, r"^([0-9]+)\s*-\s*([0-9]+)$", 1))
     hi = _strip_zeros(F.regexp_extract(text, r"^([0-9]+)\s*-\s*([0-9]+)$", 2))
-    # A window of zero seconds cannot hold a request, so a zero batchDuration
-    # is not a usable value.
-    positive = text.rlike(r"[1-9]")
     return (
         F.when(name == F.lit("timeslot"), F.when(slot, F.concat(lo, F.lit("-"), hi)))
         .when(name.isin(*CODE_SETTINGS), F.when(digits_only, text))
-        .when(name == F.lit("batchDuration"), F.when(digits_only & positive, _strip_zeros(text)))
         .otherwise(F.when(digits_only, _strip_zeros(text)))
     )
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog sketch size: 2^12 buckets, about 1.6% relative standard error;
@@ -40,107 +39,16 @@ def rate_quantiles(rates: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summaries of customer counts per (system, log_date).
+def heavy_customers(requests: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Customers with at least ``share`` of their system's daily requests, from bounded summaries.
 
-    For each group a partition reports its ``counters`` largest customer
-    counts minus the (counters+1)-th largest count, and one summary row
-    (``cust_id`` null) with that subtracted amount (``cut``) and the group's
-    number of requests in the partition (``total``). The summaries merge by
-    adding them up and reducing again, keeping every estimate within
-    N/(counters+1) of the truth, where N is the group's number of requests.
+    A summary tracks ``tracked`` customers per system and day, however many
+    there are. ``est_requests`` never falls below the true count and exceeds
+    it by a small part of the day's requests at most (about 1/``tracked``).
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        counts = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            c = batch.groupby(["system", "log_date", "cust_id"], sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None:
-            return
-        counts = counts.rename("n").reset_index()
-        out = []
-        for (system, day), group in counts.groupby(["system", "log_date"], sort=False):
-            ordered = group.sort_values("n", ascending=False)
-            cut = int(ordered["n"].iloc[counters]) if len(ordered) > counters else 0
-            kept = ordered.head(counters)
-            kept = kept[kept["n"] > cut]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "system": system,
-                        "log_date": day,
-                        "part": part,
-                        "cust_id": kept["cust_id"].to_numpy(),
-                        "n": (kept["n"] - cut).astype("int64").to_numpy(),
-                        "cut": 0,
-                        "total": 0,
-                    }
-                )
-            )
-            out.append(
-                pd.DataFrame(
-                    {
-                        "system": [system],
-                        "log_date": [day],
-                        "part": [part],
-                        "cust_id": [None],
-                        "n": [0],
-                        "cut": [cut],
-                        "total": [int(group["n"].sum())],
-                    }
-                )
-            )
-        yield pd.concat(out, ignore_index=True)
-
-    return summarize
-
-
-def heavy_customers(requests: DataFrame, share: float = 0.01, counters: int = 199) -> DataFrame:
-    """Customers with at least ``share`` of their system's daily requests, from Misra-Gries summaries.
-
-    ``est_requests`` never falls below the true count and exceeds it by at
-    most N/(counters+1); with 199 counters that is 0.5% of the day's N. Every
-    customer at or above ``share`` is reported, and none below
-    ``share`` - 1/(counters+1). Each partition summarizes its own rows; only
-    the summaries (at most ``counters`` rows per group and partition) are
-    shuffled and merged.
-    """
-    day_rows = requests.filter(F.col("log_date").isNotNull()).select("system", "log_date", "cust_id")
-    schema = "system string, log_date date, part int, cust_id string, n long, cut long, total long"
-    partial = day_rows.mapInPandas(_misra_gries(counters), schema)
-    totals = (
-        partial.filter(F.col("cust_id").isNull())
-        .groupBy("system", "log_date")
-        .agg(F.sum("total").alias("total"), F.sum("cut").alias("cut_sum"))
-    )
-    merged = (
-        partial.filter(F.col("cust_id").isNotNull())
-        .groupBy("system", "log_date", "cust_id")
-        .agg(F.sum("n").alias("n"))
-    )
-    # Merging step: reduce the summed counters to `counters` entries again.
-    order = Window.partitionBy("system", "log_date").orderBy(F.col("n").desc(), F.col("cust_id"))
-    ranked = merged.withColumn("_rank", F.row_number().over(order))
-    merge_cut = ranked.filter(F.col("_rank") == counters + 1).select(
-        "system", "log_date", F.col("n").alias("merge_cut")
-    )
-    reduced = (
-        ranked.filter(F.col("_rank") <= counters)
-        .join(merge_cut, ["system", "log_date"], "left")
-        .withColumn("merge_cut", F.coalesce("merge_cut", F.lit(0)))
-        .filter(F.col("n") > F.col("merge_cut"))
-    )
-    # Upper bound of the true count: the summed counter plus all that the
-    # partitions subtracted.
-    bounded = reduced.join(totals, ["system", "log_date"]).withColumn(
-        "est_requests", (F.col("n") + F.col("cut_sum")).cast("bigint")
-    )
-    return bounded.filter(F.col("est_requests") >= F.lit(share) * F.col("total")).select(
-        "system", "log_date", "cust_id", "est_requests"
-    )
+    top = F.expr(f"approx_top_k(cust_id, {2 * math.ceil(1 / share)}, {tracked})")
+    days = requests.filter(F.col("log_date").isNotNull()).groupBy("system", "log_date")
+    ranked = days.agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    ranked = ranked.select("system", "log_date", "total", F.inline("top").alias("cust_id", "est_requests"))
+    heavy = ranked.filter(F.col("est_requests") >= F.lit(share) * F.col("total"))
+    return heavy.select("system", "log_date", "cust_id", "est_requests")

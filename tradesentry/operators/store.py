@@ -187,3 +187,29 @@ def stale_keys(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
     dbs = rebuilt.select("store_db").distinct()
     held = current.select("store_db", "store_key").join(dbs, "store_db", "left_semi")
     return held.join(rebuilt.select("store_db", "store_key"), ["store_db", "store_key"], "left_anti")
+
+
+def drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Keys in which a store deviates from what it should hold: ``(store_db, store_key, drift, stored, expected)``.
+
+    Both sides are ``(store_db, store_key, fields)`` with each key once.
+    ``drift`` is ``missing``, ``extra`` or ``different``. Only the fields of
+    the database's layout are compared, exactly as text; other fields and the
+    order of fields make no difference.
+    """
+    sides = stored.select("store_db", "store_key", F.col("fields").alias("stored")).join(
+        expected.select("store_db", "store_key", F.col("fields").alias("expected")), ["store_db", "store_key"], "full"
+    )
+    same = F.lit(True)
+    for db, names in LAYOUT_FIELDS.items():
+        equal = F.lit(True)
+        for name in names:
+            equal = equal & F.try_element_at("stored", F.lit(name)).eqNullSafe(F.try_element_at("expected", F.lit(name)))
+        same = F.when(F.col("store_db") == db, equal).otherwise(same)
+    kind = (
+        F.when(F.col("stored").isNull(), F.lit("missing"))
+        .when(F.col("expected").isNull(), F.lit("extra"))
+        .when(~same, F.lit("different"))
+    )
+    found = sides.withColumn("drift", kind).filter(F.col("drift").isNotNull())
+    return found.select("store_db", "store_key", "drift", "stored", "expected")

@@ -44,7 +44,7 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged processing latency (measures.latence) per system, server and day."""
     latence = envelopes.section_field("measures", "latence")
-    integer = F.when(F.trim(latence).rlike(r"^-?[0-9]{1,18}$"), F.trim(latence).cast("bigint"))
+    integer = F.when(latence.rlike(r"^-?[0-9]+$"), latence.try_cast("bigint"))
     requests = envelopes.requests(
         tables.log_records(spark, tables_dir), extra={"latence": integer}, columns=("system", "server", "log_date")
     )
@@ -148,12 +148,14 @@ def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame
     requests = _requests(spark, tables_dir, jobs.PER_WINDOW).filter(
         F.col("system").isin("fuyi", "jh", "ruizhi") & F.col("event_time").isNotNull()
     )
-    every = settings.per_system(values, "batchDuration", int)
+    # Windows of no length hold no request.
+    every = F.nullif(settings.per_system(values, "batchDuration", int), F.lit(0))
     lc = settings.per_system(values, "lc_func")
     qc = settings.per_system(values, "qc_func")
     limit = settings.per_system(values, "rps", int)
     rates = (
         requests.withColumn("window_start", detectors.window_start(F.col("event_time"), every))
+        .filter(F.col("window_start").isNotNull())
         .groupBy("system", "cust_id", "window_start")
         .agg(
             F.count(F.lit(1)).alias("pv"),
@@ -168,7 +170,7 @@ def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame
 def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client and server spread rules with each system's own limits."""
     values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    requests = _requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip", "server"), distinct=False)
+    requests = _requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip", "server"), shared=True)
     parts = []
     for rule, spread, name in (
         ("clients", detectors.client_spread(requests), "cip"),

@@ -1,24 +1,63 @@
-"""Delivering alerts: every alert of the five rules posted to the alert endpoint."""
+"""Delivering alerts: posting those of the five rules, and posting again what failed before."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradesentry.plans import jobs
+from tradesentry.session import checkpoint_dir
 from tradesentry.sinks import http
+from tradesentry.sources.tables import read_table
 
-# Session setting naming the alert endpoint (for example http://alerts.example/notify).
+# Session settings naming the alert endpoint (for example http://alerts.example/notify)
+# and the shared folder in which deliveries are recorded across runs.
 ALERT_URL_SETTING = "tradesentry.alerts.url"
+DELIVERIES_SETTING = "tradesentry.alerts.deliveries"
+
+
+def _post(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    folder = spark.conf.get(DELIVERIES_SETTING, None) or f"{checkpoint_dir(spark)}/deliveries-{uuid.uuid4().hex}"
+    url = spark.conf.get(ALERT_URL_SETTING, None)
+    if url:
+        return http.post_alerts(messages, url, http.urllib_transport, folder)
+    return http.post_alerts(messages, "unconfigured", lambda: http.unconfigured_transport, folder)
 
 
 def post_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post each alert message once and return one delivery row per alert.
+    """Post each alert message that was not delivered before; one row per post.
 
     Without a configured endpoint nothing is sent and every alert comes back
     as a failed delivery, ready to be posted later.
     """
-    url = spark.conf.get(ALERT_URL_SETTING, None)
-    messages = jobs.alert_messages(spark, tables_dir)
-    if url:
-        return http.post_alerts(messages, url, http.urllib_transport)
-    return http.post_alerts(messages, "unconfigured", lambda: http.unconfigured_transport)
+    return _post(spark, jobs.alert_messages(spark, tables_dir))
+
+
+def alert_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post again the alerts whose earlier deliveries all failed, and tell which are still undelivered.
+
+    One row per such alert: its earlier attempts, the last one's time and
+    status, and the status of the new post. An alert that the log no longer
+    holds cannot be posted and stays undelivered.
+    """
+    tried = read_table(spark, tables_dir, "alert_deliveries").select("alert_id", "attempted_at", "status").distinct()
+    last = F.max(F.struct("attempted_at", "status")).alias("last")
+    failed = tried.groupBy("alert_id").agg(
+        F.count(F.lit(1)).alias("attempts"), last, F.max(http.succeeded(F.col("status"))).alias("arrived")
+    )
+    failed = failed.filter(~F.col("arrived"))
+    messages = jobs.alert_messages(spark, tables_dir).join(failed.select("alert_id"), "alert_id", "left_semi").checkpoint()
+    posted = _post(spark, messages).select("alert_id", F.nullif("status", F.lit(0)).alias("new_status"))
+    found = failed.join(messages.select("alert_id", "cust_id", "value"), "alert_id", "left").join(posted, "alert_id", "left")
+    return found.select(
+        "alert_id",
+        "attempts",
+        F.col("last.attempted_at").alias("last_attempted_at"),
+        F.col("last.status").alias("last_status"),
+        "cust_id",
+        "value",
+        "new_status",
+        (~http.succeeded(F.col("new_status"))).alias("undelivered"),
+    )

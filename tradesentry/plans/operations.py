@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry.defaults import CLIENT_DBS, RATE_DBS, SERVER_DBS, STORE_DB
+from tradesentry.functions.text import sent_as_text
 from tradesentry.operators import envelopes, export, offsets, quality, records, settings, store
 from tradesentry.plans import jobs
 from tradesentry.session import checkpoint_dir
@@ -52,12 +53,12 @@ def write_backfill(rows: DataFrame, path: str) -> None:
     """Write a backfill, replacing only the ``(system, log_date)`` partitions it produces.
 
     Rerunning the same backfill rewrites the same partitions with the same
-    rows, so the table does not grow with reruns. Rows are sorted by the
-    partition columns within each task rather than shuffled to one task per
-    partition, so a very busy system-day does not land on a single writer.
+    rows, so the table does not grow with reruns. Rows are rebalanced by system
+    and day first: small days make one file each, and a very busy one is
+    split over several writers.
     """
     (
-        rows.sortWithinPartitions("system", "log_date")
+        rows.hint("rebalance", "system", "log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("system", "log_date")
@@ -102,13 +103,18 @@ def store_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.store_view(tables.store_records(spark, tables_dir))
 
 
+def store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of the result store that are missing, extra or different from a rebuild out of the full history."""
+    return store.drift(store_view(spark, tables_dir), rebuild_store(spark, tables_dir))
+
+
 def _stored(spark: SparkSession, tables_dir: str, dbs: tuple[int, ...]) -> DataFrame:
     return store.store_view(tables.store_records(spark, tables_dir).filter(F.col("store_db").isin(*dbs)))
 
 
 def store_upsert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's rate alerts upserted into the stored rate databases."""
-    requests = envelopes.requests(tables.log_records(spark, tables_dir))
+    requests = envelopes.requests(tables.log_records(spark, tables_dir), shared=True)
     new = None
     for system in ("fuyi", "jh", "ruizhi"):
         rows = records.as_store(
@@ -131,7 +137,7 @@ def store_upsert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_merge_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's daily address and server sets merged into the stored sets."""
-    requests = envelopes.requests(tables.log_records(spark, tables_dir))
+    requests = envelopes.requests(tables.log_records(spark, tables_dir), shared=True)
     new = None
     for system in ("fuyi", "jh", "ruizhi"):
         for kind, column in (("clients", "client_ip"), ("servers", "server")):
@@ -198,7 +204,7 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.log_records(spark, tables_dir).select("record_id", "value", F.to_date("kafka_ts").alias("arrival_day"))
     parsed = envelopes.parse_sections(raw)
-    return parsed.withColumn("log_type", F.col("env.logTypeName"))
+    return parsed.withColumn("log_type", sent_as_text(F.col("value"), "logTypeName", F.col("env.logTypeName")))
 
 
 def flatten_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

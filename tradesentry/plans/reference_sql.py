@@ -429,8 +429,6 @@ valid AS (
           coalesce(nullif(ltrim(regexp_extract(t, '^([0-9]+)', 1), '0'), ''), '0') || '-' ||
           coalesce(nullif(ltrim(regexp_extract(t, '([0-9]+)$', 1), '0'), ''), '0') END
       WHEN setting_name IN ('lc_func', 'qc_func') THEN CASE WHEN regexp_full_match(t, '[0-9]+') THEN t END
-      WHEN setting_name = 'batchDuration' THEN
-        CASE WHEN regexp_full_match(t, '[0-9]+') AND regexp_matches(t, '[1-9]') THEN ltrim(t, '0') END
       ELSE CASE WHEN regexp_full_match(t, '[0-9]+') THEN coalesce(nullif(ltrim(t, '0'), ''), '0') END
     END AS value
   FROM checked)
@@ -710,7 +708,7 @@ RATE_ALERTS_WITH_SETTINGS_SQL = (
     + "to_timestamp(epoch(r.event_time)::BIGINT - (epoch(r.event_time)::BIGINT % p.d))::TIMESTAMP AS window_start, "
     + "count(*) AS pv, count(*) FILTER (WHERE r.func_id = p.lcf) AS lc, count(*) FILTER (WHERE r.func_id = p.qcf) AS qc, "
     + "any_value(p.lim) AS limit_value FROM requests r JOIN p USING (system) "
-    + "WHERE r.system IN ('fuyi', 'jh', 'ruizhi') AND r.event_time IS NOT NULL GROUP BY ALL) "
+    + "WHERE r.system IN ('fuyi', 'jh', 'ruizhi') AND r.event_time IS NOT NULL AND p.d > 0 GROUP BY ALL) "
     + "SELECT * FROM w WHERE greatest(pv, lc, qc) > limit_value"
 )
 

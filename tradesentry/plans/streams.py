@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradesentry.session import checkpoint_dir, use_wall_clock
 from tradesentry.sources import files, tables
 from tradesentry.streaming import detectors, ingest, preview
+from tradesentry.streaming.runner import run
 
 REPLAY_SLICES = 8
 
@@ -40,7 +41,7 @@ def streaming_rate_alerts(spark: SparkSession, tables_dir: str, slices: int = RE
         updates, f"{folder}/updates", f"{folder}/checkpoint", f"rate_alerts_{uuid.uuid4().hex[:8]}", {"availableNow": True}
     )
     query.awaitTermination()
-    return detectors.latest_updates(spark, f"{folder}/updates", ["system", "cust_id", "window_start"]).select(
+    return detectors.latest_updates(updates, f"{folder}/updates", ["system", "cust_id", "window_start"]).select(
         "alert_id", "system", "cust_id", "window_start", "pv", "lc", "qc"
     )
 
@@ -58,7 +59,7 @@ def streaming_spread_alerts(spark: SparkSession, tables_dir: str, slices: int =
         {"availableNow": True},
     )
     query.awaitTermination()
-    return detectors.latest_updates(spark, f"{folder}/updates", ["rule", "system", "cust_id", "log_date"]).select(
+    return detectors.latest_updates(updates, f"{folder}/updates", ["rule", "system", "cust_id", "log_date"]).select(
         "alert_id", "rule", "system", "cust_id", "log_date", "count"
     )
 
@@ -80,16 +81,20 @@ def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_stream(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:
-    """Copies per message id, counted by a streaming aggregation over the replayed log."""
+    """Copies per message id, counted by a stream over the replayed log.
+
+    Each batch stores its own counts, and reading adds them up, so a copy
+    counts however late it comes and the stream keeps no state.
+    """
     folder = _run_folder(spark, "dedupe")
     stream = _staged(spark, tables_dir, folder, slices)
-    counts = (
-        stream.withWatermark("kafka_ts", ingest.REDELIVERY_WINDOW)
-        .groupBy("record_id", "topic", "kafka_partition", "kafka_offset", "kafka_ts")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    query = detectors.start_updates(
-        counts, f"{folder}/updates", f"{folder}/checkpoint", f"dedupe_{uuid.uuid4().hex[:8]}", {"availableNow": True}
-    )
-    query.awaitTermination()
-    return detectors.latest_updates(spark, f"{folder}/updates", ["record_id"])
+    message = ["record_id", "topic", "kafka_partition", "kafka_offset", "kafka_ts"]
+    kinds = "record_id bigint, topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp"
+
+    def count_copies(batch: DataFrame, batch_id: int) -> None:
+        copies = batch.groupBy(*message).agg(F.count(F.lit(1)).alias("copies"))
+        copies.write.mode("overwrite").parquet(f"{folder}/copies/batch_id={batch_id}")
+
+    run(stream, count_copies, f"{folder}/checkpoint", every=None, mode="append").awaitTermination()
+    counted = spark.read.schema(f"{kinds}, copies bigint, batch_id bigint").parquet(f"{folder}/copies")
+    return counted.groupBy(*message).agg(F.sum("copies").alias("copies"))

@@ -18,5 +18,9 @@ def publish_kafka(envelopes: DataFrame, servers: str, topic: str) -> None:
 
 
 def publish_text(envelopes: DataFrame, path: str) -> None:
-    """Write one message per line to text files, one file set per run (replaces ``path``)."""
-    envelopes.select("message").write.mode("overwrite").text(path)
+    """Write one line per message to text files in the new folder ``path``: its key, a tab and the message.
+
+    A message without a key begins with the tab.
+    """
+    line = F.concat(F.coalesce("message_key", F.lit("")), F.lit("\t"), "message")
+    envelopes.select(line.alias("value")).write.text(path)

@@ -12,6 +12,9 @@ LOG_RECORD_SCHEMA = (
     "record_key string, value string, kafka_ts timestamp"
 )
 
+# Files in which each slice of a replay is written and read.
+FILES_PER_SLICE = 8
+
 
 def read_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Lines of log files under ``path`` as ``(file_path, line)``.
@@ -42,37 +45,36 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def stage_for_replay(log_records: DataFrame, folder: str, slices: int = 8, files_per_slice: int = 1) -> list[str]:
+def stage_for_replay(
+    log_records: DataFrame, folder: str, slices: int = 8, files_per_slice: int = FILES_PER_SLICE
+) -> list[str]:
     """Write a log table as ``slices`` folders of consecutive arrival time, oldest first.
 
     A file stream over ``folder`` reading ``files_per_slice`` files per
     trigger then replays the log in arrival (``kafka_ts``) order, as the
     topics would deliver it. The slice bounds come from an approximate
-    quantile summary of ``kafka_ts``; each slice is written by its own job, in
-    order, as ``files_per_slice`` files written in parallel.
+    quantile summary of ``kafka_ts``. One pass sorts all messages into slices
+    beside ``folder``; then each slice is put in place by parallel tasks, in
+    order, since a file stream goes by the age of files.
     """
+    spark = log_records.sparkSession
     seconds = F.unix_micros("kafka_ts")
     probs = [i / slices for i in range(1, slices)]
     bounds = log_records.agg(F.percentile_approx(seconds, probs, 10_000).alias("b")).first()["b"] or []
-    edges = [None, *sorted(set(int(b) for b in bounds)), None]
+    edges = sorted({int(b) for b in bounds})
+    place = sum((F.when(seconds >= e, 1).otherwise(0) for e in edges), F.lit(0))
+    log_records.withColumn("slice", place).write.partitionBy("slice").parquet(f"{folder}-sorted")
+    ordered = spark.read.schema(f"{LOG_RECORD_SCHEMA}, slice int").parquet(f"{folder}-sorted")
     written = []
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (seconds >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (seconds < F.lit(hi))
-        target = f"{folder}/slice={i:05d}"
-        part = log_records.filter(cond)
-        part = part.coalesce(1) if files_per_slice == 1 else part.repartition(files_per_slice)
-        part.write.mode("overwrite").parquet(target)
+    for i in range(len(edges) + 1):
+        target = f"{folder}/part-{i:05d}"
+        ordered.filter(F.col("slice") == i).drop("slice").repartition(files_per_slice).write.parquet(target)
         written.append(target)
     return written
 
 
-def replay_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """A streaming log table over a staged replay folder; pass the slices' file count for one slice per trigger."""
+def replay_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_SLICE) -> DataFrame:
+    """A streaming log table over a staged replay folder, by default one slice per trigger."""
     use_wall_clock(spark)
     return (
         spark.readStream.schema(LOG_RECORD_SCHEMA)

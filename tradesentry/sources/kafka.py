@@ -1,8 +1,9 @@
 """Reading the log topics from Kafka into the raw log table shape.
 
 Requires the Spark Kafka connector on the classpath. The rows match the
-``log_records`` table: ``record_id`` is derived from the message's position
-(topic, partition, offset), which is what a redelivered copy repeats.
+``log_records`` table: ``record_id`` is made of the message's position (topic,
+partition, offset), which is what a redelivered copy repeats. Offsets that
+the topics no longer hold stop the stream rather than being skipped.
 """
 
 from __future__ import annotations
@@ -21,10 +22,17 @@ def payload(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"))
 
 
-def as_log_records(kafka: DataFrame) -> DataFrame:
-    """Kafka source rows as ``(record_id, topic, kafka_partition, kafka_offset, record_key, value, kafka_ts)``."""
+def as_log_records(kafka: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
+    """Kafka source rows as ``(record_id, topic, kafka_partition, kafka_offset, record_key, value, kafka_ts)``.
+
+    ``record_id`` holds the topic's place in ``topics``, the partition (16
+    bits) and the offset (42 bits), so two messages never share one. New
+    topics must be added at the end, at most 32 in all.
+    """
+    place = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")) - 1
+    position = F.shiftleft(place * 65536 + F.col("partition"), 42) + F.col("offset")
     return kafka.select(
-        F.xxhash64("topic", "partition", "offset").alias("record_id"),
+        position.alias("record_id"),
         "topic",
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
@@ -53,11 +61,10 @@ def read_topics(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return as_log_records(reader.load())
+    return as_log_records(reader.load(), topics)
 
 
 def resume_offsets_json(points: DataFrame, group: str) -> str:

@@ -27,29 +27,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Give a raw-text scan at least one task per core.
-
-    Parsing JSON costs far more than reading it. When a table's file layout
-    yields fewer scan tasks than the cluster has cores (a single small file
-    with one row group), the rows are dealt round-robin to all cores before
-    parsing. A large table already has many more scan tasks than cores and is
-    left alone, so no raw text is shuffled at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw message log, spread over all cores when its layout gives fewer scan tasks."""
-    return spread_scan(read_table(spark, tables_dir, "log_records"))
+    """The raw message log."""
+    return read_table(spark, tables_dir, "log_records")
 
 
 def archived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archived log lines, spread like the message log."""
-    return spread_scan(read_table(spark, tables_dir, "archived_lines"))
+    """The archived log lines."""
+    return read_table(spark, tables_dir, "archived_lines")
 
 
 def store_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -181,9 +181,13 @@ def start_updates(updates: DataFrame, path: str, checkpoint: str, name: str, tri
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
 
 
-def latest_updates(spark, path: str, keys: list[str]) -> DataFrame:
-    """The current alert table from kept updates: the latest batch's row per key."""
-    updates = spark.read.parquet(path)
+def latest_updates(updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """The current alert table from what :func:`start_updates` kept of ``updates``: the latest batch's row per key.
+
+    A stream that never raised an alert gives no rows.
+    """
+    spark, columns = updates.sparkSession, [f"`{f.name}` {f.dataType.simpleString()}" for f in updates.schema]
+    updates = spark.read.schema(", ".join([*columns, "batch_id bigint"])).parquet(path)
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -4,20 +4,27 @@ Each micro-batch is parsed once and split into usable requests and rejected
 messages. Both outputs are written per batch into partitions that include the
 batch id, with dynamic partition overwrite: a batch that is replayed after a
 failure rewrites exactly its own partitions, so a restart neither loses nor
-repeats a record. Redelivered copies are dropped across batches by
-``dropDuplicatesWithinWatermark`` on ``record_id``.
+repeats a record. No message is too late: a partition that lags hours behind
+the others is written like any other. Redelivered copies are identical rows;
+those within a batch are dropped when it is written, those in different
+batches when the table is read or compacted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradesentry.operators import envelopes
 
-# How long after a message's arrival time a redelivered copy is still recognised.
-REDELIVERY_WINDOW = "1 hour"
+REQUESTS_SCHEMA = (
+    "record_id bigint, cust_id string, event_time timestamp, func_id string, client_ip string, server string, "
+    "kafka_ts timestamp, system string, log_date date, batch_id bigint"
+)
+QUARANTINE_SCHEMA = (
+    "record_id bigint, topic string, kafka_partition int, kafka_offset bigint, reason string, value string, batch_id bigint"
+)
 
 
 def _write_batch(requests_path: str, quarantine_path: str):
@@ -28,8 +35,6 @@ def _write_batch(requests_path: str, quarantine_path: str):
         # Cached once, so both outputs share one parse of the batch.
         classified = classified.persist()
         try:
-            # Copies inside one batch are dropped here; copies across batches
-            # were dropped upstream within the redelivery window.
             usable = classified.filter(F.col("reject_code") == 0).select(*envelopes.REQUEST_COLUMNS).distinct()
             (
                 usable.withColumn("batch_id", F.lit(batch_id))
@@ -45,7 +50,7 @@ def _write_batch(requests_path: str, quarantine_path: str):
                 "kafka_offset",
                 envelopes.reason_of(F.col("reject_code")).alias("reason"),
                 "value",
-            ).dropDuplicates(["record_id"])
+            ).distinct()
             (
                 rejected.withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
@@ -65,7 +70,6 @@ def start_ingest(
     quarantine_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    redelivery_window: str = REDELIVERY_WINDOW,
 ) -> StreamingQuery:
     """Start the ingest stream over a streaming raw log table.
 
@@ -73,12 +77,8 @@ def start_ingest(
     ``{"processingTime": "30 seconds"}``, or ``{"availableNow": True}`` for a
     replay).
     """
-    from tradesentry.streaming.detectors import use_rocksdb_state
-
-    use_rocksdb_state(raw_stream.sparkSession)
-    once = raw_stream.withWatermark("kafka_ts", redelivery_window).dropDuplicatesWithinWatermark(["record_id"])
     writer = (
-        once.writeStream.foreachBatch(_write_batch(requests_path, quarantine_path))
+        raw_stream.writeStream.foreachBatch(_write_batch(requests_path, quarantine_path))
         .option("checkpointLocation", checkpoint)
         .queryName("ingest_requests")
     )
@@ -86,6 +86,25 @@ def start_ingest(
     return writer.start()
 
 
-def read_requests(spark, requests_path: str) -> DataFrame:
-    """The requests table written by the ingest stream (partition pruning on system and log_date)."""
-    return spark.read.parquet(requests_path).select(*envelopes.REQUEST_COLUMNS)
+def read_requests(spark: SparkSession, requests_path: str) -> DataFrame:
+    """The requests table written by the ingest stream, each message once (pruned by system and log_date)."""
+    return spark.read.schema(REQUESTS_SCHEMA).parquet(requests_path).select(*envelopes.REQUEST_COLUMNS).distinct()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected messages written by the ingest stream, each once."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop("batch_id").distinct()
+
+
+def compact_requests(spark: SparkSession, requests_path: str, compacted_path: str) -> None:
+    """Write the requests table anew with one folder per system and day instead of one per batch.
+
+    The copy is laid out like the stream's output, as batch -1, so it can take
+    the place of the batches it was made from and be added to.
+    """
+    rows = read_requests(spark, requests_path).withColumn("batch_id", F.lit(-1))
+    (
+        rows.hint("rebalance", "system", "log_date")
+        .write.partitionBy("system", "log_date", "batch_id")
+        .parquet(compacted_path)
+    )
