@@ -46,7 +46,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, tokens, decoded)``: the token ids of each text, and the text they stand for."""
-    return bpe.round_trip(docs, bpe.Vocabulary.load(vocabulary_path()))
+    # Workers still hold memory from the earlier stages, so this one remembers fewer words.
+    return bpe.round_trip(docs, bpe.Vocabulary.load(vocabulary_path()), remembered=100_000)
 
 
 STAGES = [

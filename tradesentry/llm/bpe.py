@@ -140,8 +140,8 @@ class Suffixes:
 class Encoder:
     """Encodes texts; remembers words, and which tokens may follow each other, while a task lasts."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED):
+        self.vocabulary, self.remembered = vocabulary, remembered
         self.suffixes = Suffixes(vocabulary.tokens)
         self.lengths = {t: len(b) for b, t in vocabulary.tokens.items()}
         self.pairs: dict[int, bool] = {}
@@ -203,7 +203,7 @@ class Encoder:
         once. Texts with other spaces or special tokens are encoded whole.
         """
         for memory in (self.words, self.spaced, self.pairs):
-            if len(memory) > REMEMBERED:
+            if len(memory) > self.remembered:
                 memory.clear()
         cut = [t.split(" ") for t in texts]
         new = set(chain.from_iterable(c[1:] for c in cut)).difference(self.spaced)
@@ -286,15 +286,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
 
 
 def round_trip(
-    docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text", decoded: bool = True
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    decoded: bool = True,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
-    """As ``encode``, with ``decoded``, the text that the ids stand for."""
+    """As ``encode``, with ``decoded``, the text that the ids stand for.
+
+    ``remembered`` bounds the words that a task keeps; fewer need less memory and more time.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     names = ["doc_id", "tokens", "decoded"][: 2 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary.of(shipped.value)
-        encoder, decoder = Encoder(known), Decoder(known.bytes)
+        encoder, decoder = Encoder(known, remembered), Decoder(known.bytes)
         for batch in batches:
             for ids, tokens in _encoded(encoder, batch):
                 columns = [ids, tokens, decoder.decode(tokens)] if decoded else [ids, tokens]

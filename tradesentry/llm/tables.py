@@ -11,8 +11,8 @@ from tradesentry.sources.tables import table_path
 #: Rows of a narrow table (a few numbers each) that may be sent to every executor.
 BROADCAST_ROWS = 200_000
 #: Rows and bytes that Python workers get at a time.
-BATCH_ROWS = 2_000
-BATCH_BYTES = 8_000_000
+BATCH_ROWS = 1_000
+BATCH_BYTES = 4_000_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time (a longer text is handled alone).
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -73,6 +73,8 @@ def texts(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
             slice(begin, end), part, bounds, starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, bounds)
         )
         begin = end
+    # Workers are used again; what one batch needed is not kept for the next stage.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
