@@ -42,6 +42,7 @@ def alert_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     status, and the status of the new post. An alert that the log no longer
     holds cannot be posted and stays undelivered.
     """
+    checkpoint_dir(spark)
     tried = read_table(spark, tables_dir, "alert_deliveries").select("alert_id", "attempted_at", "status").distinct()
     last = F.max(F.struct("attempted_at", "status")).alias("last")
     failed = tried.groupBy("alert_id").agg(
