@@ -188,94 +188,110 @@ def test_console_preview_runs_over_a_replay(spark, scratch, tables_small):
     assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0
 
 
-def _store_of(spark, log_path, dbs):
-    from tradesentry.streaming import store_jobs
+def _store_of(rows):
+    return {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in rows.collect()}
 
-    view = store_jobs.current_store(spark, log_path).filter(F.col("store_db").isin(*dbs))
-    return {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in view.collect()}
 
+def _in_two_runs(spark, folder, tables_dir, start):
+    """Replay a log through ``start(stream)``, stopping half-way and starting again."""
+    raw = tables.read_table(spark, tables_dir, "log_records")
+    slices = files.stage_for_replay(raw, f"{folder}/all", 4)
+    for half in (slices[:2], slices[2:]):
+        for path in half:
+            spark.read.parquet(path).coalesce(1).write.parquet(f"{folder}/source/{os.path.basename(path)}")
+        start(files.replay_stream(spark, f"{folder}/source", 1)).awaitTermination()
 
-def test_streaming_store_jobs_end_in_the_batch_store(spark, scratch, tables_odd):
-    from tradesentry.streaming import detectors as stream_detectors
-    from tradesentry.streaming import store_jobs
-
-    folder = _folder(scratch, "stores")
-    raw = tables.read_table(spark, tables_odd, "log_records")
-    files.stage_for_replay(raw, f"{folder}/source", 5)
-    forever = "36500 days"  # nothing is late, so the stream must end in the batch answer
 
-    def requests():
-        return stream_detectors.stream_requests(files.replay_stream(spark, f"{folder}/source"))
+def test_streamed_store_equals_the_batch_jobs_across_a_restart(spark, scratch, tables_odd):
+    from tradesentry.streaming import store_jobs
 
-    once = {"availableNow": True}
-    store_jobs.start_latest_count_store(
-        requests(), f"{folder}/log", f"{folder}/ck1", trigger=once, lateness=forever, max_ahead=None
-    ).awaitTermination()
-    store_jobs.start_set_store(
-        requests(), f"{folder}/log", f"{folder}/ck2", trigger=once, lateness=forever, max_ahead_days=None
-    ).awaitTermination()
-    # Replaying the whole log again through fresh queries leaves the store unchanged.
-    before = _store_of(spark, f"{folder}/log", (1, 13, 14, 5, 7, 3, 6, 8))
-    store_jobs.start_set_store(
-        requests(), f"{folder}/log", f"{folder}/ck3", trigger=once, lateness=forever, max_ahead_days=None
-    ).awaitTermination()
-    after = _store_of(spark, f"{folder}/log", (1, 13, 14, 5, 7, 3, 6, 8))
-    assert after == before
+    folder = _folder(scratch, "store")
+    _in_two_runs(
+        spark, folder, tables_odd, lambda s: store_jobs.start_store(s, f"{folder}/out", f"{folder}/ck", every=None)
+    )
+    want = _store_of(jobs.store_entries(jobs._requests(spark, tables_odd)))
+    assert want and _store_of(store_jobs.current_store(spark, f"{folder}/out")) == want
 
-    batch = jobs.store_entries(jobs._requests(spark, tables_odd))
-    want = {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in batch.collect()}
-    want_counts = {k: v for k, v in want.items() if k[0] in (1, 13)}
-    want_sets = {k: v for k, v in want.items() if k[0] in (14, 5, 7, 3, 6, 8)}
-    assert {k: v for k, v in after.items() if k[0] in (1, 13)} == want_counts
-    assert {k: v for k, v in after.items() if k[0] not in (1, 13)} == want_sets
 
+def test_streamed_alerts_equal_the_rules_with_settings_across_a_restart(spark, scratch, tables_odd):
+    from tradesentry.operators import settings
+    from tradesentry.plans import analytics
+    from tradesentry.streaming import alerts
 
-def test_streaming_rate_store_holds_every_alert(spark, scratch, tables_mid):
-    from tradesentry.streaming import detectors as stream_detectors
-    from tradesentry.streaming import store_jobs
+    folder = _folder(scratch, "alerts")
+    values = settings.resolve(tables.detector_settings(spark, tables_odd))
+    _in_two_runs(
+        spark, folder, tables_odd, lambda s: alerts.start_alerts(s, values, f"{folder}/out", f"{folder}/ck", every=None)
+    )
+    got = alerts.current_alerts(spark, f"{folder}/out").collect()
+    want = set()
+    for rule, query, start, count in (
+        ("burst", analytics.burst_alerts_with_settings, "event_time", "count"),
+        ("offhours", analytics.off_hours_with_settings, "event_time", "count"),
+        ("rate", analytics.rate_alerts_with_settings, "window_start", "pv"),
+        (None, analytics.spread_alerts_with_settings, "log_date", "count"),
+    ):
+        for r in query(spark, tables_odd).collect():
+            label = r[start].strftime("%Y%m%d%H%M%S" if rule else "%Y%m%d")
+            want.add(("|".join([rule or r["rule"], r["system"], r["cust_id"], label]), r[count]))
+    assert want and len(got) == len(want) and {(r["alert_id"], r["count"]) for r in got} == want
+
+
+def test_a_window_over_midnight_is_counted_whole(spark, scratch):
+    from tests.helpers import fuyi
+    from tradesentry.operators.settings import DEFAULT_SETTINGS
+    from tradesentry.streaming import alerts
 
-    folder = _folder(scratch, "rate-store")
-    files.stage_for_replay(tables.read_table(spark, tables_mid, "log_records"), f"{folder}/source", 4)
-    stream = stream_detectors.stream_requests(files.replay_stream(spark, f"{folder}/source"))
-    store_jobs.start_rate_store(
-        stream, f"{folder}/log", f"{folder}/ck", trigger={"availableNow": True}, lateness="36500 days"
-    ).awaitTermination()
-    got = _store_of(spark, f"{folder}/log", (10, 11, 9))
-    batch = jobs.store_entries(jobs._requests(spark, tables_mid)).filter(F.col("store_db").isin(10, 11, 9))
-    want = {(r["store_db"], r["store_key"]): dict(r["fields"]) for r in batch.collect()}
-    # Nothing is late, so the stream ends in exactly the batch entries: a
-    # window whose earliest request arrived late keeps only its final label.
-    assert got == want
+    folder = _folder(scratch, "midnight")
+    # Windows are aligned to the epoch; 1704239999, a multiple of 7, is 23:59:59, so this one ends at 00:00:05.
+    values = {s: DEFAULT_SETTINGS | {"batchDuration": "7", "rps": "2"} for s in ("kcbp", "fuyi", "jh", "ruizhi")}
+    stream = _batches(
+        spark, folder, [fuyi("A", "20240102 23:59:59")] * 2, [fuyi("A", "20240103 00:00:00")], [fuyi("A", "20240103 00:00:00")]
+    )
+    alerts.start_alerts(stream, values, f"{folder}/out", f"{folder}/ck", every=None).awaitTermination()
+    got = alerts.current_alerts(spark, f"{folder}/out").collect()
+    assert [(r["rule"], r["start"].strftime("%d %H:%M:%S"), r["count"]) for r in got] == [("rate", "02 23:59:59", 4)]
 
 
-def test_superseded_rate_labels_are_removed(spark, scratch):
-    from tests.helpers import fuyi
+def test_late_requests_move_a_rate_entry_and_older_seconds_replace_nothing(spark, scratch):
+    from tests.helpers import fuyi, kcbp
+    from tradesentry.operators.store import store_view
     from tradesentry.sinks import store as store_sink
-    from tradesentry.streaming import detectors as stream_detectors
     from tradesentry.streaming import store_jobs
 
     folder = _folder(scratch, "relabel")
-    # 60 requests from :10 of one window, then a late request from :02 of the same window.
+    # 60 requests from :10 of one window, then a late request from :02 of the
+    # same window; a kcbp customer's older day arrives after a far later one.
     stream = _batches(
         spark,
         folder,
-        [fuyi("A", "20240102 10:00:{:02d}".format(10 + i % 20)) for i in range(60)],
-        [fuyi("A", "20240102 10:00:02")],
+        [fuyi("A", "20240102 10:00:{:02d}".format(10 + i % 20)) for i in range(60)] + [kcbp("K", "20250102-100000")] * 2,
+        [fuyi("A", "20240102 10:00:02"), kcbp("K", "20240101-090000")],
     )
     client_folder = f"{folder}/client"
-    store_jobs.start_rate_store(
-        stream_detectors.stream_requests(stream),
-        f"{folder}/log",
-        f"{folder}/ck",
-        client_factory=lambda: store_sink.FileStore(client_folder),
-        trigger={"availableNow": True},
-        lateness="36500 days",
+    store_jobs.start_store(
+        stream, f"{folder}/out", f"{folder}/ck", lambda: store_sink.FileStore(client_folder), every=None
     ).awaitTermination()
-    got = _store_of(spark, f"{folder}/log", (10,))
-    assert list(got) == [(10, "20240102100002-A")]
+    got = _store_of(store_jobs.current_store(spark, f"{folder}/out"))
+    assert [key for key in got if key[0] == 10] == [(10, "20240102100002-A")]
     assert got[(10, "20240102100002-A")]["pv"] == "61"
-    live = store_jobs.store.store_view(store_sink.read_file_store(spark, client_folder)).filter(F.size("fields") > 0)
-    assert [r["store_key"] for r in live.collect()] == ["20240102100002-A"]
+    assert got[(1, "K")] == {"value": "2", "time": "20250102-100000"}
+    assert {key[1] for key in got if key[0] == 13} == {"20240101-K", "20250102-K"}
+    live = store_view(store_sink.read_file_store(spark, client_folder)).filter(F.size("fields") > 0)
+    assert _store_of(live) == got
+
+
+def test_a_log_without_requests_gives_an_empty_store_and_no_alerts(spark, scratch):
+    from tradesentry.operators.settings import DEFAULT_SETTINGS
+    from tradesentry.streaming import alerts, store_jobs
+
+    folder = _folder(scratch, "quiet")
+    stream = _batches(spark, folder, ["{broken"])
+    store_jobs.start_store(stream, f"{folder}/store", f"{folder}/ck1", every=None).awaitTermination()
+    assert store_jobs.current_store(spark, f"{folder}/store").count() == 0
+    values = dict.fromkeys(("kcbp", "fuyi", "jh", "ruizhi"), DEFAULT_SETTINGS)
+    alerts.start_alerts(stream, values, f"{folder}/alerts", f"{folder}/ck2", every=None).awaitTermination()
+    assert alerts.current_alerts(spark, f"{folder}/alerts").count() == 0
 
 
 def _batches(spark, folder, *batches):

@@ -21,6 +21,8 @@ as text and each section is parsed again. Jobs that need every field
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -346,6 +348,42 @@ def rejects(log_records: DataFrame) -> DataFrame:
     )
 
 
+def _small(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _in_any_case(section: str, name: str) -> Column:
+    """The first filled value of a field in a section's map, the exact name first, then other spellings in order."""
+    spelled = F.filter(
+        F.map_entries(f"env.{section}"), lambda e: (_small(e["key"]) == name.lower()) & (F.length(e["value"]) > 0)
+    )
+    ranked = F.transform(spelled, lambda e: F.struct((e["key"] != name).alias("other"), e["key"], e["value"]))
+    return F.get(F.array_sort(ranked), F.lit(0))["value"]
+
+
+def repaired(log_records: DataFrame) -> DataFrame:
+    """Requests in rejected messages that are usable once letter case in names is ignored, with the old ``reason``.
+
+    That holds for the log type and for the field names of ``normalFields``
+    and ``dimensions``; values are kept as sent.
+    """
+    classified = classify(log_records).select("record_id", "value", "kafka_ts", "reject_code")
+    rejected = keep_rows(classified, F.col("reject_code") > 1).distinct()
+    rejected = rejected.select("record_id", "value", "kafka_ts", reason_of(F.col("reject_code")).alias("reason"))
+    log_type = F.coalesce(*[F.when(_small(F.col("env.logTypeName")) == t.lower(), F.lit(t)) for t in LOG_TYPES])
+    sections = [
+        F.when(
+            F.col(f"env.{section}").isNotNull(),
+            F.struct(*[_in_any_case(section, n).alias(_field_alias(section, n)) for n in READ_FIELDS[section]]),
+        ).alias(section)
+        for section in ("dimensions", "normalFields")
+    ]
+    renamed = parse_sections(rejected).withColumn("env", F.struct(log_type.alias("logTypeName"), *sections))
+    usable = normalize(renamed).select("reason", *REQUEST_COLUMNS, "reject_code")
+    return keep_rows(usable, F.col("reject_code") == 0).select("record_id", "reason", *REQUEST_COLUMNS[1:])
+
+
 def keep_rows(df: DataFrame, keep: Column) -> DataFrame:
     """Rows of ``df`` where ``keep`` holds, with ``df``'s columns computed once.
 

@@ -1,8 +1,8 @@
-"""Where consumer groups resume after a stop, and how much they still have to read."""
+"""Where consumer groups resume after a stop, how much they still have to read, and which offsets are missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Offsets are counted in buckets of this many consecutive offsets, so a
@@ -62,3 +62,35 @@ def resume_points(commits: DataFrame, log_records: DataFrame, bucket: int = OFFS
             "last_offset",
         )
     )
+
+
+def unbroken_ranges(log_records: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Ranges of offsets without a gap per topic partition, and how many offsets are missing before each.
+
+    Offsets are put in order within buckets, so no task sorts a whole topic
+    partition; what is joined up across buckets afterwards are ranges.
+    """
+    place = ["topic", "kafka_partition"]
+    span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    held = log_records.groupBy(*place, "kafka_offset").agg(
+        F.min("kafka_ts").alias("first_ts"), F.max("kafka_ts").alias("last_ts")
+    )
+    held = held.withColumn("bucket", F.floor(F.col("kafka_offset") / F.lit(bucket)))
+    rank = F.row_number().over(Window.partitionBy(*place, "bucket").orderBy("kafka_offset"))
+    pieces = held.withColumn("run", F.col("kafka_offset") - rank).groupBy(*place, "bucket", "run").agg(
+        F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"), *span
+    )
+    ordered = Window.partitionBy(*place).orderBy("first_offset")
+    absent = F.col("first_offset") - F.lag("last_offset").over(ordered) - 1
+    pieces = pieces.withColumn("absent", F.coalesce(absent, F.lit(0)))
+    pieces = pieces.withColumn("range", F.sum((F.col("absent") > 0).cast("long")).over(ordered))
+    ranges = pieces.groupBy(*place, "range").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.max("absent").alias("missing_before"),
+        *span,
+    )
+    messages = F.col("last_offset") - F.col("first_offset") + 1
+    return ranges.select(
+        *place, "first_offset", "last_offset", messages.alias("messages"), "missing_before", "first_ts", "last_ts"
+    )

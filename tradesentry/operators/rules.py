@@ -7,11 +7,12 @@ are emitted again when counts change.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradesentry.defaults import BURST_LIMIT, CLIENT_LIMIT, OFF_HOURS, RATE_LIMIT, SERVER_LIMIT
+from tradesentry.defaults import BATCH_SECONDS, BURST_LIMIT, CLIENT_LIMIT, OFF_HOURS, RATE_LIMIT, SERVER_LIMIT
 from tradesentry.functions.times import day_label, second_label
+from tradesentry.operators.detectors import window_start
 
 RULES = ("burst", "offhours", "rate", "clients", "servers")
 
@@ -95,3 +96,46 @@ def server_alerts(spread: DataFrame, limit: int | Column = SERVER_LIMIT) -> Data
         "servers",
         "count",
     )
+
+
+def evidence(requests: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The requests that count towards each alert: ``requests`` with ``rule`` and ``alert_id``.
+
+    Every request names the alerts it could belong to, and those that were
+    raised are kept. A request behind several alerts appears once for each.
+    """
+    time, day, hour = F.col("event_time"), F.col("log_date"), F.hour("event_time")
+    window = window_start(time, BATCH_SECONDS)
+    possible = {
+        "burst": (time.isNotNull(), second_label(time)),
+        "offhours": ((hour > OFF_HOURS[0]) & (hour < OFF_HOURS[1]), second_label(time)),
+        "rate": (time.isNotNull(), second_label(window)),
+        "clients": (day.isNotNull() & F.col("client_ip").isNotNull(), day_label(day)),
+        "servers": (day.isNotNull() & F.col("server").isNotNull(), day_label(day)),
+    }
+    named = [
+        F.when(counts, F.struct(F.lit(rule).alias("rule"), alert_id(rule, label).alias("alert_id")))
+        for rule, (counts, label) in possible.items()
+    ]
+    claims = requests.select("*", F.inline(F.array_compact(F.array(*named))))
+    return claims.join(alerts.select("alert_id"), "alert_id", "left_semi")
+
+
+def limit_curve(counts: DataFrame) -> DataFrame:
+    """Alerts and customers that each possible limit gives, from ``(rule, system, cust_id, count)`` per group.
+
+    A customer is alerted as long as the limit is below the customer's
+    greatest count, so both numbers are running sums over the counts that occur.
+    """
+    of_rule = ["rule", "system"]
+    per_customer = counts.groupBy(*of_rule, "cust_id", "count").agg(F.count(F.lit(1)).alias("groups")).checkpoint()
+    groups = per_customer.groupBy(*of_rule, "count").agg(F.sum("groups").alias("groups"))
+    greatest = per_customer.groupBy(*of_rule, "cust_id").agg(F.max("count").alias("count"))
+    greatest = greatest.groupBy(*of_rule, "count").agg(F.count(F.lit(1)).alias("peaks"))
+    above = Window.partitionBy(*of_rule).orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    return groups.join(greatest, [*of_rule, "count"], "left").select(
+        *of_rule,
+        F.col("count").alias("limit_value"),
+        F.coalesce(F.sum("groups").over(above), F.lit(0)).alias("alerts"),
+        F.coalesce(F.sum("peaks").over(above), F.lit(0)).alias("customers"),
+    )

@@ -4,6 +4,8 @@ settings-driven rules and scores. Each takes ``(spark, tables_dir)`` and returns
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ from tradesentry.sources import tables
 
 
 def _requests(
-    spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None, distinct: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    columns: tuple[str, ...] | None = None,
+    distinct: bool = True,
+    shared: bool = False,
 ) -> DataFrame:
     # Each job names the request columns it reads, so the dedup shuffle
     # carries only those; jobs that only build distinct sets skip the dedup.
-    return jobs._requests(spark, tables_dir, columns, distinct)
+    return jobs._requests(spark, tables_dir, columns, distinct, shared)
 
 
 PROFILE = ("system", "cust_id", "event_time", "log_date", "func_id", "client_ip", "server")
@@ -139,15 +145,36 @@ def multi_rule_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests behind every alert, with their place in the log."""
+    position = {name: F.col(name) for name in ("topic", "kafka_partition", "kafka_offset")}
+    requests = envelopes.requests(
+        tables.log_records(spark, tables_dir), extra=position, columns=envelopes.REQUEST_FIELDS, shared=True
+    )
+    behind = rules.evidence(requests, jobs.unified_alerts(requests))
+    fields = ("event_time", "log_date", "func_id", "client_ip", "server")
+    return behind.select("alert_id", "record_id", "rule", *fields, *position)
+
+
+def limit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and alerted customers that every possible limit of a rule would have given over the full history."""
+    history = operations.written_history(spark, tables_dir)
+    counts = {
+        "burst": detectors.second_counts(history),
+        "rate": detectors.request_rates(history).withColumnRenamed("pv", "count"),
+        "clients": detectors.client_spread(history),
+        "servers": detectors.server_spread(history),
+    }
+    parts = [found.select(F.lit(rule).alias("rule"), "system", "cust_id", "count") for rule, found in counts.items()]
+    return rules.limit_curve(reduce(DataFrame.unionByName, parts))
+
+
 # --- settings-driven rules ------------------------------------------------------
 
 
-def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rate rule with each system's own window, limit and counted codes."""
-    values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    requests = _requests(spark, tables_dir, jobs.PER_WINDOW).filter(
-        F.col("system").isin("fuyi", "jh", "ruizhi") & F.col("event_time").isNotNull()
-    )
+def rates_over_settings(requests: DataFrame, values: dict[str, dict[str, str]]) -> DataFrame:
+    """Windows over the limit, with each system's own window length, limit and counted codes."""
+    requests = requests.filter(F.col("system").isin("fuyi", "jh", "ruizhi") & F.col("event_time").isNotNull())
     # Windows of no length hold no request.
     every = F.nullif(settings.per_system(values, "batchDuration", int), F.lit(0))
     lc = settings.per_system(values, "lc_func")
@@ -167,10 +194,14 @@ def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame
     return rates.filter(F.greatest("pv", "lc", "qc") > F.col("limit_value"))
 
 
-def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The client and server spread rules with each system's own limits."""
+def rate_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate rule with each system's own window, limit and counted codes."""
     values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    requests = _requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip", "server"), shared=True)
+    return rates_over_settings(_requests(spark, tables_dir, jobs.PER_WINDOW), values)
+
+
+def spreads_over_settings(requests: DataFrame, values: dict[str, dict[str, str]]) -> DataFrame:
+    """Customer-days with more client addresses or servers than each system's own limits."""
     parts = []
     for rule, spread, name in (
         ("clients", detectors.client_spread(requests), "cip"),
@@ -185,31 +216,40 @@ def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFra
     return parts[0].unionByName(parts[1])
 
 
+def spread_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client and server spread rules with each system's own limits."""
+    values = settings.resolve(tables.detector_settings(spark, tables_dir))
+    requests = _requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip", "server"), shared=True)
+    return spreads_over_settings(requests, values)
+
+
+def bursts_over_settings(requests: DataFrame, values: dict[str, dict[str, str]]) -> DataFrame:
+    """Seconds with more requests than each system's own limit."""
+    limit = settings.per_system(values, "highHrequency", int).cast("bigint")
+    counts = detectors.second_counts(requests).withColumn("limit_value", limit)
+    return counts.filter(F.col("count") > F.col("limit_value"))
+
+
 def burst_alerts_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The burst rule with each system's own limit (highHrequency) from the settings table."""
     values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    counts = detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND))
-    limit = settings.per_system(values, "highHrequency", int).cast("bigint")
-    return (
-        counts.withColumn("limit_value", limit)
-        .filter(F.col("count") > F.col("limit_value"))
-        .select("system", "cust_id", "event_time", "count", "limit_value")
-    )
+    found = bursts_over_settings(_requests(spark, tables_dir, jobs.PER_SECOND), values)
+    return found.select("system", "cust_id", "event_time", "count", "limit_value")
+
+
+def off_hours_of_settings(requests: DataFrame, values: dict[str, dict[str, str]]) -> DataFrame:
+    """Seconds within each system's own suspect hours (both ends exclusive)."""
+    counts = detectors.second_counts(requests)
+    for end, name in enumerate(("slot_from", "slot_to")):
+        counts = counts.withColumn(name, settings.per_system(values, "timeslot", lambda v, end=end: int(v.split("-")[end])))
+    return rules.off_hours(counts, F.col("slot_from"), F.col("slot_to"))
 
 
 def off_hours_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The off-hours rule with each system's own suspect hours (timeslot ``lo-hi``, both ends exclusive)."""
     values = settings.resolve(tables.detector_settings(spark, tables_dir))
-    counts = detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND))
-    lo = settings.per_system(values, "timeslot", lambda v: int(v.split("-")[0]))
-    hi = settings.per_system(values, "timeslot", lambda v: int(v.split("-")[1]))
-    hour = F.hour("event_time")
-    return (
-        counts.withColumn("slot_from", lo)
-        .withColumn("slot_to", hi)
-        .filter((hour > F.col("slot_from")) & (hour < F.col("slot_to")))
-        .select("system", "cust_id", "event_time", "count", "slot_from", "slot_to")
-    )
+    found = off_hours_of_settings(_requests(spark, tables_dir, jobs.PER_SECOND), values)
+    return found.select("system", "cust_id", "event_time", "count", "slot_from", "slot_to")
 
 
 # --- sketches --------------------------------------------------------------------

@@ -281,47 +281,44 @@ def kcbp_off_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the store contents of all eleven jobs ---------------------------------
 
 
+COUNTED = ("fuyi", "jh", "ruizhi")
+
+
+def count_entries(requests: DataFrame) -> DataFrame:
+    """Entries of the two kcbp databases: the latest second of each customer, and of each customer-day."""
+    latest = records.as_store(
+        kcbp_latest_count_rows(requests), STORE_DB["kcbp_latest_count"], F.col("cust_id"), records.latest_count_fields()
+    )
+    daily = records.as_store(
+        kcbp_daily_latest_rows(requests), STORE_DB["kcbp_daily_latest"], F.col("store_key"), records.daily_latest_fields()
+    )
+    return latest.unionByName(daily)
+
+
+def rate_entries(requests: DataFrame) -> DataFrame:
+    """Entries of the three rate databases."""
+    counted = requests.filter(F.col("system").isin(*COUNTED))
+    rates = records.rate_records(rules.over_rate(detectors.request_rates(counted)), "system")
+    dbs = records.db_by_system({s: STORE_DB[f"{s}_rate"] for s in COUNTED})
+    return records.as_store(rates, dbs, F.col("store_key"), records.rate_fields())
+
+
+def set_entries(requests: DataFrame) -> DataFrame:
+    """Entries of the six databases of daily client and server sets."""
+    counted = requests.filter(F.col("system").isin(*COUNTED))
+    parts = []
+    for kind, column in (("clients", "client_ip"), ("servers", "server")):
+        spread = records.spread_records(detectors.distinct_spread(counted, column, "values"), "values", "system")
+        dbs = records.db_by_system({s: STORE_DB[f"{s}_{kind}"] for s in COUNTED})
+        parts.append(records.as_store(spread, dbs, F.col("store_key"), records.spread_fields()))
+    return parts[0].unionByName(parts[1])
+
+
 def store_entries(requests: DataFrame) -> DataFrame:
     """``(store_db, store_key, fields)`` of all eleven jobs computed over ``requests``.
 
-    The eleven jobs share four aggregates: per-second counts (both kcbp
-    jobs), rate windows, client sets and server sets (each for fuyi, jh and
-    ruizhi at once). Each result is split into databases by system
-    afterwards, so the requests are shuffled four times, not eleven.
+    Each aggregate covers all systems that need it, and its result is split
+    into databases by system afterwards, so the requests are not shuffled
+    once per database.
     """
-    counted = ("fuyi", "jh", "ruizhi")
-    parts = [
-        records.as_store(
-            kcbp_latest_count_rows(requests), STORE_DB["kcbp_latest_count"], F.col("cust_id"), records.latest_count_fields()
-        ),
-        records.as_store(
-            kcbp_daily_latest_rows(requests),
-            STORE_DB["kcbp_daily_latest"],
-            F.col("store_key"),
-            records.daily_latest_fields(),
-        ),
-    ]
-    in_counted = requests.filter(F.col("system").isin(*counted))
-    rates = records.rate_records(rules.over_rate(detectors.request_rates(in_counted)), "system")
-    parts.append(
-        records.as_store(
-            rates,
-            records.db_by_system({s: STORE_DB[f"{s}_rate"] for s in counted}),
-            F.col("store_key"),
-            records.rate_fields(),
-        )
-    )
-    for kind, column in (("clients", "client_ip"), ("servers", "server")):
-        spread = records.spread_records(detectors.distinct_spread(in_counted, column, "values"), "values", "system")
-        parts.append(
-            records.as_store(
-                spread,
-                records.db_by_system({s: STORE_DB[f"{s}_{kind}"] for s in counted}),
-                F.col("store_key"),
-                records.spread_fields(),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return count_entries(requests).unionByName(rate_entries(requests)).unionByName(set_entries(requests))

@@ -66,18 +66,21 @@ def write_backfill(rows: DataFrame, path: str) -> None:
     )
 
 
-def rebuild_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eleven store databases recomputed from the full history (archive and live).
+def written_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full history (archive and live), parsed once for jobs that aggregate it several times.
 
-    The history is parsed once and written as a requests table partitioned by
-    system and day in a fresh folder under the session's checkpoint folder;
-    the store entries are aggregated from that table, so the four aggregates
-    behind the eleven databases read short typed columns (pruned to the
-    systems they need) instead of parsing the logs four times.
+    It is written as a requests table partitioned by system and day in a
+    fresh folder under the session's checkpoint folder, so each aggregate
+    reads short typed columns of the systems it needs.
     """
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/rebuild-store/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/history/{uuid.uuid4().hex}"
     write_backfill(backfill(spark, tables_dir), folder)
-    return jobs.store_entries(spark.read.parquet(folder))
+    return spark.read.parquet(folder)
+
+
+def rebuild_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eleven store databases recomputed from the full history (archive and live)."""
+    return jobs.store_entries(written_history(spark, tables_dir))
 
 
 # --- settings and offsets --------------------------------------------------
@@ -95,6 +98,11 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def offset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unbroken offset ranges that the log holds per topic partition, and the gaps between them."""
+    return offsets.unbroken_ranges(_raw(spark, tables_dir))
+
+
 # --- the result store -------------------------------------------------------
 
 
@@ -223,6 +231,11 @@ def day_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.day_label_mismatch(jobs._requests(spark, tables_dir, ("system", "cust_id", "event_time", "log_date")))
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests in quarantined messages whose only fault is the letter case of their type or field names."""
+    return envelopes.repaired(tables.log_records(spark, tables_dir))
+
+
 # --- export -----------------------------------------------------------------
 
 

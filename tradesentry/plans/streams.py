@@ -13,12 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradesentry.operators import settings
 from tradesentry.session import checkpoint_dir, use_wall_clock
 from tradesentry.sources import files, tables
-from tradesentry.streaming import detectors, ingest, preview
+from tradesentry.streaming import alerts, detectors, ingest, preview, store_jobs
 from tradesentry.streaming.runner import run
 
 REPLAY_SLICES = 8
+# Jobs that compute what a batch touched again are replayed in fewer, larger batches.
+LARGE_SLICES = 4
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -75,6 +78,23 @@ def streamed_requests(spark: SparkSession, tables_dir: str, slices: int = REPLAY
     return ingest.read_requests(spark, f"{folder}/requests")
 
 
+def live_store(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES) -> DataFrame:
+    """The eleven result-store databases as one stream keeps them, from a replay of the log."""
+    folder = _run_folder(spark, "store")
+    stream = _staged(spark, tables_dir, folder, slices)
+    store_jobs.start_store(stream, folder, f"{folder}/checkpoint", every=None).awaitTermination()
+    return store_jobs.current_store(spark, folder)
+
+
+def live_alerts(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES) -> DataFrame:
+    """The alerts of all five rules with each system's settings, as one stream keeps them, from a replay of the log."""
+    folder = _run_folder(spark, "alerts")
+    stream = _staged(spark, tables_dir, folder, slices)
+    values = settings.resolve(tables.detector_settings(spark, tables_dir))
+    alerts.start_alerts(stream, values, folder, f"{folder}/checkpoint", every=None).awaitTermination()
+    return alerts.current_alerts(spark, folder)
+
+
 def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten raw messages of each 30-second arrival batch."""
     return preview.batch_preview(tables.read_table(spark, tables_dir, "log_records"))

@@ -1,236 +1,91 @@
-"""The result-store jobs run continuously.
-
-Each micro-batch's updated metrics become store entries, which are merged
-with what the store already holds for the same keys and written back: rate
-alerts replace their key, per-customer counts are replaced only by a later
-second, and daily sets accumulate. The store is kept as a write log
-(``store_db, store_key, fields, written_at``) partitioned by job and batch id,
-which a replayed batch overwrites, so replays leave the store unchanged; the changed
-entries can also be pushed to a live key-value store through an injected
-client.
+"""The eleven result-store databases kept up to date by one stream.
+
+After every micro-batch the store holds what the batch jobs would give for all
+requests so far, however late or far ahead their times are: the entries of the
+customers and days in the batch are computed again from the requests seen so
+far. A rate entry is named after its window's earliest request; if an earlier
+one arrives late, the entry under the old name is removed.
+
+What changes is logged by batch, and can be sent to a live key-value store
+through an injected client. A repeated batch writes the same again.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tradesentry.defaults import STORE_DB
-from tradesentry.operators import records, store
-from tradesentry.operators.detectors import window_start
+from tradesentry.plans import jobs
 from tradesentry.sinks import store as store_sink
-from tradesentry.streaming import detectors
+from tradesentry.streaming import history
+from tradesentry.streaming.runner import run
 
-COUNTED = ("fuyi", "jh", "ruizhi")
-LOG_SCHEMA = "store_db int, store_key string, fields map<string,string>, written_at timestamp"
+LOG_SCHEMA = "store_key string, fields map<string,string>, store_db int, batch_id bigint"
+LATEST_COUNT = STORE_DB["kcbp_latest_count"]
 
 
-def read_store_log(spark, log_path: str) -> DataFrame:
-    """The write log kept by the streaming store jobs (empty when nothing was written yet)."""
-    try:
-        return spark.read.parquet(log_path).select("store_db", "store_key", "fields", "written_at")
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/store")
 
 
-def current_store(spark, log_path: str) -> DataFrame:
-    """The store as a reader sees it: the last write per key, without removed keys.
-
-    A removal is logged as a write with no fields.
-    """
-    view = store.store_view(read_store_log(spark, log_path))
+def _view(log: DataFrame) -> DataFrame:
+    # A customer's latest second may lie in another day than those of the last
+    # batch, so there the later second counts, and elsewhere the later batch.
+    order = F.struct(F.when(F.col("store_db") == LATEST_COUNT, F.col("fields")["time"]), "batch_id")
+    view = log.groupBy("store_db", "store_key").agg(F.max_by("fields", order).alias("fields"))
     return view.filter(F.size("fields") > 0)
 
 
-def _rate_window_keys(keys: DataFrame) -> DataFrame:
-    """Customer and 30-second window of rate keys ``<yyyyMMddHHmmss>-<cust>``."""
-    label = F.try_to_timestamp(F.substring("store_key", 1, 14), F.lit("yyyyMMddHHmmss"))
-    return keys.select(
-        "store_db",
-        "store_key",
-        F.substring("store_key", 16, 1 << 30).alias("_cust"),
-        window_start(label, 30).alias("_window"),
-    )
+def current_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The store as a reader sees it: ``(store_db, store_key, fields)``; removals are logged without fields."""
+    return _view(_log(spark, folder))
 
 
-def superseded_rate_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored rate keys of the same customer and window as a new key, under another label.
+def _changes(held: DataFrame, batch_id: int) -> DataFrame:
+    """Store entries of all customers and days in a batch, and those that are no longer there."""
+    new = history.of_batch(held, batch_id)
+    by_time = history.touched(held, new.select("system", "cust_id", "event_day"))
+    by_day = history.touched(held, new.select("system", "cust_id", "log_day"))
+    rates = jobs.rate_entries(history.once(by_time))
+    before = jobs.rate_entries(history.once(by_time.filter(F.col("batch_id") < batch_id)))
+    gone = before.join(rates, ["store_db", "store_key"], "left_anti")
+    gone = gone.withColumn("fields", F.create_map().cast("map<string,string>"))
+    found = jobs.count_entries(history.once(by_time)).unionByName(jobs.set_entries(by_day))
+    return found.unionByName(rates).unionByName(gone)
 
-    A rate key is labelled with the window's earliest request; a late, earlier
-    request moves the label, and the entry under the old label must go.
-    """
-    old = _rate_window_keys(stored.select("store_db", "store_key"))
-    fresh = _rate_window_keys(new.select("store_db", "store_key")).withColumnRenamed("store_key", "_new_key")
-    return (
-        old.join(fresh, ["store_db", "_cust", "_window"])
-        .filter(F.col("store_key") != F.col("_new_key"))
-        .select("store_db", "store_key")
-        .distinct()
-    )
-
-
-def _sink(
-    job: str,
-    log_path: str,
-    entries: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    client_factory: Callable[[], object] | None,
-    superseded: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = entries(batch).persist()
-        try:
-            log = read_store_log(spark, log_path)
-            keys = new.select("store_db", "store_key")
-            current = log.join(keys, ["store_db", "store_key"], "left_semi")
-            stored = store.store_view(current).filter(F.size("fields") > 0).select("store_db", "store_key", "fields")
-            merged = merge(stored, new)
-            if "origin" in merged.columns:
-                merged = store.changed_entries(merged)
-            changed = merged.select("store_db", "store_key", "fields")
-            removed = None
-            if superseded is not None:
-                held = store.store_view(log.join(new.select("store_db"), "store_db", "left_semi"))
-                held = held.filter(F.size("fields") > 0).select("store_db", "store_key")
-                removed = superseded(held, keys).persist()
-                tombstones = removed.withColumn("fields", F.create_map().cast("map<string,string>"))
-                changed = changed.unionByName(tombstones)
-            changed = changed.persist()
-            # The live store is written first: overwriting the log below
-            # refreshes every cached frame read from it, and a replayed
-            # batch repeats both writes anyway.
-            if client_factory is not None:
-                store_sink.upsert_hashes(changed.filter(F.size("fields") > 0), client_factory)
-                if removed is not None:
-                    store_sink.delete_keys(removed, client_factory)
-            (
-                changed.withColumn("written_at", F.current_timestamp())
-                .withColumn("job", F.lit(job))
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("job", "batch_id")
-                .parquet(log_path)
-            )
-            changed.unpersist()
-            if removed is not None:
-                removed.unpersist()
-        finally:
-            new.unpersist()
-
-    return write
-
-
-def _job_key(name: str, checkpoint: str) -> str:
-    """The log partition of one query: stable across restarts from its checkpoint, new for a new checkpoint."""
-    return f"{name}-{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:12]}"
-
-
-def _start(updates: DataFrame, sink, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
-    detectors.use_rocksdb_state(updates.sparkSession)
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-    )
-    return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
-
-
-def rate_entries(batch: DataFrame) -> DataFrame:
-    """Rate alerts of fuyi, jh and ruizhi as entries of their rate databases."""
-    rows = records.rate_records(batch.filter(F.col("system").isin(*COUNTED)), "system")
-    return records.as_store(
-        rows, records.db_by_system({s: STORE_DB[f"{s}_rate"] for s in COUNTED}), F.col("store_key"), records.rate_fields()
-    )
-
-
-def start_rate_store(
-    requests: DataFrame,
-    log_path: str,
-    checkpoint: str,
-    client_factory=None,
-    trigger: dict | None = None,
-    lateness: str = detectors.RATE_LATENESS,
-) -> StreamingQuery:
-    """Keep the rate databases (10, 11, 9) up to date from a stream of requests."""
-    updates = detectors.rate_alert_updates(requests, lateness)
-    sink = _sink(
-        _job_key("rate_store", checkpoint), log_path, rate_entries, store.upsert, client_factory, superseded_rate_keys
-    )
-    return _start(updates, sink, checkpoint, "rate_store", trigger)
-
-
-def set_entries(batch: DataFrame) -> DataFrame:
-    """Daily client and server sets of fuyi, jh and ruizhi as entries of their set databases."""
-    rows = batch.filter(F.col("system").isin(*COUNTED)).withColumn("values", F.array_sort("items"))
-    rows = rows.withColumn("count", F.size("values").cast("bigint"))
-    parts = []
-    for rule, kind in (("clients", "clients"), ("servers", "servers")):
-        part = records.spread_records(rows.filter(F.col("rule") == rule), "values", "system")
-        parts.append(
-            records.as_store(
-                part,
-                records.db_by_system({s: STORE_DB[f"{s}_{kind}"] for s in COUNTED}),
-                F.col("store_key"),
-                records.spread_fields(),
-            )
-        )
-    return parts[0].unionByName(parts[1])
-
-
-def start_set_store(
-    requests: DataFrame,
-    log_path: str,
-    checkpoint: str,
-    client_factory=None,
-    trigger: dict | None = None,
-    lateness: str = detectors.DAY_LATENESS,
-    max_ahead_days: int | None = 1,
-) -> StreamingQuery:
-    """Keep the daily set databases (14, 5, 7, 3, 6, 8) accumulating from a stream of requests."""
-    updates = detectors.day_set_updates(requests, lateness, max_ahead_days)
-    sink = _sink(_job_key("set_store", checkpoint), log_path, set_entries, store.merge_sets, client_factory)
-    return _start(updates, sink, checkpoint, "set_store", trigger)
-
-
-def latest_count_entries(batch: DataFrame) -> DataFrame:
-    """Latest updated kcbp second of the batch: per customer (database 1) and per customer and day (13)."""
-    kcbp = batch.filter(F.col("system") == "kcbp")
-    latest = kcbp.groupBy("cust_id").agg(
-        F.max("event_time").alias("event_time"), F.max_by("count", "event_time").alias("count")
-    )
-    per_day = kcbp.withColumn("log_date", F.to_date("event_time")).groupBy("cust_id", "log_date").agg(
-        F.max("event_time").alias("event_time"), F.max_by("count", "event_time").alias("count")
-    )
-    daily = records.daily_latest_records(per_day)
-    return records.as_store(
-        latest, STORE_DB["kcbp_latest_count"], F.col("cust_id"), records.latest_count_fields()
-    ).unionByName(records.as_store(daily, STORE_DB["kcbp_daily_latest"], F.col("store_key"), records.daily_latest_fields()))
-
-
-def start_latest_count_store(
-    requests: DataFrame,
-    log_path: str,
+
+def _send(changed: DataFrame, log: DataFrame, client_factory: Callable[[], object]) -> None:
+    latest = F.col("store_db") == LATEST_COUNT
+    counts = log.filter(latest).join(changed.select("store_db", "store_key"), ["store_db", "store_key"], "left_semi")
+    store_sink.upsert_hashes(changed.filter(~latest & (F.size("fields") > 0)).unionByName(_view(counts)), client_factory)
+    store_sink.delete_keys(changed.filter(F.size("fields") == 0), client_factory)
+
+
+def start_store(
+    raw_stream: DataFrame,
+    folder: str,
     checkpoint: str,
-    client_factory=None,
-    trigger: dict | None = None,
-    lateness: str = detectors.RATE_LATENESS,
-    max_ahead: str | None = "1 day",
+    client_factory: Callable[[], object] | None = None,
+    every: str | None = "30 seconds",
 ) -> StreamingQuery:
-    """Keep databases 1 and 13 (latest kcbp second and its count, per customer and per customer-day).
-
-    Only a later second replaces a stored count.
+    """Keep all eleven databases in ``folder`` from a stream of raw log messages.
 
-    ``max_ahead`` discards claimed times that far past arrival as clock
-    errors, so they cannot push the watermark ahead; ``None`` keeps them.
+    ``every`` is the time between batches; ``None`` works off what is there and stops.
     """
-    updates = detectors.second_count_updates(requests, lateness, max_ahead)
-    sink = _sink(_job_key("latest_count_store", checkpoint), log_path, latest_count_entries, store.upsert_if_later, client_factory)
-    return _start(updates, sink, checkpoint, "latest_count_store", trigger)
+    spark = raw_stream.sparkSession
+    history.begin(spark, history.SCHEMA, f"{folder}/requests", history.DAYS)
+    history.begin(spark, LOG_SCHEMA, f"{folder}/store", ("store_db",))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = history.add(batch, batch_id, f"{folder}/requests")
+        written = f"{folder}/store/batch_id={batch_id}"
+        _changes(held, batch_id).write.mode("overwrite").partitionBy("store_db").parquet(written)
+        if client_factory is not None:
+            log = _log(batch.sparkSession, folder).filter(F.col("batch_id") <= batch_id)
+            _send(log.filter(F.col("batch_id") == batch_id).drop("batch_id"), log, client_factory)
+
+    return run(raw_stream, write, checkpoint, every=every, mode="append")
