@@ -122,16 +122,7 @@ def _stored(spark: SparkSession, tables_dir: str, dbs: tuple[int, ...]) -> DataF
 
 def store_upsert_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's rate alerts upserted into the stored rate databases."""
-    requests = envelopes.requests(tables.log_records(spark, tables_dir), shared=True)
-    new = None
-    for system in ("fuyi", "jh", "ruizhi"):
-        rows = records.as_store(
-            jobs.system_rate_rows(requests, system),
-            STORE_DB[f"{system}_rate"],
-            F.col("store_key"),
-            records.rate_fields(),
-        )
-        new = rows if new is None else new.unionByName(rows)
+    new = jobs.rate_entries(jobs._requests(spark, tables_dir, jobs.PER_WINDOW))
     return store.upsert(_stored(spark, tables_dir, RATE_DBS), new)
 
 
@@ -145,18 +136,8 @@ def store_upsert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_merge_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This run's daily address and server sets merged into the stored sets."""
-    requests = envelopes.requests(tables.log_records(spark, tables_dir), shared=True)
-    new = None
-    for system in ("fuyi", "jh", "ruizhi"):
-        for kind, column in (("clients", "client_ip"), ("servers", "server")):
-            rows = records.as_store(
-                jobs.system_spread_rows(requests, system, column),
-                STORE_DB[f"{system}_{kind}"],
-                F.col("store_key"),
-                records.spread_fields(),
-            )
-            new = rows if new is None else new.unionByName(rows)
-    return store.merge_sets(_stored(spark, tables_dir, CLIENT_DBS + SERVER_DBS), new)
+    requests = jobs._requests(spark, tables_dir, ("system", "cust_id", "log_date", "client_ip", "server"), shared=True)
+    return store.merge_sets(_stored(spark, tables_dir, CLIENT_DBS + SERVER_DBS), jobs.set_entries(requests))
 
 
 def store_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
