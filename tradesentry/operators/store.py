@@ -173,11 +173,6 @@ def key_audit(view: DataFrame) -> DataFrame:
     return view.select("store_db", "store_key", F.explode(F.array_compact(problems)).alias("problem"))
 
 
-def changed_entries(upserted: DataFrame) -> DataFrame:
-    """The entries an upsert changed (``origin`` new): the only keys to write back to the store."""
-    return upserted.filter(F.col("origin") == F.lit("new")).select("store_db", "store_key", "fields")
-
-
 def stale_keys(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Keys the store holds that a rebuild of the same databases no longer produces.
 

@@ -2,8 +2,9 @@
 
 Entries are ``(store_db, store_key, fields)``. Each task opens one client
 from the caller's factory, groups its writes per database and sends them
-through one pipeline, instead of a round trip per entry. Writes are plain
-overwrites of whole keys, so replaying a batch leaves the store unchanged.
+through one pipeline, instead of a round trip per entry. All entries of a
+database have the same fields, so a write replaces the whole entry, and
+replaying a batch leaves the store unchanged.
 
 A client is any object with ``pipeline(db)`` returning an object with
 ``hset(key, mapping)``, ``set(key, value)``, ``delete(key)`` and
@@ -19,6 +20,7 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -61,72 +63,58 @@ class FileStore:
         self._file.close()
 
 
-def _writer(client_factory: Callable[[], object], batch_size: int):
+#: Writes that a task gathers before it sends them.
+BATCH_SIZE = 1000
+
+
+def _writer(client_factory: Callable[[], object], send: Callable[[object, object], None], batch_size: int):
+    """A partition writer: ``send(pipeline, row)`` for every row, executed ``batch_size`` rows at a time."""
+
     def write(rows: Iterable) -> None:
-        client = client_factory()
+        client, left = client_factory(), iter(rows)
         try:
-            pipes: dict[int, object] = {}
-            pending = 0
-            for row in rows:
-                db = int(row["store_db"])
-                pipe = pipes.get(db)
-                if pipe is None:
-                    pipe = pipes[db] = client.pipeline(db)
-                pipe.hset(row["store_key"], {k: v for k, v in (row["fields"] or {}).items() if v is not None})
-                pending += 1
-                if pending >= batch_size:
-                    for p in pipes.values():
-                        p.execute()
-                    pending = 0
-            for p in pipes.values():
-                p.execute()
+            while some := list(islice(left, batch_size)):
+                pipes: dict[int, object] = {}
+                for row in some:
+                    db = int(row["store_db"])
+                    if db not in pipes:
+                        pipes[db] = client.pipeline(db)
+                    send(pipes[db], row)
+                for pipe in pipes.values():
+                    pipe.execute()
         finally:
             client.close()
 
     return write
 
 
-def upsert_hashes(entries: DataFrame, client_factory: Callable[[], object], batch_size: int = 1000) -> None:
+def upsert_hashes(entries: DataFrame, client_factory: Callable[[], object], batch_size: int = BATCH_SIZE) -> None:
     """Write every entry as a hash (all its fields) under its key, one pipelined client per task."""
-    entries.select("store_db", "store_key", "fields").foreachPartition(_writer(client_factory, batch_size))
 
+    def send(pipe, row) -> None:
+        pipe.hset(row["store_key"], {k: v for k, v in (row["fields"] or {}).items() if v is not None})
 
-def upsert_values(entries: DataFrame, client_factory: Callable[[], object], field: str = "value") -> None:
+    entries.select("store_db", "store_key", "fields").foreachPartition(_writer(client_factory, send, batch_size))
+
+
+def upsert_values(
+    entries: DataFrame, client_factory: Callable[[], object], field: str = "value", batch_size: int = BATCH_SIZE
+) -> None:
     """Write one field of every entry as a plain value under its key (the per-customer count store)."""
 
-    def write(rows: Iterable) -> None:
-        client = client_factory()
-        try:
-            pipes: dict[int, object] = {}
-            for row in rows:
-                db = int(row["store_db"])
-                pipe = pipes.get(db) or pipes.setdefault(db, client.pipeline(db))
-                pipe.set(row["store_key"], (row["fields"] or {}).get(field))
-            for p in pipes.values():
-                p.execute()
-        finally:
-            client.close()
+    def send(pipe, row) -> None:
+        pipe.set(row["store_key"], (row["fields"] or {}).get(field))
 
-    entries.select("store_db", "store_key", "fields").foreachPartition(write)
+    entries.select("store_db", "store_key", "fields").foreachPartition(_writer(client_factory, send, batch_size))
 
 
-def delete_keys(keys: DataFrame, client_factory: Callable[[], object]) -> None:
+def delete_keys(keys: DataFrame, client_factory: Callable[[], object], batch_size: int = BATCH_SIZE) -> None:
     """Remove ``(store_db, store_key)`` keys from the store, one pipelined client per task."""
 
-    def remove(rows: Iterable) -> None:
-        client = client_factory()
-        try:
-            pipes: dict[int, object] = {}
-            for row in rows:
-                db = int(row["store_db"])
-                pipe = pipes.get(db) or pipes.setdefault(db, client.pipeline(db))
-                pipe.delete(row["store_key"])
-            for p in pipes.values():
-                p.execute()
-        finally:
-            client.close()
+    def send(pipe, row) -> None:
+        pipe.delete(row["store_key"])
 
-    keys.select("store_db", "store_key").foreachPartition(remove)
+    keys.select("store_db", "store_key").foreachPartition(_writer(client_factory, send, batch_size))
 
 
 def read_file_store(spark, folder: str) -> DataFrame:
