@@ -18,7 +18,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradesentry.llm.tables import id_and_text, materialize, sample_ids
 from tradesentry.llm.words import Texts, texts
