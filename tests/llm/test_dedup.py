@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tradesentry.llm import exact_dedup, near_dedup
+from tradesentry.llm import exact_dedup, near_dedup, tables
 
 ODD = [None, "", "", " ", "one", "One", "one ", "a b", "a b", "é" * 3000, "é" * 3000, "é" * 2999 + "e"]
 
@@ -31,10 +31,38 @@ def test_exact_with_clashing_columns_missing_ids_and_no_rows(spark):
     rows = [(1, "x", 5, "k"), (2, "x", 6, "l"), (None, "x", 7, "m"), (2, "x", 6, "l")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, length int, keep_id string")
     assert {tuple(r) for r in exact_dedup.duplicates(docs).collect()} == {(1, 2, 3), (2, 2, 3)}
-    assert sorted(str(r["doc_id"]) for r in exact_dedup.keep_one(docs).collect()) == ["2", "2", "None"]
+    assert sorted(str(r["doc_id"]) for r in exact_dedup.keep_one(docs).collect()) == ["2", "None"]
     assert exact_dedup.duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows_broadcast", [200_000, 1])
+def test_no_text_is_lost_when_ids_repeat(spark, prose, monkeypatch, rows_broadcast):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", rows_broadcast)
+    a, b, c = prose(60, 70, 80)
+    docs = spark.createDataFrame([(1, a), (1, b), (2, a), (3, c), (3, c)], "doc_id bigint, text string")
+    assert sorted(tuple(r) for r in exact_dedup.keep_one(docs).collect()) == sorted([(1, b), (2, a), (3, c)])
+    assert sorted(tuple(r) for r in near_dedup.keep_one(docs).collect()) == sorted([(1, a), (1, b), (3, c)])
+
+
+def test_keys_too_many_to_broadcast_still_narrow_the_rows(make_docs, prose, monkeypatch):
+    texts = [f"{i:04d} {t}" for i, t in enumerate(prose(*[40] * 60))] + prose(*[50] * 20, seed=3) * 2
+    docs = make_docs(texts)
+    want = {tuple(r) for r in exact_dedup.duplicates(docs).collect()}
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
+    assert {tuple(r) for r in exact_dedup.duplicates(docs).collect()} == want and len(want) == 40
+    assert exact_dedup._hashed(docs, "doc_id", "text").count() == 40
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joins_with_a_bitmap_equal_plain_ones(spark, monkeypatch, how):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
+    left = spark.range(200).selectExpr("id % 90 as k", "id as v").unionByName(spark.range(1).selectExpr("null as k", "id as v"))
+    small = spark.range(0, 400, 3).selectExpr("id as k", "-id as w")
+    found, plain = tables.join_checked(left, small, "k", how), left.join(small, "k", how)
+    assert found.columns == plain.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
 def shingle_set(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(zip(*(words[i:] for i in range(size)), strict=False)) if len(words) >= size else frozenset([tuple(words)] if words else [])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import id_and_text, join_checked, materialize
+from tradesentry.llm.tables import id_and_text, join_checked, materialize, one_of_each
 from tradesentry.llm.words import WordHasher, mix, shingles, texts
 from tradesentry.operators.graph import components
 
@@ -245,6 +245,19 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest id."""
-    dropped = near_duplicates(docs, size, percent, doc_id, text).filter("doc_id != component_id")
-    return join_checked(docs, materialize(dropped.select(F.col("doc_id").alias(doc_id)).distinct()), doc_id, "left_anti")
+    """``docs`` with one row of each component, one with its smallest id.
+
+    Texts that share an id are told apart, so a text is dropped only for one
+    like it, and of rows that repeat both id and text one stays. Rows without
+    an id and texts without words all stay.
+    """
+    marked = docs.withColumn("_mark", F.xxhash64(text))
+    key = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.col("_mark").alias("mark")))
+    found = near_duplicates(marked.select(key.alias("key"), F.col(text).alias("text")), size, percent, "key", "text")
+    found = found.filter("n_shingles > 0").groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("rows"))
+    found = materialize(found)
+    columns = [F.col("doc_id.id").alias(doc_id), F.col("doc_id.mark").alias("_mark")]
+    dropped = found.filter("doc_id != component_id").select(columns)
+    repeated = found.filter("doc_id = component_id and rows > 1").select(columns)
+    kept = join_checked(marked, dropped, dropped.columns, "left_anti")
+    return one_of_each(kept, repeated).select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,14 @@ from tradesentry.llm import (
     language,
     mixing,
     near_dedup,
+    phrases,
+    spelling,
     toxicity,
     url_filter,
+    warc,
 )
 from tradesentry.llm.tables import id_bucket, join_checked, materialize, read
+from tradesentry.session import checkpoint_dir
 
 #: Rules for hosts and paths.
 URL_RULES = [
@@ -137,3 +142,31 @@ def encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mined_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What web archives of all pages hold, read back from them: each payload's size and digest, and who refers to whom.
+
+    Sizes and digests are those of the payloads as they were read; a page that
+    refers to another one's payload takes them from its headers.
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/archive-{uuid.uuid4().hex}"
+    warc.write(warc.pages_to_records(read(spark, tables_dir, "pages")), folder)
+    page = lambda c: F.nullif(F.replace(F.col(c), F.lit("urn:page:"), F.lit("")), F.lit("")).cast("bigint")
+    columns = ["record_id", "record_type", "refers_to"]
+    held = warc.read(spark, folder, [*columns, "payload"]).filter("record_type = 'response'")
+    held = held.select(*columns, F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    again = warc.read(spark, folder, [*columns, "payload_bytes", "payload_digest"]).filter("record_type = 'revisit'")
+    return held.unionByName(again).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents with the frequent ones that they are misspellings of."""
+    return spelling.variants(spelling.word_counts(read(spark, tables_dir, "documents"), slip=spelling.SLIP))

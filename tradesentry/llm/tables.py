@@ -13,6 +13,8 @@ BROADCAST_ROWS = 200_000
 #: Rows and bytes that Python workers get at a time.
 BATCH_ROWS = 1_000
 BATCH_BYTES = 4_000_000
+#: Bits, as a power of two, of the bitmap that stands for the keys of a larger table.
+BITMAP = 26
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,10 +41,47 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def few(table: DataFrame) -> bool:
+    """Whether a table of narrow rows is small enough for every executor."""
+    return table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
+def may_meet(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with a column ``_meets``, which is false only where no row of ``table`` has the same ``on``.
+
+    The keys of ``table`` set bits of a bitmap, which has the same size
+    however many there are and is all that is sent to the executors.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*on), 64 - BITMAP)
+    part, bit = F.shiftright(place, 15), place.bitwiseAND((1 << 15) - 1)
+    parts = table.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    meets = F.coalesce(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_part", part).join(F.broadcast(parts), "_part", "left").withColumn("_meets", meets).drop("_part", "_bits")
+
+
 def join_checked(left: DataFrame, small: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join with a materialized table of narrow rows: broadcast if it has few rows, else by a shuffle."""
-    few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return left.join(F.broadcast(small) if few else small, on, how)
+    """Join with a materialized table of narrow rows, of which ``left`` may meet few.
+
+    The table is broadcast if it has few rows. Otherwise a bitmap of its keys
+    is, and only rows of ``left`` that may have a match are shuffled.
+    """
+    if few(small):
+        return left.join(F.broadcast(small), on, how)
+    keys = [on] if isinstance(on, str) else on
+    marked = may_meet(left, small, keys)
+    met = marked.filter("_meets").drop("_meets").join(small, on, how)
+    if how in ("inner", "left_semi"):
+        return met
+    return met.unionByName(marked.filter("not _meets").drop("_meets"), allowMissingColumns=True).select(*met.columns)
+
+
+def one_of_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with one row for each key in ``repeated``, and all rows with other keys."""
+    if not repeated.limit(1).count():
+        return rows
+    once = join_checked(rows, repeated, repeated.columns, "left_semi").dropDuplicates(repeated.columns)
+    return join_checked(rows, repeated, repeated.columns, "left_anti").unionByName(once)
 
 
 def sample_ids(rows: DataFrame, label: str, per_label: int, seed: int = 7) -> DataFrame:
