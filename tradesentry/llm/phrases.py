@@ -43,6 +43,8 @@ STRETCH = 1_000_000
 HELD_HASHES = 4_000_000
 HELD_PHRASES = 300_000
 BURST = 2_000
+#: Phrases that are handed on at once.
+BATCH = 20_000
 
 #: Columns of the runs that tasks hand on.
 RUN = ["lang", "beginning", "phrase", "a"]
@@ -205,19 +207,25 @@ class PhraseTrie:
 
     def spill(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
         """Sorted runs of the largest subtrees, until only ``keep`` phrases are held."""
-        held = sum(self.sizes.values())
+        held, runs = sum(self.sizes.values()), ([], [], [], [])
         for root in sorted(self.sizes, key=self.sizes.get, reverse=True):
             if held <= keep:
-                return
+                break
             held -= self.sizes.pop(root)
-            run = sorted(([self.names[w] for w in p], times) for p, times in self.trees.pop(root).phrases(root[1:]))
-            columns = [
-                pa.array([root[0]] * len(run), pa.string()),
-                pa.array([" ".join(p[:2]) for p, _ in run], pa.string()),
-                pa.array([" ".join(p) for p, _ in run], pa.string()),
-                pa.array([times for _, times in run], pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, RUN)
+            for words, times in sorted(([self.names[w] for w in p], n) for p, n in self.trees.pop(root).phrases(root[1:])):
+                for column, value in zip(runs, (root[0], " ".join(words[:2]), " ".join(words), times), strict=True):
+                    column.append(value)
+            if len(runs[0]) > BATCH:
+                yield self._batch(runs)
+        yield self._batch(runs)
+
+    @staticmethod
+    def _batch(runs: tuple[list, list, list, list]) -> pa.RecordBatch:
+        kinds = pa.string(), pa.string(), pa.string(), pa.int64()
+        batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(runs, kinds, strict=True)], RUN)
+        for column in runs:
+            column.clear()
+        return batch
 
     def spill_if_full(self) -> Iterator[pa.RecordBatch]:
         if sum(self.sizes.values()) > self.held:
