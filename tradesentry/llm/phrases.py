@@ -43,6 +43,8 @@ STRETCH = 1_000_000
 HELD_HASHES = 4_000_000
 HELD_PHRASES = 300_000
 BURST = 2_000
+#: Phrases of separate stretches that are held before they go to the trie together.
+HELD_ROWS = 1_000_000
 #: Phrases that are handed on at once.
 BATCH = 20_000
 
@@ -232,36 +234,73 @@ class PhraseTrie:
             yield from self.spill(self.held // 2)
 
 
-def _count_stretch(trie: PhraseTrie, lang: str, some: Stretch, words: np.ndarray, pairs: np.ndarray) -> None:
-    keys = some.keys(1)
-    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    known = _frequent(words, keys)
-    spans = zip(some.starts[first].tolist(), some.ends[first].tolist(), known[first].tolist(), strict=True)
-    numbers = np.array([trie.number(some.data[a:b]) if often else -1 for a, b, often in spans], np.int64)[which]
-    linked = some.joined & known[1:] & known[:-1]
-    linked &= _frequent(pairs, some.keys(2))
-    whole = known
-    for size in range(1, LONGEST + 1):
-        if size > 1:
-            whole = whole[:-1] & linked[size - 2 :]
-        at = np.flatnonzero(whole)
+class PhraseBuffer:
+    """Phrases of several stretches, added to a trie together so that each is looked up there once."""
+
+    def __init__(self, trie: PhraseTrie, words: np.ndarray, pairs: np.ndarray):
+        self.trie, self.words, self.pairs = trie, words, pairs
+        self.langs: list[str] = []
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows = 0
+        self.held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def _hold(self, lang: int, numbers: np.ndarray, keys: np.ndarray) -> None:
+        """Hold runs of word numbers, given in columns, once for each key with how often it comes."""
+        _, one, times = np.unique(keys, return_index=True, return_counts=True)
+        phrases = np.full((len(one), LONGEST + 1), -1, np.int32)
+        phrases[:, 0] = lang
+        phrases[:, 1 : len(numbers) + 1] = numbers[:, one].T
+        self.held.append((keys[one], phrases, times))
+        self.rows += len(one)
+
+    def add(self, lang: str, some: Stretch) -> None:
+        """Take in all phrases of a stretch whose pairs are frequent, and its frequent words."""
+        if lang not in self.langs:
+            self.langs.append(lang)
+        keys = some.keys(1)
+        whole = known = _frequent(self.words, keys)
+        at = np.flatnonzero(known)
         if not len(at):
             return
-        _, one, times = np.unique(some.keys(size)[at], return_index=True, return_counts=True)
-        phrases = np.stack([numbers[at[one] + i] for i in range(size)], axis=1)
-        for phrase, count in zip(phrases.tolist(), times.tolist(), strict=True):
-            trie.add(lang, tuple(phrase), count)
+        _, first, which = np.unique(keys[at], return_index=True, return_inverse=True)
+        spans = zip(some.starts[at[first]].tolist(), some.ends[at[first]].tolist(), strict=True)
+        numbers = np.full(len(keys), -1, np.int32)
+        numbers[at] = np.array([self.trie.number(some.data[a:b]) for a, b in spans], np.int32)[which]
+        linked = some.joined & known[1:] & known[:-1] & _frequent(self.pairs, some.keys(2))
+        for size in range(1, LONGEST + 1):
+            if size > 1:
+                whole = whole[:-1] & linked[size - 2 :]
+            at = np.flatnonzero(whole)
+            if not len(at):
+                break
+            self._hold(self.langs.index(lang), np.stack([numbers[at + i] for i in range(size)]), some.keys(size)[at])
+        if self.rows > HELD_ROWS:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.held:
+            keys, phrases, times = (np.concatenate(part) for part in zip(*self.held, strict=True))
+            _, one, which = np.unique(keys, return_index=True, return_inverse=True)
+            totals = np.bincount(which, times).astype(np.int64).tolist()
+            sizes = (phrases[one] >= 0).sum(1).tolist()
+            for (lang, *phrase), size, count in zip(phrases[one].tolist(), sizes, totals, strict=True):
+                self.trie.add(self.langs[lang], tuple(phrase[: size - 1]), count)
+        self.clear()
 
 
 def _phrase_counts(words: np.ndarray, pairs: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, trie, totals = WordHasher(), PhraseTrie(), {}
+        buffer = PhraseBuffer(trie, words, pairs)
         for batch in batches:
             for lang, some in _stretches(batch, hasher):
                 totals[lang] = totals.get(lang, 0) + len(some.starts)
                 if len(some.starts):
-                    _count_stretch(trie, lang, some, words, pairs)
+                    buffer.add(lang, some)
                 yield from trie.spill_if_full()
+        buffer.flush()
         yield from trie.spill()
         nothing = pa.array([""] * len(totals), pa.string())
         columns = [pa.array(list(totals), pa.string()), nothing, nothing, pa.array(list(totals.values()), pa.int64())]
