@@ -251,6 +251,7 @@ def test_a_window_over_midnight_is_counted_whole(spark, scratch):
     alerts.start_alerts(stream, values, f"{folder}/out", f"{folder}/ck", every=None).awaitTermination()
     got = alerts.current_alerts(spark, f"{folder}/out").collect()
     assert [(r["rule"], r["start"].strftime("%d %H:%M:%S"), r["count"]) for r in got] == [("rate", "02 23:59:59", 4)]
+    assert _batches_run(f"{folder}/ck") == 3
 
 
 def test_late_requests_move_a_rate_entry_and_older_seconds_replace_nothing(spark, scratch):
@@ -277,6 +278,7 @@ def test_late_requests_move_a_rate_entry_and_older_seconds_replace_nothing(spark
     assert got[(10, "20240102100002-A")]["pv"] == "61"
     assert got[(1, "K")] == {"value": "2", "time": "20250102-100000"}
     assert {key[1] for key in got if key[0] == 13} == {"20240101-K", "20250102-K"}
+    assert _batches_run(f"{folder}/ck") == 2
     live = store_view(store_sink.read_file_store(spark, client_folder)).filter(F.size("fields") > 0)
     assert _store_of(live) == got
 
@@ -305,7 +307,11 @@ def _batches(spark, folder, *batches):
         rows = log_table(spark, values, arrival=t0 + dt.timedelta(hours=i))
         rows = rows.withColumn("record_id", F.col("record_id") + 1000 * i)
         rows.coalesce(1).write.parquet(f"{folder}/source/slice={i:05d}")
-    return files.replay_stream(spark, f"{folder}/source")
+    return files.replay_stream(spark, f"{folder}/source", 1)
+
+
+def _batches_run(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
 
 
 def test_a_second_split_over_two_batches_is_counted_whole(spark, scratch):
@@ -320,6 +326,7 @@ def test_a_second_split_over_two_batches_is_counted_whole(spark, scratch):
     ).awaitTermination()
     rows = stream_detectors.latest_updates(updates, f"{folder}/out", ["system", "cust_id", "event_time"]).collect()
     assert [(r["cust_id"], r["count"]) for r in rows] == [("K", 25)]
+    assert _batches_run(f"{folder}/ck") >= 2
 
 
 def test_rows_behind_the_watermark_are_dropped_and_reported(spark, scratch):
@@ -344,4 +351,4 @@ def test_rows_behind_the_watermark_are_dropped_and_reported(spark, scratch):
     )
     assert dropped >= 1
     seconds = {r["event_time"].hour for r in spark.read.parquet(f"{folder}/out").collect()}
-    assert seconds == {12}
+    assert seconds == {12} and _batches_run(f"{folder}/ck") >= 3

@@ -86,6 +86,14 @@ def live_store(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES)
     return store_jobs.current_store(spark, folder)
 
 
+def store_snapshots(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES) -> DataFrame:
+    """The result store of every day on which requests arrived, as one stream keeps them, from a replay of the log."""
+    folder = _run_folder(spark, "snapshots")
+    stream = _staged(spark, tables_dir, folder, slices)
+    store_jobs.start_store(stream, folder, f"{folder}/checkpoint", every=None, daily=True).awaitTermination()
+    return store_jobs.daily_stores(spark, folder)
+
+
 def live_alerts(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES) -> DataFrame:
     """The alerts of all five rules with each system's settings, as one stream keeps them, from a replay of the log."""
     folder = _run_folder(spark, "alerts")

@@ -18,12 +18,22 @@ from tradesentry.operators.detectors import window_start
 from tradesentry.plans import analytics
 from tradesentry.streaming import history
 from tradesentry.streaming.runner import run
+from tradesentry.streaming.versions import Table, Versions
 
-UPDATES_SCHEMA = "rule string, system string, cust_id string, start timestamp, count bigint, batch_id bigint"
+KEYS = ["rule", "system", "cust_id", "start"]
 
 
-def _updates(held: DataFrame, batch_id: int, values: dict[str, dict[str, str]]) -> DataFrame:
-    new = history.of_batch(held, batch_id)
+def _latest(updates: DataFrame) -> DataFrame:
+    return updates.groupBy(*KEYS).agg(F.max("count").alias("count"))
+
+
+TABLES = {
+    "requests": history.REQUESTS,
+    "alerts": Table("rule string, system string, cust_id string, start timestamp, count bigint", merge=_latest),
+}
+
+
+def _updates(held: DataFrame, new: DataFrame, values: dict[str, dict[str, str]]) -> DataFrame:
     customer = ["system", "cust_id"]
     by_time = history.once(history.touched(held, new.select(*customer, "event_day")))
     by_day = history.touched(held, new.select(*customer, "log_day"))
@@ -65,20 +75,21 @@ def start_alerts(
     them. ``every`` is the time between batches; ``None`` works off what is
     there and stops.
     """
-    history.begin(raw_stream.sparkSession, history.SCHEMA, f"{folder}/requests", history.DAYS)
-    history.begin(raw_stream.sparkSession, UPDATES_SCHEMA, f"{folder}/alerts")
+    versions = Versions(raw_stream.sparkSession, folder, TABLES)
+    versions.begin()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        held = history.add(batch, batch_id, f"{folder}/requests")
-        _updates(held, batch_id, values).write.mode("overwrite").parquet(f"{folder}/alerts/batch_id={batch_id}")
+    def write(rows: DataFrame, batch_id: int) -> None:
+        batch = versions.batch(batch_id)
+        held = batch.add("requests", history.dated(rows))
+        batch.add("alerts", _updates(held, batch.new(held), values))
+        batch.publish()
 
     return run(raw_stream, write, checkpoint, every=every, mode="append")
 
 
 def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every alert so far with its latest count: ``(alert_id, rule, system, cust_id, start, count)``."""
-    keys = ["rule", "system", "cust_id", "start"]
-    latest = spark.read.schema(UPDATES_SCHEMA).parquet(f"{folder}/alerts").groupBy(*keys).agg(F.max("count").alias("count"))
+    latest = _latest(Versions(spark, folder, TABLES).read("alerts"))
     of_day = F.col("rule").isin("clients", "servers")
     label = F.when(of_day, day_label(F.col("start"))).otherwise(second_label(F.col("start")))
-    return latest.select(F.concat_ws("|", "rule", "system", "cust_id", label).alias("alert_id"), *keys, "count")
+    return latest.select(F.concat_ws("|", "rule", "system", "cust_id", label).alias("alert_id"), *KEYS, "count")

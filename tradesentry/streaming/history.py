@@ -3,43 +3,30 @@
 A continuous job that counts must also count requests that arrive late, and
 count a redelivered one once. So each micro-batch is added to a requests table,
 and whatever the batch touched is computed again from there by the operators
-of the batch jobs. Only the days and customers in the batch are read. A batch
-has a folder of its own, which is written anew if the batch is repeated after
-a failure.
+of the batch jobs. Only the days and customers in the batch are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradesentry.operators import envelopes
+from tradesentry.streaming.versions import Table
 
 #: The days of a request as text, which partition the table; a request without the day has "none".
 DAYS = ("event_day", "log_day")
-SCHEMA = (
+REQUESTS = Table(
     "record_id bigint, system string, cust_id string, event_time timestamp, log_date date, func_id string, "
-    "client_ip string, server string, kafka_ts timestamp, event_day string, log_day string, batch_id bigint"
+    "client_ip string, server string, kafka_ts timestamp, event_day string, log_day string",
+    DAYS,
 )
 
 
-def begin(spark: SparkSession, schema: str, path: str, partitions: tuple[str, ...] = ()) -> None:
-    """Make sure that a table written batch by batch can be read before its first batch."""
-    empty = spark.createDataFrame([], schema).drop("batch_id")
-    empty.write.mode("append").partitionBy(*partitions).parquet(f"{path}/batch_id=-1")
-
-
-def add(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Add the usable requests of a batch of raw messages; returns the table up to this batch."""
+def dated(batch: DataFrame) -> DataFrame:
+    """The usable requests of a batch of raw messages, with their days."""
     days = [F.coalesce(F.to_date(c).cast("string"), F.lit("none")) for c in ("event_time", "log_date")]
-    dated = envelopes.requests(batch).withColumns(dict(zip(DAYS, days, strict=True)))
-    dated.hint("rebalance", *DAYS).write.mode("overwrite").partitionBy(*DAYS).parquet(f"{path}/batch_id={batch_id}")
-    return batch.sparkSession.read.schema(SCHEMA).parquet(path).filter(F.col("batch_id") <= batch_id)
-
-
-def of_batch(held: DataFrame, batch_id: int) -> DataFrame:
-    """The requests that batch ``batch_id`` brought."""
-    return held.filter(F.col("batch_id") == batch_id)
+    return envelopes.requests(batch).withColumns(dict(zip(DAYS, days, strict=True)))
 
 
 def touched(held: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,15 +6,19 @@ customers and days in the batch are computed again from the requests seen so
 far. A rate entry is named after its window's earliest request; if an earlier
 one arrives late, the entry under the old name is removed.
 
-What changes is logged by batch, and can be sent to a live key-value store
-through an injected client. A repeated batch writes the same again.
+What changes is logged, and can be sent to a live key-value store through an
+injected client. A repeated batch writes the same again. The log can also keep
+the store of every day: changes then hold from the day on which their requests
+arrived, and a request that comes through after those of later days changes
+the stores of all days since.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,46 +27,97 @@ from tradesentry.plans import jobs
 from tradesentry.sinks import store as store_sink
 from tradesentry.streaming import history
 from tradesentry.streaming.runner import run
+from tradesentry.streaming.versions import Batch, Table, Versions
 
-LOG_SCHEMA = "store_key string, fields map<string,string>, store_db int, batch_id bigint"
 LATEST_COUNT = STORE_DB["kcbp_latest_count"]
+#: The day from which changes hold where no store of each day is kept.
+ALWAYS = dt.date(1970, 1, 1)
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/store")
+def _last(log: DataFrame, *keys: str) -> DataFrame:
+    """The entry that counts for each key: ``keys`` with ``entry``, a struct of the other columns.
+
+    A customer's latest second may lie in another day than those of the last
+    batch, so there the later second counts, and elsewhere the later change.
+    """
+    order = F.struct(F.when(F.col("store_db") == LATEST_COUNT, F.col("fields")["time"]), "since", "batch_id")
+    return log.groupBy(*keys).agg(F.max_by(F.struct("fields", "batch_id"), order).alias("entry"))
+
+
+def _merged(log: DataFrame) -> DataFrame:
+    return _last(log, "store_key", "store_db", "since").select("store_key", "entry.*", "store_db", "since")
 
 
-def _view(log: DataFrame) -> DataFrame:
-    # A customer's latest second may lie in another day than those of the last
-    # batch, so there the later second counts, and elsewhere the later batch.
-    order = F.struct(F.when(F.col("store_db") == LATEST_COUNT, F.col("fields")["time"]), "batch_id")
-    view = log.groupBy("store_db", "store_key").agg(F.max_by("fields", order).alias("fields"))
+def _view(log: DataFrame, *days: str) -> DataFrame:
+    view = _last(log, *days, "store_db", "store_key").select(*days, "store_db", "store_key", "entry.fields")
     return view.filter(F.size("fields") > 0)
 
 
+TABLES = {
+    "requests": history.REQUESTS,
+    "days": Table("day date"),
+    "store": Table(
+        "store_key string, fields map<string,string>, batch_id bigint, since date, store_db int", ("store_db",), _merged
+    ),
+}
+
+
 def current_store(spark: SparkSession, folder: str) -> DataFrame:
     """The store as a reader sees it: ``(store_db, store_key, fields)``; removals are logged without fields."""
-    return _view(_log(spark, folder))
+    return _view(Versions(spark, folder, TABLES).read("store"))
+
+
+def daily_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """The store of each day on which requests arrived: ``(snapshot_date, store_db, store_key, fields)``.
+
+    All days are read as of the same batch. An entry appears under every day
+    from its own on.
+    """
+    versions = Versions(spark, folder, TABLES)
+    parts = versions.parts()
+    days = _days(versions.read("days", parts))
+    if not days:
+        return _view(versions.read("store", parts).withColumn("snapshot_date", F.lit(None).cast("date")), "snapshot_date")
+    # One row for each day from that on which a change holds; there are as many days as the stream has run.
+    later = F.filter(F.array(*map(F.lit, days)), lambda day: day >= F.col("since"))
+    return _view(versions.read("store", parts).withColumn("snapshot_date", F.explode(later)), "snapshot_date")
+
+
+def _days(table: DataFrame) -> list[dt.date]:
+    return sorted(r["day"] for r in table.select("day").distinct().collect())
 
 
-def _changes(held: DataFrame, batch_id: int) -> DataFrame:
-    """Store entries of all customers and days in a batch, and those that are no longer there."""
-    new = history.of_batch(held, batch_id)
+def _changes(held: DataFrame, batch: Batch, until: dt.date | None) -> DataFrame:
+    """Entries of all customers and days in a batch, and those that are no longer there, as of the end of a day."""
+    arrived = F.lit(True) if until is None else F.to_date("kafka_ts") <= F.lit(until)
+    held = held.filter(arrived)
+    new = batch.new(held)
     by_time = history.touched(held, new.select("system", "cust_id", "event_day"))
     by_day = history.touched(held, new.select("system", "cust_id", "log_day"))
     rates = jobs.rate_entries(history.once(by_time))
-    before = jobs.rate_entries(history.once(by_time.filter(F.col("batch_id") < batch_id)))
+    before = jobs.rate_entries(history.once(by_time.filter(F.col("part") != batch.name)))
     gone = before.join(rates, ["store_db", "store_key"], "left_anti")
     gone = gone.withColumn("fields", F.create_map().cast("map<string,string>"))
     found = jobs.count_entries(history.once(by_time)).unionByName(jobs.set_entries(by_day))
-    return found.unionByName(rates).unionByName(gone)
+    found = found.unionByName(rates).unionByName(gone)
+    return found.withColumns({"batch_id": F.lit(batch.number).cast("bigint"), "since": F.lit(until or ALWAYS)})
+
+
+def _is(db: int) -> Column:
+    return F.col("store_db") == db
 
 
 def _send(changed: DataFrame, log: DataFrame, client_factory: Callable[[], object]) -> None:
-    latest = F.col("store_db") == LATEST_COUNT
+    latest, entry = _is(LATEST_COUNT), ["store_db", "store_key", "fields"]
     counts = log.filter(latest).join(changed.select("store_db", "store_key"), ["store_db", "store_key"], "left_semi")
-    store_sink.upsert_hashes(changed.filter(~latest & (F.size("fields") > 0)).unionByName(_view(counts)), client_factory)
-    store_sink.delete_keys(changed.filter(F.size("fields") == 0), client_factory)
+    changed = _view_of_changes(changed)
+    present = changed.filter(~latest & (F.size("fields") > 0)).select(entry)
+    store_sink.upsert_hashes(present.unionByName(_view(counts)), client_factory)
+    store_sink.delete_keys(changed.filter(F.size("fields") == 0).select(entry), client_factory)
+
+
+def _view_of_changes(changed: DataFrame) -> DataFrame:
+    return _last(changed, "store_db", "store_key").select("store_db", "store_key", "entry.fields")
 
 
 def start_store(
@@ -71,21 +126,33 @@ def start_store(
     checkpoint: str,
     client_factory: Callable[[], object] | None = None,
     every: str | None = "30 seconds",
+    daily: bool = False,
 ) -> StreamingQuery:
     """Keep all eleven databases in ``folder`` from a stream of raw log messages.
 
-    ``every`` is the time between batches; ``None`` works off what is there and stops.
+    ``every`` is the time between batches; ``None`` works off what is there
+    and stops. With ``daily``, the store of each day can be read too.
     """
-    spark = raw_stream.sparkSession
-    history.begin(spark, history.SCHEMA, f"{folder}/requests", history.DAYS)
-    history.begin(spark, LOG_SCHEMA, f"{folder}/store", ("store_db",))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        held = history.add(batch, batch_id, f"{folder}/requests")
-        written = f"{folder}/store/batch_id={batch_id}"
-        _changes(held, batch_id).write.mode("overwrite").partitionBy("store_db").parquet(written)
-        if client_factory is not None:
-            log = _log(batch.sparkSession, folder).filter(F.col("batch_id") <= batch_id)
-            _send(log.filter(F.col("batch_id") == batch_id).drop("batch_id"), log, client_factory)
+    versions = Versions(raw_stream.sparkSession, folder, TABLES)
+    versions.begin()
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        batch = versions.batch(batch_id)
+        held = batch.add("requests", history.dated(rows))
+        days = [None]
+        if daily:
+            new = _days(batch.new(held).select(F.to_date("kafka_ts").alias("day")))
+            known = _days(versions.read("days", batch.before))
+            days = [d for d in sorted({*new, *known}) if new and d >= new[0]]
+            batch.add("days", versions.spark.createDataFrame([(d,) for d in new], "day date"))
+        changes = [_changes(held, batch, day) for day in days]
+        if changes:
+            found = changes[0]
+            for more in changes[1:]:
+                found = found.unionByName(more)
+            log = batch.add("store", found)
+            if client_factory is not None:
+                _send(batch.new(log), log, client_factory)
+        batch.publish()
 
     return run(raw_stream, write, checkpoint, every=every, mode="append")
