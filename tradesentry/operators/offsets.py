@@ -94,3 +94,85 @@ def unbroken_ranges(log_records: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     return ranges.select(
         *place, "first_offset", "last_offset", messages.alias("messages"), "missing_before", "first_ts", "last_ts"
     )
+
+
+# Arrival seconds and offsets of a topic partition that one task orders at a time.
+_MINUTE = 60_000_000
+_OFFSETS = 65_536
+_PARTITION = ["topic", "kafka_partition"]
+
+
+def _up_to(log: DataFrame, times: DataFrame) -> DataFrame:
+    """The greatest offset that had arrived by each of ``times``: ``(topic, kafka_partition, at, end_offset)``."""
+    when = F.unix_micros("at")
+    events = log.select(*_PARTITION, F.col("kafka_ts").alias("at"), F.col("kafka_offset").alias("offset"), F.lit(False).alias("asked"))
+    events = events.unionByName(times.select(*_PARTITION, "at", F.lit(None).cast("bigint").alias("offset"), F.lit(True).alias("asked")))
+    events = events.withColumns({"micros": when, "minute": F.floor(when / _MINUTE)})
+    before = Window.partitionBy(*_PARTITION).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = events.groupBy(*_PARTITION, "minute").agg(F.max("offset").alias("greatest"), F.max("asked").alias("wanted"))
+    minutes = minutes.withColumn("earlier", F.max("greatest").over(before)).filter("wanted")
+    within = Window.partitionBy(*_PARTITION, "minute").orderBy("micros").rangeBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn("within", F.max("offset").over(within)).filter("asked").distinct()
+    found = found.join(minutes, [*_PARTITION, "minute"])
+    return found.select(*_PARTITION, "at", F.greatest("within", "earlier").alias("end_offset"))
+
+
+def _places(log: DataFrame, offsets: DataFrame) -> DataFrame:
+    """For each of ``offsets``, how many smaller ones the log holds, and when the next one from there on arrived.
+
+    ``(topic, kafka_partition, offset, smaller, arrived)``; ``arrived`` is null after the last message.
+    """
+    held = log.groupBy(*_PARTITION, F.col("kafka_offset").alias("offset")).agg(F.min("kafka_ts").alias("ts"))
+    events = held.withColumn("held", F.lit(1)).unionByName(
+        offsets.select(*_PARTITION, "offset", F.lit(None).cast("timestamp").alias("ts"), F.lit(0).alias("held")).distinct()
+    )
+    message = F.when(F.col("held") == 1, F.struct("offset", "ts"))
+    events = events.withColumns({"block": F.floor(F.col("offset") / _OFFSETS), "message": message})
+    order = Window.partitionBy(*_PARTITION).orderBy("block")
+    blocks = events.groupBy(*_PARTITION, "block").agg(
+        F.sum("held").alias("n"), F.min("message").alias("first"), F.min("held").alias("least")
+    )
+    blocks = blocks.withColumns(
+        {
+            "earlier": F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "later": F.min("first").over(order.rowsBetween(1, Window.unboundedFollowing)),
+        }
+    ).filter("least = 0")
+    within = Window.partitionBy(*_PARTITION, "block").orderBy("offset")
+    found = events.withColumns(
+        {
+            "smaller": F.coalesce(F.sum("held").over(within.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "next": F.min("message").over(within.rangeBetween(0, Window.unboundedFollowing)),
+        }
+    ).filter("held = 0")
+    found = found.join(blocks.select(*_PARTITION, "block", "earlier", "later"), [*_PARTITION, "block"])
+    return found.select(
+        *_PARTITION, "offset", (F.col("smaller") + F.col("earlier")).alias("smaller"), F.coalesce("next", "later")["ts"].alias("arrived")
+    )
+
+
+def commit_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
+    """How far each consumer group was behind the log at each of its commits.
+
+    ``pending`` counts the different offsets from the committed one to the
+    last that had arrived; ``waiting_seconds`` is how long the first of them
+    had waited. Topic partitions are cut by minute and by blocks of offsets, so
+    no task orders a whole one.
+    """
+    log = log.select(*_PARTITION, "kafka_offset", "kafka_ts")
+    keys = ["consumer_group", *_PARTITION, "committed_at"]
+    commits = commits.groupBy(*keys).agg(F.max("committed_offset").alias("committed_offset"))
+    ends = _up_to(log, commits.select(*_PARTITION, F.col("committed_at").alias("at")).distinct())
+    commits = commits.join(ends.withColumnRenamed("at", "committed_at"), [*_PARTITION, "committed_at"], "left").checkpoint()
+    after = (F.col("end_offset") + 1).alias("offset")
+    asked = commits.select(*_PARTITION, F.col("committed_offset").alias("offset"))
+    asked = asked.unionByName(commits.filter("end_offset is not null").select(*_PARTITION, after))
+    places = _places(log, asked).checkpoint()
+    first = places.select(*_PARTITION, F.col("offset").alias("committed_offset"), F.col("smaller").alias("done"), "arrived")
+    last = places.select(*_PARTITION, (F.col("offset") - 1).alias("end_offset"), F.col("smaller").alias("all"))
+    found = commits.join(first, [*_PARTITION, "committed_offset"], "left").join(last, [*_PARTITION, "end_offset"], "left")
+    pending = F.greatest(F.coalesce(F.col("all") - F.col("done"), F.lit(0)), F.lit(0)).cast("bigint")
+    waited = F.floor((F.unix_micros("committed_at") - F.unix_micros("arrived")) / 1_000_000)
+    return found.withColumn("pending", pending).select(
+        *keys, "committed_offset", "end_offset", "pending", F.when(F.col("pending") > 0, waited).alias("waiting_seconds")
+    )

@@ -139,3 +139,34 @@ def limit_curve(counts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("groups").over(above), F.lit(0)).alias("alerts"),
         F.coalesce(F.sum("peaks").over(above), F.lit(0)).alias("customers"),
     )
+
+
+def first_raised(requests: DataFrame) -> DataFrame:
+    """When each alert's rule first applied, by order of arrival: ``(alert_id, rule, system, cust_id, raised_at)``.
+
+    A rule with limit ``n`` applies once the group's request ``n + 1`` has
+    arrived, or for addresses and servers the first request with the value
+    ``n + 1``. Only groups over the limit give a row.
+    """
+    time, day, hour = F.col("event_time"), F.col("log_date"), F.hour("event_time")
+    once = F.col("record_id").cast("string")
+    # Group, rank that raises the alert, what is ranked, and whether a request takes part.
+    groups = {
+        "burst": (second_label(time), BURST_LIMIT + 1, once, time.isNotNull()),
+        "offhours": (second_label(time), 1, once, (hour > OFF_HOURS[0]) & (hour < OFF_HOURS[1])),
+        "rate": (second_label(window_start(time, BATCH_SECONDS)), RATE_LIMIT + 1, once, time.isNotNull()),
+        "clients": (day_label(day), CLIENT_LIMIT + 1, F.col("client_ip"), day.isNotNull() & F.col("client_ip").isNotNull()),
+        "servers": (day_label(day), SERVER_LIMIT + 1, F.col("server"), day.isNotNull() & F.col("server").isNotNull()),
+    }
+    claims = [
+        F.when(
+            counts,
+            F.struct(F.lit(rule).alias("rule"), alert_id(rule, label).alias("alert_id"), F.lit(rank).alias("rank"), item.alias("item")),
+        )
+        for rule, (label, rank, item, counts) in groups.items()
+    ]
+    keys = ["alert_id", "rule", "system", "cust_id", "rank"]
+    claimed = requests.select("system", "cust_id", "kafka_ts", F.inline(F.array_compact(F.array(*claims))))
+    arrived = claimed.groupBy(*keys, "item").agg(F.min("kafka_ts").alias("raised_at"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("raised_at", "item"))
+    return arrived.withColumn("place", place).filter(F.col("place") == F.col("rank")).select(*keys[:4], "raised_at")

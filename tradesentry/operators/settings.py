@@ -8,6 +8,8 @@ one, then the built-in default.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,3 +102,43 @@ def per_system(values: dict[str, dict[str, str]], name: str, cast=str) -> Column
         value = F.lit(cast(settings[name]))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr
+
+
+# For each system and setting name, since when (None: from the start) which value has been valid.
+Timeline = dict[str, dict[str, list[tuple[dt.datetime | None, str]]]]
+
+
+def timeline(history: DataFrame) -> Timeline:
+    """The values that :func:`effective_settings` would have given at any time, latest first.
+
+    The edit history is made by people and small; it is read once.
+    """
+    edits = history.filter(F.col("setting_name").isin(*DEFAULT_SETTINGS)).select(
+        "setting_name", "scope", "setting_value", "updated_at", normalized_value(F.col("setting_name"), F.col("setting_value")).alias("value")
+    )
+    made: dict[tuple[str, str], dict[dt.datetime, str | None]] = {}
+    for row in sorted(edits.collect(), key=lambda r: (r["updated_at"], r["setting_value"] is not None, r["setting_value"] or "")):
+        made.setdefault((row["setting_name"], row["scope"]), {})[row["updated_at"]] = row["value"]
+    found: Timeline = {system: {} for system in defaults.SYSTEMS}
+    for system in defaults.SYSTEMS:
+        for name, default in DEFAULT_SETTINGS.items():
+            own, overall = made.get((name, system), {}), made.get((name, "*"), {})
+            values, now = [(None, default)], {"own": None, "overall": None}
+            for at in sorted({*own, *overall}):
+                now["own"], now["overall"] = own.get(at, now["own"]), overall.get(at, now["overall"])
+                value = now["own"] or now["overall"] or default
+                if value != values[0][1]:
+                    values.insert(0, (at, value))
+            found[system][name] = values
+    return found
+
+
+def valid_at(values: Timeline, name: str, time: Column) -> Column:
+    """The text of setting ``name`` that each row's ``system`` had at ``time``."""
+    found = F.lit(None).cast("string")
+    for system, names in values.items():
+        value = F.lit(names[name][-1][1])
+        for since, text in reversed(names[name][:-1]):
+            value = F.when(time >= F.lit(since), F.lit(text)).otherwise(value)
+        found = F.when(F.col("system") == system, value).otherwise(found)
+    return found

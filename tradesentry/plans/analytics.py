@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesentry.operators import detectors, envelopes, graph, profiles, rules, scoring, settings, sketches
+from tradesentry.operators import detectors, envelopes, episodes, graph, profiles, rules, scoring, settings, sketches
 from tradesentry.plans import jobs, operations
+from tradesentry.session import checkpoint_dir
 from tradesentry.sources import tables
 
 
@@ -156,6 +157,57 @@ def alert_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behind.select("alert_id", "record_id", "rule", *fields, *position)
 
 
+def recheck_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that were missed or understated because requests lay in quarantine for wrongly cased names.
+
+    Only customers with repaired requests are judged again.
+    """
+    checkpoint_dir(spark)
+    log = tables.log_records(spark, tables_dir)
+    repaired = envelopes.repaired(log).select(*envelopes.REQUEST_COLUMNS).checkpoint()
+    customers = repaired.select("system", "cust_id").distinct()
+    before = envelopes.requests(log).join(customers, ["system", "cust_id"], "left_semi").checkpoint()
+    value = F.col("value").cast("bigint")
+    old = jobs.unified_alerts(before).select("alert_id", value.alias("old_value"))
+    new = jobs.unified_alerts(before.unionByName(repaired)).select("alert_id", "rule", "system", "cust_id", value.alias("new_value"))
+    raised = new.join(old, "alert_id", "left").filter(F.col("old_value").isNull() | (F.col("new_value") > F.col("old_value")))
+    raised = raised.checkpoint()
+    behind = rules.evidence(repaired, raised).groupBy("alert_id").agg(F.count(F.lit(1)).alias("repaired"))
+    return raised.join(behind, "alert_id").select("alert_id", "rule", "system", "cust_id", "old_value", "new_value", "repaired")
+
+
+def rate_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a customer sent more than 50 requests within any 30 seconds."""
+    return episodes.rate_episodes(detectors.second_counts(_requests(spark, tables_dir, jobs.PER_SECOND)))
+
+
+def alerts_with_settings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of all five rules over the full history, each judged by the settings of its own time."""
+    values = settings.timeline(tables.detector_settings(spark, tables_dir))
+    history = operations.written_history(spark, tables_dir)
+    setting = lambda name, time="start": settings.valid_at(values, name, F.col(time))
+    counts = detectors.second_counts(history).withColumnRenamed("event_time", "start").withColumn("seconds", F.lit(1))
+    slot, hour = F.split("limit_value", "-"), F.hour("start")
+    off_hours = counts.withColumn("limit_value", setting("timeslot"))
+    off_hours = off_hours.filter((hour > slot[0].try_cast("bigint")) & (hour < slot[1].try_cast("bigint")))
+    length = F.nullif(setting("batchDuration", "event_time").try_cast("bigint"), F.lit(0))
+    timed = history.filter("system != 'kcbp' and event_time is not null").withColumn("seconds", length).filter("seconds is not null")
+    timed = timed.withColumn("start", detectors.window_start(F.col("event_time"), F.col("seconds")))
+    found = {
+        "burst": (counts, "highHrequency"),
+        "rate": (timed.groupBy("system", "cust_id", "start", "seconds").agg(F.count(F.lit(1)).alias("count")), "rps"),
+    }
+    for rule, spread, name in (("clients", detectors.client_spread, "cip"), ("servers", detectors.server_spread, "sip")):
+        days = spread(history).withColumn("start", F.col("log_date").cast("timestamp")).withColumn("seconds", F.lit(86_400))
+        found[rule] = days, name
+    parts = [off_hours.withColumn("rule", F.lit("offhours"))]
+    for rule, (groups, name) in found.items():
+        judged = groups.withColumns({"rule": F.lit(rule), "limit_value": setting(name)})
+        parts.append(judged.filter(F.col("count") > F.col("limit_value").try_cast("bigint")))
+    columns = ["rule", "system", "cust_id", "start", F.col("seconds").cast("bigint").alias("seconds"), "count", "limit_value"]
+    return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts])
+
+
 def limit_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and alerted customers that every possible limit of a rule would have given over the full history."""
     history = operations.written_history(spark, tables_dir)

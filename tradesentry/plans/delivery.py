@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradesentry.operators import rules
 from tradesentry.plans import jobs
 from tradesentry.session import checkpoint_dir
 from tradesentry.sinks import http
@@ -62,3 +63,13 @@ def alert_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
         "new_status",
         (~http.succeeded(F.col("new_status"))).alias("undelivered"),
     )
+
+
+def alert_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each alert took from the arrival of the request that tripped its rule to its first delivery."""
+    columns = ("system", "cust_id", "event_time", "log_date", "client_ip", "server", "kafka_ts")
+    raised = rules.first_raised(jobs._requests(spark, tables_dir, columns))
+    arrived = read_table(spark, tables_dir, "alert_deliveries").filter(http.succeeded(F.col("status")))
+    arrived = arrived.groupBy("alert_id").agg(F.min("attempted_at").alias("delivered_at"))
+    delay = F.floor((F.unix_micros("delivered_at") - F.unix_micros("raised_at")) / 1_000_000)
+    return raised.join(arrived, "alert_id", "left").withColumn("delay_seconds", delay)

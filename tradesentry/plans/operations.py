@@ -98,6 +98,12 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group was behind the log at each of its offset commits."""
+    checkpoint_dir(spark)
+    return offsets.commit_lag(tables.consumer_offsets(spark, tables_dir), _raw(spark, tables_dir))
+
+
 def offset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unbroken offset ranges that the log holds per topic partition, and the gaps between them."""
     return offsets.unbroken_ranges(_raw(spark, tables_dir))
