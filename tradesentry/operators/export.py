@@ -56,8 +56,11 @@ def _object(fields: dict[str, Column]) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
 
 
-def to_envelopes(requests: DataFrame, system: str) -> DataFrame:
-    """``(record_id, message_key, message)``: each request as a JSON envelope of ``system``'s dialect."""
+def to_envelopes(requests: DataFrame, system: str, *keep: str) -> DataFrame:
+    """``(record_id, message_key, message)``: each request as a JSON envelope of ``system``'s dialect.
+
+    ``keep`` names further columns to carry along.
+    """
     normal, dims = _field_sets(system)
     envelope = F.struct(
         F.lit(_LOG_TYPE_OF[system]).alias("logTypeName"),
@@ -68,4 +71,5 @@ def to_envelopes(requests: DataFrame, system: str) -> DataFrame:
         "record_id",
         F.col("cust_id").alias("message_key"),
         F.to_json(envelope).alias("message"),
+        *keep,
     )

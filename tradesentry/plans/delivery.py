@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradesentry.operators import rules
+from tradesentry.operators import export, rules
 from tradesentry.plans import jobs
 from tradesentry.session import checkpoint_dir
-from tradesentry.sinks import http
+from tradesentry.sinks import http, publish
 from tradesentry.sources.tables import read_table
 
 # Session settings naming the alert endpoint (for example http://alerts.example/notify)
 # and the shared folder in which deliveries are recorded across runs.
 ALERT_URL_SETTING = "tradesentry.alerts.url"
 DELIVERIES_SETTING = "tradesentry.alerts.deliveries"
+# Session setting naming the folder of text files that numbered messages are published to.
+PUBLISH_SETTING = "tradesentry.publish.target"
+
+
+def endpoint(spark: SparkSession) -> tuple[str, Callable[[], http.Transport]]:
+    """The configured alert endpoint and a way to post to it; without one every post fails."""
+    url = spark.conf.get(ALERT_URL_SETTING, None)
+    return (url, http.urllib_transport) if url else ("unconfigured", lambda: http.unconfigured_transport)
 
 
 def _post(spark: SparkSession, messages: DataFrame) -> DataFrame:
     folder = spark.conf.get(DELIVERIES_SETTING, None) or f"{checkpoint_dir(spark)}/deliveries-{uuid.uuid4().hex}"
-    url = spark.conf.get(ALERT_URL_SETTING, None)
-    if url:
-        return http.post_alerts(messages, url, http.urllib_transport, folder)
-    return http.post_alerts(messages, "unconfigured", lambda: http.unconfigured_transport, folder)
+    return http.post_alerts(messages, *endpoint(spark), folder)
 
 
 def post_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +79,20 @@ def alert_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrived = arrived.groupBy("alert_id").agg(F.min("attempted_at").alias("delivered_at"))
     delay = F.floor((F.unix_micros("delivered_at") - F.unix_micros("raised_at")) / 1_000_000)
     return raised.join(arrived, "alert_id", "left").withColumn("delay_seconds", delay)
+
+
+def publish_once(spark: SparkSession, tables_dir: str, system: str = "fuyi") -> DataFrame:
+    """Publish the requests as numbered messages of one dialect, each once, and return them as the target holds them.
+
+    The target is the folder of text files that the session setting
+    ``tradesentry.publish.target`` names; a run over the same log adds nothing.
+    """
+    target = spark.conf.get(PUBLISH_SETTING, None) or f"{checkpoint_dir(spark)}/published-{uuid.uuid4().hex}"
+    requests = jobs._requests(spark, tables_dir).filter(F.col("event_time").isNotNull())
+    messages = export.to_envelopes(requests, system, "kafka_ts")
+    messages = publish.numbered(messages).select("record_id", "message_key", "message_no", "message").checkpoint()
+    publish.publish_missing(messages, target)
+    there = publish.read_published(spark.read.text(target))
+    return messages.select("record_id", "message_key", "message_no").join(there, ["message_key", "message_no"]).select(
+        "record_id", "message_key", "message_no", "message"
+    )

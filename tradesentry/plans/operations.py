@@ -15,6 +15,7 @@ from tradesentry.operators import envelopes, export, offsets, quality, records,
 from tradesentry.plans import jobs
 from tradesentry.session import checkpoint_dir
 from tradesentry.sources import tables
+from tradesentry.streaming import ingest
 
 # --- archive replay and backfill -------------------------------------------
 
@@ -219,8 +220,15 @@ def day_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests in quarantined messages whose only fault is the letter case of their type or field names."""
-    return envelopes.repaired(tables.log_records(spark, tables_dir))
+    """The requests moved out of quarantine because their messages' only fault was the letter case of names.
+
+    The log is ingested into a requests table and a quarantine first; these
+    are the requests that the one gains and the other loses.
+    """
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/quarantine/{uuid.uuid4().hex}"
+    ingest.write_log(_raw(spark, tables_dir), f"{folder}/requests", f"{folder}/quarantine")
+    ingest.repair_quarantine(spark, f"{folder}/quarantine", f"{folder}/repairs")
+    return ingest.read_repairs(spark, f"{folder}/repairs")
 
 
 # --- export -----------------------------------------------------------------

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradesentry.operators import settings
+from tradesentry.plans import delivery
 from tradesentry.session import checkpoint_dir, use_wall_clock
 from tradesentry.sources import files, tables
 from tradesentry.streaming import alerts, detectors, ingest, preview, store_jobs
+from tradesentry.streaming import delivery as alert_delivery
 from tradesentry.streaming.runner import run
 
 REPLAY_SLICES = 8
@@ -103,6 +105,20 @@ def live_alerts(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES
     return alerts.current_alerts(spark, folder)
 
 
+def live_alert_delivery(spark: SparkSession, tables_dir: str, slices: int = LARGE_SLICES) -> DataFrame:
+    """Every alert of a replayed log with its deliveries: posted from the stream unless earlier runs delivered it.
+
+    Posts go to the endpoint in the session setting ``tradesentry.alerts.url``.
+    """
+    folder = _run_folder(spark, "deliveries")
+    stream = _staged(spark, tables_dir, folder, slices)
+    earlier = tables.read_table(spark, tables_dir, "alert_deliveries")
+    alert_delivery.start_delivery(
+        stream, earlier, *delivery.endpoint(spark), folder, f"{folder}/checkpoint", every=None
+    ).awaitTermination()
+    return alert_delivery.deliveries(spark, folder)
+
+
 def raw_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten raw messages of each 30-second arrival batch."""
     return preview.batch_preview(tables.read_table(spark, tables_dir, "log_records"))

@@ -76,6 +76,11 @@ def attempts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{RESULT_SCHEMA}, run string").parquet(folder)
 
 
+def attempted(messages: DataFrame, base_url: str, transport_factory: Callable[[], Transport]) -> DataFrame:
+    """The attempts to post ``(alert_id, query, body)``. Every action on the result posts: write it once and read that."""
+    return messages.select("alert_id", "query", "body").mapInPandas(_deliver(base_url, transport_factory), RESULT_SCHEMA)
+
+
 def post_alerts(messages: DataFrame, base_url: str, transport_factory: Callable[[], Transport], folder: str) -> DataFrame:
     """Post each alert that ``folder`` does not show as delivered, once, and store the attempts there.
 
@@ -89,7 +94,7 @@ def post_alerts(messages: DataFrame, base_url: str, transport_factory: Callable[
     spark.createDataFrame([], RESULT_SCHEMA).write.parquet(f"{folder}/run={run}-start")
     delivered = attempts(spark, folder).filter("delivered").select("alert_id").distinct()
     due = messages.select("alert_id", "query", "body").dropDuplicates(["alert_id"]).join(delivered, "alert_id", "left_anti")
-    due.mapInPandas(_deliver(base_url, transport_factory), RESULT_SCHEMA).write.parquet(f"{folder}/run={run}")
+    attempted(due, base_url, transport_factory).write.parquet(f"{folder}/run={run}")
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/run={run}")
 
 

@@ -23,7 +23,12 @@ REQUESTS_SCHEMA = (
     "kafka_ts timestamp, system string, log_date date, batch_id bigint"
 )
 QUARANTINE_SCHEMA = (
-    "record_id bigint, topic string, kafka_partition int, kafka_offset bigint, reason string, value string, batch_id bigint"
+    "record_id bigint, topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, reason string, "
+    "value string, batch_id bigint"
+)
+REPAIRS_SCHEMA = (
+    "record_id bigint, reason string, system string, cust_id string, event_time timestamp, log_date date, func_id string, "
+    "client_ip string, server string, kafka_ts timestamp"
 )
 
 
@@ -48,6 +53,7 @@ def _write_batch(requests_path: str, quarantine_path: str):
                 "topic",
                 "kafka_partition",
                 "kafka_offset",
+                "kafka_ts",
                 envelopes.reason_of(F.col("reject_code")).alias("reason"),
                 "value",
             ).distinct()
@@ -86,14 +92,48 @@ def start_ingest(
     return writer.start()
 
 
-def read_requests(spark: SparkSession, requests_path: str) -> DataFrame:
-    """The requests table written by the ingest stream, each message once (pruned by system and log_date)."""
-    return spark.read.schema(REQUESTS_SCHEMA).parquet(requests_path).select(*envelopes.REQUEST_COLUMNS).distinct()
+def write_log(log_records: DataFrame, requests_path: str, quarantine_path: str) -> None:
+    """Ingest a whole log table at once, into the tables that the stream would write."""
+    _write_batch(requests_path, quarantine_path)(log_records, 0)
+
+
+def read_repairs(spark: SparkSession, repairs_path: str) -> DataFrame:
+    """The requests that :func:`repair_quarantine` found, each once, with the reason for which they had been rejected."""
+    return spark.read.schema(REPAIRS_SCHEMA).parquet(repairs_path).distinct()
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The rejected messages written by the ingest stream, each once."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop("batch_id").distinct()
+def read_requests(spark: SparkSession, requests_path: str, repairs_path: str | None = None) -> DataFrame:
+    """The requests table written by the ingest stream, each message once (pruned by system and log_date).
+
+    ``repairs_path`` adds the requests repaired from quarantine.
+    """
+    held = spark.read.schema(REQUESTS_SCHEMA).parquet(requests_path).select(*envelopes.REQUEST_COLUMNS)
+    if repairs_path:
+        held = held.unionByName(read_repairs(spark, repairs_path).drop("reason"))
+    return held.distinct()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, repairs_path: str | None = None) -> DataFrame:
+    """The rejected messages written by the ingest stream, each once, without those repaired if ``repairs_path`` is given."""
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop("batch_id", "kafka_ts").distinct()
+    if repairs_path:
+        held = held.join(read_repairs(spark, repairs_path).select("record_id"), "record_id", "left_anti")
+    return held
+
+
+def repair_quarantine(spark: SparkSession, quarantine_path: str, repairs_path: str) -> None:
+    """Move messages whose only fault is the letter case of names from the quarantine to the requests.
+
+    The move is one write: a message leaves the quarantine and joins the
+    requests by being in the repairs, which both readers look at. So it is in
+    exactly one of the two at any time, also if a run stops halfway; the next
+    one moves what is left. Messages quarantined later are moved by later runs.
+    """
+    spark.createDataFrame([], REPAIRS_SCHEMA).write.mode("append").parquet(repairs_path)
+    done = spark.read.schema(REPAIRS_SCHEMA).parquet(repairs_path).select("record_id").distinct()
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).drop("batch_id").distinct()
+    held = held.join(done, "record_id", "left_anti")
+    envelopes.repaired(held).write.mode("append").parquet(repairs_path)
 
 
 def compact_requests(spark: SparkSession, requests_path: str, compacted_path: str) -> None:
