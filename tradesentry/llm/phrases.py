@@ -1,10 +1,11 @@
 """Collocations: phrases whose words keep company far more than their parts do elsewhere.
 
 Most word sequences of a corpus occur once or twice, and a phrase cannot be
-more frequent than its parts. So two passes count hashes of words, then of
-word pairs, and set a bit for each that is frequent, in a bitmap of fixed size.
-Only phrases all of whose pairs have their bit are then counted by their text.
-A bit that two hashes share lets a rare phrase through, which its count drops.
+more frequent than its parts. So one pass for each length counts hashes of
+phrases whose parts are frequent, and sets a bit for each that is frequent
+itself, in a bitmap of fixed size. Only phrases with their bit are then counted
+by their text. A bit that two hashes share lets a rare phrase through, which
+its count drops.
 
 Those are counted in a HAT-trie: word numbers lead through a shallow trie to
 hash tables with the rest of the phrase; a table that grows too large bursts
@@ -82,6 +83,13 @@ class Stretch:
             keys = mix(keys * np.uint64(3) + self.hashes[i : i + count])
         return keys
 
+    def within(self, size: int) -> np.ndarray:
+        """Whether each run of ``size`` words lies within a piece."""
+        whole = np.ones(len(self.hashes), bool)
+        for i in range(min(size, len(self.hashes)) - 1):
+            whole = whole[:-1] & self.joined[i:]
+        return whole[: max(0, len(self.hashes) - size + 1)]
+
 
 def _stretches(batch: pa.RecordBatch, hasher: WordHasher) -> Iterator[tuple[str, Stretch]]:
     """The texts of a batch by language, cut between pieces into stretches of bounded size.
@@ -109,8 +117,8 @@ def _frequent(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _hash_counts(size: int, words: np.ndarray | None):
-    """Counts of hashes of runs of one or two words; of two only if ``words`` has a bit for both."""
+def _hash_counts(size: int, bits: np.ndarray):
+    """Counts of hashes of runs of ``size`` words whose beginning and end, one word shorter, have their bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held = WordHasher(), [np.zeros(0, np.uint64)]
@@ -123,9 +131,9 @@ def _hash_counts(size: int, words: np.ndarray | None):
         for batch in batches:
             for _, some in _stretches(batch, hasher):
                 keys = some.keys(size)
-                if size > 1:
-                    known = _frequent(words, some.keys(1))
-                    keys = keys[some.joined & known[1:] & known[:-1]] if len(keys) else keys
+                if size > 1 and len(keys):
+                    parts = _frequent(bits, some.keys(size - 1))
+                    keys = keys[some.within(size) & parts[1:] & parts[:-1]]
                 held.append(keys)
                 if sum(map(len, held)) > HELD_HASHES:
                     yield counted()
@@ -134,16 +142,19 @@ def _hash_counts(size: int, words: np.ndarray | None):
     return run
 
 
-def _bitmap(texts: DataFrame, size: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A bit for each hash of ``size`` words that occurs often enough; its size does not depend on the texts."""
-    counts = texts.mapInArrow(_hash_counts(size, words), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("key", 64 - BITMAP)
-    often = counts.filter(F.col("n") >= MIN_COUNT).select(
-        F.shiftright(place, PART).alias("part"), place.bitwiseAND((1 << PART) - 1).alias("bit")
-    )
+def _bitmap(texts: DataFrame) -> np.ndarray:
+    """A bit for the hash of each frequent word and phrase; the size does not depend on the texts."""
     bits = np.zeros((1 << (BITMAP - PART), 1 << (PART - 3)), np.uint8)
-    for part, some in often.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
-        bits[part] = np.frombuffer(some, np.uint8)
+    place = F.shiftrightunsigned("key", 64 - BITMAP)
+    for size in range(1, LONGEST + 1):
+        counts = texts.mapInArrow(_hash_counts(size, bits.ravel()), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+        often = counts.filter(F.col("n") >= MIN_COUNT).select(
+            F.shiftright(place, PART).alias("part"), place.bitwiseAND((1 << PART) - 1).alias("bit")
+        )
+        found = often.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect()
+        bits = bits.copy()
+        for part, some in found:
+            bits[part] |= np.frombuffer(some, np.uint8)
     return bits.ravel()
 
 
@@ -237,8 +248,8 @@ class PhraseTrie:
 class PhraseBuffer:
     """Phrases of several stretches, added to a trie together so that each is looked up there once."""
 
-    def __init__(self, trie: PhraseTrie, words: np.ndarray, pairs: np.ndarray):
-        self.trie, self.words, self.pairs = trie, words, pairs
+    def __init__(self, trie: PhraseTrie, bits: np.ndarray):
+        self.trie, self.bits = trie, bits
         self.langs: list[str] = []
         self.clear()
 
@@ -256,26 +267,25 @@ class PhraseBuffer:
         self.rows += len(one)
 
     def add(self, lang: str, some: Stretch) -> None:
-        """Take in all phrases of a stretch whose pairs are frequent, and its frequent words."""
+        """Take in all words and phrases of a stretch that have their bits."""
         if lang not in self.langs:
             self.langs.append(lang)
         keys = some.keys(1)
-        whole = known = _frequent(self.words, keys)
-        at = np.flatnonzero(known)
+        at = np.flatnonzero(_frequent(self.bits, keys))
         if not len(at):
             return
         _, first, which = np.unique(keys[at], return_index=True, return_inverse=True)
         spans = zip(some.starts[at[first]].tolist(), some.ends[at[first]].tolist(), strict=True)
         numbers = np.full(len(keys), -1, np.int32)
         numbers[at] = np.array([self.trie.number(some.data[a:b]) for a, b in spans], np.int32)[which]
-        linked = some.joined & known[1:] & known[:-1] & _frequent(self.pairs, some.keys(2))
         for size in range(1, LONGEST + 1):
-            if size > 1:
-                whole = whole[:-1] & linked[size - 2 :]
-            at = np.flatnonzero(whole)
-            if not len(at):
-                break
-            self._hold(self.langs.index(lang), np.stack([numbers[at + i] for i in range(size)]), some.keys(size)[at])
+            keys = some.keys(size)
+            # A hash may share its bit; a phrase with a word that has none is not frequent.
+            at = np.flatnonzero(some.within(size) & _frequent(self.bits, keys)) if len(keys) else []
+            runs = np.stack([numbers[at + i] for i in range(size)]) if len(at) else np.zeros((size, 0), np.int32)
+            known = (runs >= 0).all(0)
+            if known.any():
+                self._hold(self.langs.index(lang), runs[:, known], keys[at][known])
         if self.rows > HELD_ROWS:
             self.flush()
 
@@ -290,10 +300,10 @@ class PhraseBuffer:
         self.clear()
 
 
-def _phrase_counts(words: np.ndarray, pairs: np.ndarray):
+def _phrase_counts(bits: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, trie, totals = WordHasher(), PhraseTrie(), {}
-        buffer = PhraseBuffer(trie, words, pairs)
+        buffer = PhraseBuffer(trie, bits)
         for batch in batches:
             for lang, some in _stretches(batch, hasher):
                 totals[lang] = totals.get(lang, 0) + len(some.starts)
@@ -316,9 +326,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     and empty texts hold no words; repeated rows count as often as they come.
     """
     texts = _labelled(docs, text, lang)
-    words = _bitmap(texts, 1)
-    pairs = _bitmap(texts, 2, words)
-    runs = texts.mapInArrow(_phrase_counts(words, pairs), "lang string, beginning string, phrase string, a bigint")
+    runs = texts.mapInArrow(_phrase_counts(_bitmap(texts)), "lang string, beginning string, phrase string, a bigint")
     merged = runs.repartition("lang", "beginning").groupBy("lang", "beginning", "phrase").agg(F.sum("a").alias("a"))
     return merged.filter(F.col("a") >= MIN_COUNT).drop("beginning")
 
