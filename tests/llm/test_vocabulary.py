@@ -89,6 +89,8 @@ def test_collocations_match_brute_force(make_docs, monkeypatch, top, stretch, bu
     monkeypatch.setattr(phrases, "STRETCH", stretch)
     monkeypatch.setattr(phrases, "BURST", burst)
     monkeypatch.setattr(phrases, "HELD_PHRASES", 5 * burst)
+    monkeypatch.setattr(phrases, "HELD_ROWS", burst)
+    monkeypatch.setattr(phrases, "HELD_WORDS", 2 * burst)
     draw = random.Random(6)
     words = ["New", "york", "city", "ÉTÉ", "x", "x", "of", "the", "a\tb"]
     ends = [" ", " ", " ", "  ", ", ", ".\n", "\t"]

@@ -1,10 +1,10 @@
 """Collocations: phrases whose words keep company far more than their parts do elsewhere.
 
 Most word sequences of a corpus occur once or twice, and a phrase cannot be
-more frequent than its parts. So one pass for each length counts hashes of
-phrases whose parts are frequent, and sets a bit for each that is frequent
-itself, in a bitmap of fixed size. Only phrases with their bit are then counted
-by their text. A bit that two hashes share lets a rare phrase through, which
+more frequent than its parts. So one pass for each length but the last counts
+hashes of phrases whose parts are frequent, and sets a bit for each that is
+frequent itself, in a bitmap of fixed size. Only phrases whose parts have their
+bits are then counted by their text. A bit that two hashes share lets a rare phrase through, which
 its count drops.
 
 Those are counted in a HAT-trie: word numbers lead through a shallow trie to
@@ -17,10 +17,13 @@ two words of their phrases.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from copy import copy
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +39,22 @@ LONGEST = 4
 MIN_COUNT = 30
 #: Percent of a phrase's occurrences that a longer one must have to replace it.
 COVERED = 80
-#: Bits of the bitmap of frequent hashes, as a power of two; Spark builds it in parts of 2 ** 15 bits.
+#: Bits of the bitmap of frequent hashes and of each of its parts, as powers of two.
 BITMAP = 26
 PART = 15
+#: Hashes that are counted apart in each part, as a power of two, and the most that a task counts of one.
+PLACE = 21
+MOST = (1 << (32 - PLACE)) - 1
 #: Bytes of text and hashes handled at once, phrases held by a task, and entries of a table before it bursts.
 STRETCH = 1_000_000
 HELD_HASHES = 4_000_000
-HELD_PHRASES = 300_000
-BURST = 2_000
+HELD_PHRASES = 1_000_000
+BURST = 10_000
 #: Phrases of separate stretches that are held before they go to the trie together.
 HELD_ROWS = 1_000_000
+#: Bits of a word's number, and numbered words after which a task starts anew; a stretch may add as many again.
+WORD_BITS = 21
+HELD_WORDS = 1_000_000
 #: Phrases that are handed on at once.
 BATCH = 20_000
 
@@ -75,6 +84,13 @@ class Stretch:
         self.hashes = hasher.reader(codes)(self.starts, self.ends)
         self.label = np.uint64(label & 0xFFFFFFFFFFFFFFFF)
 
+    def part(self, begin: int, end: int) -> Stretch:
+        """The words from ``begin`` to ``end``, with those that a phrase may reach beyond."""
+        some, end = copy(self), end + LONGEST - 1
+        some.starts, some.ends, some.hashes = self.starts[begin:end], self.ends[begin:end], self.hashes[begin:end]
+        some.joined = self.joined[begin : end - 1]
+        return some
+
     def keys(self, size: int) -> np.ndarray:
         """A hash of the language and each run of ``size`` words."""
         count = max(0, len(self.hashes) - size + 1)
@@ -117,24 +133,35 @@ def _frequent(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _candidates(some: Stretch, size: int, bits: np.ndarray) -> np.ndarray:
+    """Whether each run of words lies within a piece, and its beginning and end, one word shorter, have their bits."""
+    parts = _frequent(bits, some.keys(size - 1))
+    return some.within(size) & parts[1:] & parts[:-1]
+
+
 def _hash_counts(size: int, bits: np.ndarray):
-    """Counts of hashes of runs of ``size`` words whose beginning and end, one word shorter, have their bits."""
+    """Counts of the candidates of ``size`` words by the first digits of their hash, packed by part of the bitmap."""
+    ends = np.arange(1, 1 << (BITMAP - PART), dtype=np.uint64) << np.uint64(PLACE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, held = WordHasher(), [np.zeros(0, np.uint64)]
+        hasher, held = WordHasher(), []
 
         def counted() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            held[:] = [held[0][:0]]
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            places, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *held]), return_counts=True)
+            held.clear()
+            bounds = np.r_[0, np.searchsorted(places, ends.astype(np.uint32)), len(places)]
+            packed = (places << np.uint32(32 - PLACE)) | np.minimum(counts, MOST).astype(np.uint32)
+            parts = np.flatnonzero(np.diff(bounds))
+            offsets = np.r_[bounds[parts], len(places)].astype(np.int32) * 4
+            column = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)])
+            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), column], ["part", "packed"])
 
         for batch in batches:
             for _, some in _stretches(batch, hasher):
                 keys = some.keys(size)
                 if size > 1 and len(keys):
-                    parts = _frequent(bits, some.keys(size - 1))
-                    keys = keys[some.within(size) & parts[1:] & parts[:-1]]
-                held.append(keys)
+                    keys = keys[_candidates(some, size, bits)]
+                held.append((keys >> np.uint64(64 - PLACE - BITMAP + PART)).astype(np.uint32))
                 if sum(map(len, held)) > HELD_HASHES:
                     yield counted()
         yield counted()
@@ -142,16 +169,25 @@ def _hash_counts(size: int, bits: np.ndarray):
     return run
 
 
+def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bits of each part, whose counts come one after another."""
+    counts = np.zeros(1 << PLACE, np.int64)
+    rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    for part, some in groupby(rows, lambda row: row[0].as_py()):
+        counts[:] = 0
+        for _, packed in some:
+            packed = np.frombuffer(packed.as_buffer(), np.uint32)
+            counts[packed >> np.uint32(32 - PLACE)] += packed & np.uint32(MOST)
+        bits = np.packbits((counts >= MIN_COUNT).reshape(1 << PART, -1).any(1), bitorder="little")
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits.tobytes()])], ["part", "bits"])
+
+
 def _bitmap(texts: DataFrame) -> np.ndarray:
-    """A bit for the hash of each frequent word and phrase; the size does not depend on the texts."""
+    """A bit for the hash of each frequent word and phrase but the longest; the size does not depend on the texts."""
     bits = np.zeros((1 << (BITMAP - PART), 1 << (PART - 3)), np.uint8)
-    place = F.shiftrightunsigned("key", 64 - BITMAP)
-    for size in range(1, LONGEST + 1):
-        counts = texts.mapInArrow(_hash_counts(size, bits.ravel()), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        often = counts.filter(F.col("n") >= MIN_COUNT).select(
-            F.shiftright(place, PART).alias("part"), place.bitwiseAND((1 << PART) - 1).alias("bit")
-        )
-        found = often.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect()
+    for size in range(1, LONGEST):
+        counts = texts.mapInArrow(_hash_counts(size, bits.ravel()), "part int, packed binary")
+        found = counts.repartition("part").sortWithinPartitions("part").mapInArrow(_often, "part int, bits binary").collect()
         bits = bits.copy()
         for part, some in found:
             bits[part] |= np.frombuffer(some, np.uint8)
@@ -159,158 +195,167 @@ def _bitmap(texts: DataFrame) -> np.ndarray:
 
 
 class Subtree:
-    """Counts of phrases with a common beginning: a hash table, or after bursting a subtree for each next word."""
+    """Counts of phrases with a common beginning, in a hash table that bursts into one for each next word.
+
+    A phrase is given by what follows its first word, packed in one number.
+    """
 
-    __slots__ = ("below", "rest", "times")
+    __slots__ = ("below", "counts", "shift")
 
-    def __init__(self) -> None:
-        self.rest: dict[tuple[int, ...], int] = {}
+    def __init__(self, shift: int = (LONGEST - 2) * WORD_BITS) -> None:
+        self.counts: dict[int, int] = {}
         self.below: dict[int, Subtree] | None = None
-        self.times = 0
+        #: Where the next word lies in a packed phrase; negative after the last one.
+        self.shift = shift
 
-    def add(self, rest: tuple[int, ...], times: int) -> bool:
-        """Count a phrase, given what follows the common beginning; whether it is new."""
+    def add(self, phrases: Iterable[tuple[int, int]]) -> int:
+        """Count phrases, given with their occurrences; how many are new."""
         if self.below is None:
-            new = rest not in self.rest
-            self.rest[rest] = self.rest.get(rest, 0) + times
-            if len(self.rest) > BURST:
-                held, self.rest, self.below = self.rest, {}, {}
-                for phrase, count in held.items():
-                    self.add(phrase, count)
+            counts, before = self.counts, len(self.counts)
+            for phrase, times in phrases:
+                counts[phrase] = counts.get(phrase, 0) + times
+            new = len(counts) - before
+            if len(counts) > BURST and self.shift >= 0:
+                self.counts, self.below = {}, {}
+                self.add(sorted(counts.items()))
             return new
-        if rest:
-            if rest[0] not in self.below:
-                self.below[rest[0]] = Subtree()
-            return self.below[rest[0]].add(rest[1:], times)
-        new = not self.times
-        self.times += times
+        new = 0
+        for word, some in groupby(phrases, lambda phrase: phrase[0] >> self.shift):
+            if word not in self.below:
+                self.below[word] = Subtree(self.shift - WORD_BITS)
+            new += self.below[word].add(some)
         return new
 
-    def phrases(self, beginning: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
-        """All phrases with their counts."""
-        if self.times:
-            yield beginning, self.times
-        for rest, times in self.rest.items():
-            yield beginning + rest, times
-        for word, subtree in (self.below or {}).items():
-            yield from subtree.phrases((*beginning, word))
+    def tables(self) -> Iterator[dict[int, int]]:
+        """All hash tables of the subtree."""
+        yield self.counts
+        for subtree in (self.below or {}).values():
+            yield from subtree.tables()
+
+
+def _totals(roots: np.ndarray, rests: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases in order, each once, with the sum of their occurrences."""
+    order = np.lexsort((rests, roots))
+    roots, rests = roots[order], rests[order]
+    first = np.flatnonzero(np.r_[True, (roots[1:] != roots[:-1]) | (rests[1:] != rests[:-1])][: len(roots)])
+    return roots[first], rests[first], np.add.reduceat(times[order], first) if len(first) else times[:0]
 
 
 class PhraseTrie:
     """Counts of phrases by language and first word; the largest subtrees leave when there are too many."""
 
-    def __init__(self, held: int | None = None):
-        self.held = held or HELD_PHRASES
-        self.numbers: dict[bytes, int] = {}
-        self.names: list[str] = []
-        self.trees: dict[tuple[str, int], Subtree] = {}
-        self.sizes: dict[tuple[str, int], int] = {}
-
-    def number(self, word: bytes) -> int:
-        if word not in self.numbers:
-            self.numbers[word] = len(self.names)
-            self.names.append(word.decode())
-        return self.numbers[word]
-
-    def add(self, lang: str, phrase: tuple[int, ...], times: int) -> None:
-        root = lang, phrase[0]
-        if root not in self.trees:
-            self.trees[root], self.sizes[root] = Subtree(), 0
-        self.sizes[root] += self.trees[root].add(phrase[1:], times)
-
-    def spill(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        """Sorted runs of the largest subtrees, until only ``keep`` phrases are held."""
-        held, runs = sum(self.sizes.values()), ([], [], [], [])
-        for root in sorted(self.sizes, key=self.sizes.get, reverse=True):
-            if held <= keep:
-                break
-            held -= self.sizes.pop(root)
-            for words, times in sorted(([self.names[w] for w in p], n) for p, n in self.trees.pop(root).phrases(root[1:])):
-                for column, value in zip(runs, (root[0], " ".join(words[:2]), " ".join(words), times), strict=True):
-                    column.append(value)
-            if len(runs[0]) > BATCH:
-                yield self._batch(runs)
-        yield self._batch(runs)
-
-    @staticmethod
-    def _batch(runs: tuple[list, list, list, list]) -> pa.RecordBatch:
-        kinds = pa.string(), pa.string(), pa.string(), pa.int64()
-        batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(runs, kinds, strict=True)], RUN)
-        for column in runs:
-            column.clear()
-        return batch
-
-    def spill_if_full(self) -> Iterator[pa.RecordBatch]:
-        if sum(self.sizes.values()) > self.held:
-            yield from self.spill(self.held // 2)
-
-
-class PhraseBuffer:
-    """Phrases of several stretches, added to a trie together so that each is looked up there once."""
-
-    def __init__(self, trie: PhraseTrie, bits: np.ndarray):
-        self.trie, self.bits = trie, bits
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
         self.langs: list[str] = []
-        self.clear()
-
-    def clear(self) -> None:
-        self.rows = 0
-        self.held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def _hold(self, lang: int, numbers: np.ndarray, keys: np.ndarray) -> None:
-        """Hold runs of word numbers, given in columns, once for each key with how often it comes."""
-        _, one, times = np.unique(keys, return_index=True, return_counts=True)
-        phrases = np.full((len(one), LONGEST + 1), -1, np.int32)
-        phrases[:, 0] = lang
-        phrases[:, 1 : len(numbers) + 1] = numbers[:, one].T
-        self.held.append((keys[one], phrases, times))
-        self.rows += len(one)
-
-    def add(self, lang: str, some: Stretch) -> None:
-        """Take in all words and phrases of a stretch that have their bits."""
+        self.trees: dict[int, Subtree] = {}
+        self.sizes: dict[int, int] = {}
+        self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.forget_words()
+
+    def forget_words(self) -> None:
+        #: Word numbers; 0 stands for no word.
+        self.numbers: dict[bytes, int] = {b"": 0}
+
+    def add(self, lang: str, some: Stretch) -> Iterator[pa.RecordBatch]:
+        """Take in all words and phrases of a stretch that have their bits; gives runs that leave meanwhile."""
         if lang not in self.langs:
             self.langs.append(lang)
+        for begin in range(0, len(some.starts), HELD_WORDS):
+            if len(self.numbers) > HELD_WORDS:
+                self.flush()
+                yield from self.spill()
+                self.forget_words()
+            self._wait(self.langs.index(lang) << WORD_BITS, some.part(begin, begin + HELD_WORDS), HELD_WORDS)
+            if sum(len(part[0]) for part in self.waiting) > HELD_ROWS:
+                self.flush()
+                if sum(self.sizes.values()) > HELD_PHRASES:
+                    yield from self.spill(HELD_PHRASES // 2)
+
+    def _wait(self, lang: int, some: Stretch, count: int) -> None:
+        """Hold phrases that begin with one of the first ``count`` words, each once with its occurrences."""
         keys = some.keys(1)
         at = np.flatnonzero(_frequent(self.bits, keys))
-        if not len(at):
-            return
         _, first, which = np.unique(keys[at], return_index=True, return_inverse=True)
         spans = zip(some.starts[at[first]].tolist(), some.ends[at[first]].tolist(), strict=True)
-        numbers = np.full(len(keys), -1, np.int32)
-        numbers[at] = np.array([self.trie.number(some.data[a:b]) for a, b in spans], np.int32)[which]
-        for size in range(1, LONGEST + 1):
-            keys = some.keys(size)
+        known = [self.numbers.setdefault(some.data[a:b], len(self.numbers)) for a, b in spans]
+        numbers = np.zeros(len(keys), np.int64)
+        numbers[at] = np.array(known, np.int64)[which]
+        own = np.bincount(numbers[:count], minlength=1)
+        words = np.flatnonzero(own[1:]) + 1
+        roots, rests = [words[:0]], [words[:0]]
+        for size in range(2, LONGEST + 1):
+            if len(numbers) < size:
+                break
+            often = _candidates(some, size, self.bits)
+            if size < LONGEST:
+                often &= _frequent(self.bits, some.keys(size))
             # A hash may share its bit; a phrase with a word that has none is not frequent.
-            at = np.flatnonzero(some.within(size) & _frequent(self.bits, keys)) if len(keys) else []
-            runs = np.stack([numbers[at + i] for i in range(size)]) if len(at) else np.zeros((size, 0), np.int32)
-            known = (runs >= 0).all(0)
-            if known.any():
-                self._hold(self.langs.index(lang), runs[:, known], keys[at][known])
-        if self.rows > HELD_ROWS:
-            self.flush()
+            at = np.flatnonzero(often[:count])
+            for i in range(size):
+                at = at[numbers[at + i] > 0]
+            roots.append(lang + numbers[at])
+            rests.append(sum(numbers[at + i] << (LONGEST - 1 - i) * WORD_BITS for i in range(1, size)))
+        roots, rests = np.concatenate(roots), np.concatenate(rests)
+        self.waiting += [(lang + words, np.zeros_like(words), own[words]), _totals(roots, rests, np.ones_like(roots))]
 
     def flush(self) -> None:
-        if self.held:
-            keys, phrases, times = (np.concatenate(part) for part in zip(*self.held, strict=True))
-            _, one, which = np.unique(keys, return_index=True, return_inverse=True)
-            totals = np.bincount(which, times).astype(np.int64).tolist()
-            sizes = (phrases[one] >= 0).sum(1).tolist()
-            for (lang, *phrase), size, count in zip(phrases[one].tolist(), sizes, totals, strict=True):
-                self.trie.add(self.langs[lang], tuple(phrase[: size - 1]), count)
-        self.clear()
+        """Count the phrases that wait, so that each is looked up in the trie once."""
+        if not self.waiting:
+            return
+        roots, rests, times = _totals(*(np.concatenate(part) for part in zip(*self.waiting, strict=True)))
+        self.waiting = []
+        phrases = zip(rests.tolist(), times.tolist(), strict=True)
+        begins = np.flatnonzero(np.r_[True, roots[1:] != roots[:-1]][: len(roots)])
+        for root, count in zip(roots[begins].tolist(), np.diff(begins, append=len(roots)).tolist(), strict=True):
+            if root not in self.trees:
+                self.trees[root], self.sizes[root] = Subtree(), 0
+            self.sizes[root] += self.trees[root].add(islice(phrases, count))
+
+    def spill(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
+        """Sorted runs of the largest subtrees, until only ``keep`` phrases are held."""
+        held, leaving, some = sum(self.sizes.values()), [], 0
+        words = list(self.numbers)
+        ranks = np.empty(len(words), np.int64)
+        ranks[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
+        names = pa.array([None, *(word.decode() for word in sorted(words)[1:])], pa.string())
+        for root in sorted(self.sizes, key=self.sizes.get, reverse=True):
+            if held <= keep:
+                break
+            size = self.sizes.pop(root)
+            leaving.append((root, size, self.trees.pop(root)))
+            held, some = held - size, some + size
+            if some > BATCH:
+                yield self._run(leaving, ranks, names)
+                leaving, some = [], 0
+        if leaving:
+            yield self._run(leaving, ranks, names)
+
+    def _run(self, leaving: list[tuple[int, int, Subtree]], ranks: np.ndarray, names: pa.Array) -> pa.RecordBatch:
+        """Subtrees as one run, in the order of languages, then words."""
+        tables = [table for _, _, tree in leaving for table in tree.tables()]
+        total = sum(size for _, size, _ in leaving)
+        rests = np.fromiter(chain.from_iterable(tables), np.int64, total)
+        times = np.fromiter(chain.from_iterable(table.values() for table in tables), np.int64, total)
+        roots = np.repeat([root for root, _, _ in leaving], [size for _, size, _ in leaving])
+        last = (1 << WORD_BITS) - 1
+        columns = [roots & last, *(rests >> i * WORD_BITS & last for i in range(LONGEST - 2, -1, -1))]
+        columns = [ranks[column] for column in columns]
+        langs = roots >> WORD_BITS
+        order = np.lexsort((*columns[::-1], langs))
+        parts = [names.take(pa.array(column[order])) for column in columns]
+        beginning, phrase = (pc.binary_join_element_wise(*some, " ", null_handling="skip") for some in (parts[:2], parts))
+        lang = pa.array(self.langs, pa.string()).take(pa.array(langs[order]))
+        return pa.RecordBatch.from_arrays([lang, beginning, phrase, pa.array(times[order])], RUN)
 
 
 def _phrase_counts(bits: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, trie, totals = WordHasher(), PhraseTrie(), {}
-        buffer = PhraseBuffer(trie, bits)
+        hasher, trie, totals = WordHasher(), PhraseTrie(bits), {}
         for batch in batches:
             for lang, some in _stretches(batch, hasher):
                 totals[lang] = totals.get(lang, 0) + len(some.starts)
-                if len(some.starts):
-                    buffer.add(lang, some)
-                yield from trie.spill_if_full()
-        buffer.flush()
+                yield from trie.add(lang, some)
+        trie.flush()
         yield from trie.spill()
         nothing = pa.array([""] * len(totals), pa.string())
         columns = [pa.array(list(totals), pa.string()), nothing, nothing, pa.array(list(totals.values()), pa.int64())]
