@@ -4,8 +4,8 @@ Most word sequences of a corpus occur once or twice, and a phrase cannot be
 more frequent than its parts. So one pass for each length but the last counts
 hashes of phrases whose parts are frequent, and sets a bit for each that is
 frequent itself, in a bitmap of fixed size. Only phrases whose parts have their
-bits are then counted by their text. A bit that two hashes share lets a rare phrase through, which
-its count drops.
+bits are then counted by their text. A bit that two hashes share lets a rare
+phrase through, which its count drops.
 
 Those are counted in a HAT-trie: word numbers lead through a shallow trie to
 hash tables with the rest of the phrase; a table that grows too large bursts
@@ -46,7 +46,7 @@ PART = 15
 PLACE = 21
 MOST = (1 << (32 - PLACE)) - 1
 #: Bytes of text and hashes handled at once, phrases held by a task, and entries of a table before it bursts.
-STRETCH = 1_000_000
+STRETCH = 500_000
 HELD_HASHES = 4_000_000
 HELD_PHRASES = 1_000_000
 BURST = 10_000
@@ -63,10 +63,8 @@ RUN = ["lang", "beginning", "phrase", "a"]
 _MARK = re.compile(b"[" + re.escape(MARKS) + b"]")
 
 
-def _table(characters: bytes) -> np.ndarray:
-    table = np.zeros(256, bool)
-    table[list(characters)] = True
-    return table
+#: For each byte whether it belongs to a word (1), a mark (2) or neither.
+_KINDS = bytes(2 if c in MARKS else c not in SPACES for c in range(256))
 
 
 class Stretch:
@@ -74,13 +72,15 @@ class Stretch:
 
     def __init__(self, label: int, data: bytes, hasher: WordHasher):
         self.data, codes = data, np.frombuffer(data, np.uint8)
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
         inside = np.zeros(len(codes) + 2, bool)
-        inside[1:-1] = ~_table(MARKS + SPACES)[codes]
+        inside[1:-1] = kinds == 1
         self.starts = np.flatnonzero(inside[1:] & ~inside[:-1])
         self.ends = np.flatnonzero(inside[:-1] & ~inside[1:])
-        marks = np.concatenate(([0], np.cumsum(_table(MARKS)[codes])))
         #: Whether each word but the last is followed by the next within its piece.
-        self.joined = marks[self.starts[1:]] == marks[self.ends[:-1]]
+        self.joined = np.ones(len(self.starts) + 1, bool)
+        self.joined[np.searchsorted(self.starts, np.flatnonzero(kinds == 2))] = False
+        self.joined = self.joined[1:-1]
         self.hashes = hasher.reader(codes)(self.starts, self.ends)
         self.label = np.uint64(label & 0xFFFFFFFFFFFFFFFF)
 
@@ -152,8 +152,8 @@ def _hash_counts(size: int, bits: np.ndarray):
             bounds = np.r_[0, np.searchsorted(places, ends.astype(np.uint32)), len(places)]
             packed = (places << np.uint32(32 - PLACE)) | np.minimum(counts, MOST).astype(np.uint32)
             parts = np.flatnonzero(np.diff(bounds))
-            offsets = np.r_[bounds[parts], len(places)].astype(np.int32) * 4
-            column = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)])
+            offsets = (np.r_[bounds[parts], len(places)] * packed.itemsize).astype(np.int32)
+            column = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
             return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), column], ["part", "packed"])
 
         for batch in batches:
