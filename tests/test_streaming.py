@@ -178,6 +178,35 @@ def test_archive_files_replay_with_line_numbers(spark, scratch):
     assert rejected == {2: "bad_json", 4: "bad_json"}
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, scratch):
+    folder = _folder(scratch, "blocks")
+    os.makedirs(f"{folder}/logs/more")
+    # Made-up lines of many lengths, some empty, with both kinds of line ends.
+    ends = ["\n", "\r\n"]
+    files_ = {
+        "a.log": "".join("é" * (i % 37) + f"{i}" * (i % 3) + ends[i % 2] for i in range(3000)),
+        "more/b.log": "x\ry\n\n\nlast without end",
+        "more/c.log": "",
+        "more/d.log": "\n" * 2000,
+    }
+    want = set()
+    for name, text in files_.items():
+        with open(f"{folder}/logs/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+        lines = text.removesuffix("\n").split("\n") if text else []
+        want |= {(name, i, line.removesuffix("\r")) for i, line in enumerate(lines, 1)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = files.read_log_lines(spark, f"{folder}/logs")
+        assert read.select(F.spark_partition_id()).distinct().count() > 20
+        rows = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(rows) == len(want)
+    assert {(r["file_path"].split("/logs/")[1], r["line_no"], r["line"]) for r in rows} == want
+
+
 def test_console_preview_runs_over_a_replay(spark, scratch, tables_small):
     from tradesentry.streaming import preview
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradesentry.session import use_wall_clock
+from tradesentry.session import checkpoint_dir, use_wall_clock
 
 LOG_RECORD_SCHEMA = (
     "record_id bigint, topic string, kafka_partition int, kafka_offset bigint, "
@@ -15,6 +15,9 @@ LOG_RECORD_SCHEMA = (
 # Files in which each slice of a replay is written and read.
 FILES_PER_SLICE = 8
 
+# Blocks of log files (one for each 128 MB, or smaller file) whose line counts are sent to every executor.
+BROADCAST_BLOCKS = 500_000
+
 
 def read_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Lines of log files under ``path`` as ``(file_path, line)``.
@@ -31,18 +34,29 @@ def read_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFr
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the log files under ``path`` as ``(file_path, line_no, line)``, numbered from 1.
 
-    Line numbers need a file's lines in order, so each file is read whole by
-    one task and split there; rotated log files are bounded in size, and the
-    files themselves are spread over all tasks. An empty last line (a file
-    ending in a newline) is not a line.
+    Large files are read by many tasks, a block each. A first pass counts the
+    lines of each block; those of the blocks before it in the file, added to a
+    line's place in its own, give its number. A line ends in a newline, with
+    or without a carriage return before it; what follows the last newline is
+    a line unless it is empty.
     """
     use_wall_clock(spark)
-    whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")
+    # Tasks read their lines in order, and both passes share one list of blocks and tasks.
+    lines = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r$", "").alias("line"),
     )
-    body = F.regexp_replace("text", r"\r?\n$", "")
-    numbered = whole.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-    return numbered.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    checkpoint_dir(spark)
+    blocks = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    skipped = F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1
+    blocks = blocks.select("file_path", "block", skipped.alias("skipped")).checkpoint()
+    if blocks.count() <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    numbered = lines.join(blocks, ["file_path", "block"])
+    return numbered.select("file_path", (F.col("place") + F.col("skipped")).alias("line_no"), "line")
 
 
 def stage_for_replay(
