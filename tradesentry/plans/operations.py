@@ -204,9 +204,13 @@ def _parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every field of every parsable message as ``(record_id, section, field, value)``."""
-    flat = quality.flatten_fields(_parsed_messages(spark, tables_dir).select("record_id", "env"))
-    return flat.select("record_id", "section", "field", "value").distinct()
+    """Every field of every parsable message as ``(record_id, section, field, value)``.
+
+    A message that was stored repeatedly counts once. Repeats are dropped
+    before parsing, so each message is shuffled whole, not field by field.
+    """
+    once = tables.log_records(spark, tables_dir).select("record_id", "value").dropDuplicates(["record_id"])
+    return quality.flatten_fields(envelopes.parse_sections(once)).select("record_id", "section", "field", "value")
 
 
 def field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
