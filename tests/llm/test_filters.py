@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tradesentry.llm import credentials, host_quality, language, toxicity, url_filter
+from tradesentry.llm import credentials, host_quality, language, tables, toxicity, url_filter
 
 
 def measured(text):
@@ -63,6 +63,36 @@ def test_url_rules(spark, url, rule, verdict):
     assert url_filter.judge(pages, rules.limit(0)).filter("rule is null").count() == 2
 
 
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_url_rules_match_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    draw = random.Random(8)
+
+    def some(parts, join, most):
+        return join.join(draw.choice(parts) for _ in range(draw.randint(1, most)))
+
+    # Made-up hosts and paths of few parts, so that many rules fit a URL.
+    rules = {f"{some(['a', 'b', 'ab'], '.', 3)}/{some(['x', 'y/', 'é'], '', 3)}": draw.choice(["allow", "block"]) for _ in range(60)}
+    pages = [(some(["a", "b", "ab", "A"], ".", 4), "/" + some(["x", "y/", "é"], "", 5)) for _ in range(300)]
+
+    def best(host, path):
+        fitting = [
+            rule for rule in rules
+            if f".{host.lower()}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/"):])
+        ]
+        return max(fitting, key=lambda rule: (len(rule), rule), default=None)
+
+    rows = [(i, f"http://{host}{path}?q=/x") for i, (host, path) in enumerate(pages)]
+    found = url_filter.judge(
+        spark.createDataFrame(rows, "page_id int, url string"), spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    )
+    want = {i: best(*page) for i, page in enumerate(pages)}
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in found.collect()} == {
+        i: (rule, rules.get(rule, "allow")) for i, rule in want.items()
+    }
+    assert sum(rule is not None for rule in want.values()) > 100
+
+
 def made_up(kind, draw):
     """A made-up credential that no service ever gave out."""
     if kind == "access":

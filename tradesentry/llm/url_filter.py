@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradesentry.llm.tables import few, materialize
+
 #: Hex digits of a digest on which URLs and rules meet.
 SHORT = 8
 
@@ -51,13 +53,15 @@ def judge(
     verdict. Every row of ``pages`` gives one row, repeated ones too.
     """
     rules = rules.filter("rule is not null").select("rule", F.col("verdict").alias("ruling"))
-    rules = rules.withColumn("digest", F.sha2("rule", 256)).withColumn("short", F.substring("digest", 1, SHORT))
+    rules = materialize(rules.withColumn("digest", F.sha2("rule", 256)).withColumn("short", F.substring("digest", 1, SHORT)))
     path_length = F.length("rule") - F.instr("rule", "/") + 1
     lengths = sorted(r[0] for r in rules.filter(F.instr("rule", "/") > 0).select(path_length).distinct().collect())
     urls = pages.select(F.col(page_id).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
     urls = urls.withColumn("row", F.monotonically_increasing_id())
     asked = urls.withColumn("expression", F.explode_outer(expressions("host", "path", lengths or [0])))
     asked = asked.withColumn("asked", F.sha2("expression", 256)).drop("expression")
+    # Few rules go to every task, and each page is down to its best rule before rows are exchanged.
+    rules = F.broadcast(rules) if few(rules) else rules
     met = asked.join(rules, F.substring("asked", 1, SHORT) == F.col("short"), "left")
     fit = F.when(F.col("asked") == F.col("digest"), F.struct(F.length("rule").alias("n"), "rule", "ruling"))
     best = met.groupBy("row", "page_id", "host", "path").agg(F.max(fit).alias("best"))
