@@ -143,7 +143,8 @@ def flatten_fields(parsed: DataFrame) -> DataFrame:
 
     ``parsed`` is a log table with the ``env`` column of
     :func:`tradesentry.operators.envelopes.parse_sections`. Extra columns
-    named in the result (such as ``log_type`` and ``arrival_day``) are kept.
+    named in the result (such as ``log_type`` and ``arrival_day``) are kept. A
+    field that a message repeats gives a row for each different value.
     """
     sections = F.array(
         *[F.struct(F.lit(name).alias("section"), F.col(f"env.{name}").alias("fields")) for name in SECTION_NAMES]
@@ -154,7 +155,8 @@ def flatten_fields(parsed: DataFrame) -> DataFrame:
     # Catalyst would push into the parse) is needed.
     sections = F.when(F.col("env").isNotNull(), sections)
     per_section = parsed.select(*keep, F.inline(sections))
-    return per_section.select(*keep, "section", F.explode("fields").alias("field", "value"))
+    fields = F.array_distinct(F.map_entries("fields"))
+    return per_section.select(*keep, "section", F.inline(fields).alias("field", "value"))
 
 
 def field_presence(parsed: DataFrame) -> DataFrame:
