@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,10 @@ def sent_as_text(message: Column, name: str, value: Column) -> Column:
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(message), f"$.{name}", "variant"))
     literal = value.rlike(r"^(-?[0-9].*|true|false|[\[{](?s:.*))$")
     return F.when(~literal | (kind == F.lit("STRING")), value)
+
+
+def keyed_hash(text: Column, key: bytes) -> Column:
+    """HMAC-SHA256 of a text's UTF-8 bytes in lowercase hex; null for null."""
+    block = (key if len(key) <= 64 else hashlib.sha256(key).digest()).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in block)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)

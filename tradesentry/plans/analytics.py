@@ -50,10 +50,10 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged processing latency (measures.latence) per system, server and day."""
-    latence = envelopes.section_field("measures", "latence")
-    integer = F.when(latence.rlike(r"^-?[0-9]+$"), latence.try_cast("bigint"))
     requests = envelopes.requests(
-        tables.log_records(spark, tables_dir), extra={"latence": integer}, columns=("system", "server", "log_date")
+        tables.log_records(spark, tables_dir),
+        extra={"latence": operations.latency()},
+        columns=("system", "server", "log_date"),
     )
     return profiles.latency_summary(requests)
 

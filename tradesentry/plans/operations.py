@@ -4,6 +4,7 @@ data-quality views and exports. Each takes ``(spark, tables_dir)`` and returns a
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tradesentry.session import checkpoint_dir
 from tradesentry.sources import tables
 from tradesentry.streaming import ingest
 
+#: Session setting with the secret key of pseudonyms.
+MASKING_KEY_SETTING = "tradesentry.masking.key"
+
 # --- archive replay and backfill -------------------------------------------
 
 
@@ -244,6 +248,27 @@ def export_envelopes(spark: SparkSession, tables_dir: str, system: str = "fuyi")
     return export.to_envelopes(requests, system)
 
 
+def masked_log(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """A copy of the log without personal data, on which every detector counts the same.
+
+    Customers, client addresses and devices have pseudonyms made with a secret
+    ``key``, by default the session setting ``tradesentry.masking.key``. The
+    same key gives the same pseudonyms in every run; without any, this run
+    gets a random one that is kept nowhere.
+    """
+    if key is None:
+        key = (spark.conf.get(MASKING_KEY_SETTING, None) or secrets.token_hex(32)).encode()
+    extra = {name: F.col(name) for name in export.PLACE if name not in envelopes.REQUEST_COLUMNS}
+    extra |= {"mac": mac_address(), "latence": latency()}
+    return export.masked(envelopes.requests(tables.log_records(spark, tables_dir), extra), key)
+
+
+def latency() -> Column:
+    """The logged latency of a parsed message, or null if it is no integer."""
+    logged = envelopes.section_field("measures", "latence")
+    return F.when(logged.rlike(r"^-?[0-9]+$"), logged.try_cast("bigint"))
+
+
 def mac_address() -> Column:
     """The device MAC of a parsed message, upper case, or null.
 
