@@ -25,9 +25,9 @@ from tradesentry.llm.words import Texts, WordHasher, texts
 #: Labelled documents of each language that the probabilities are fitted to, and rounds of fitting.
 PER_LANGUAGE = 400
 ROUNDS = 3
-#: Longest piece in bytes; longer words are taken in stretches of so many bytes.
-LONGEST = 8
-STRETCH = 24
+#: Bytes of a word that are cut into pieces together; the probability of a much longer
+#: string would be too small for a number. All pieces that fit in are used.
+STRETCH = 48
 #: What is returned for texts without letters.
 UNKNOWN = "und"
 
@@ -36,7 +36,7 @@ def read_pieces(path: str) -> list[bytes]:
     """The pieces of a vocabulary file with a base64 piece and its rank per line, without leading spaces."""
     with open(path, "rb") as file:
         found = (base64.b64decode(line.split()[0]).lstrip(b" ") for line in file if line.strip())
-        return [p for p in found if 0 < len(p) <= LONGEST]
+        return [p for p in found if 0 < len(p) <= STRETCH]
 
 
 @dataclass
@@ -89,7 +89,7 @@ class Lattice:
         self.ending: list[list[np.ndarray]] = []
         for i in range(int(lengths[0]) if len(lengths) else 0):
             end = begins[: np.searchsorted(-lengths, -i, "left")] + i + 1
-            self.ending.append([find(read(end - n - 1, end)) for n in range(min(i + 1, LONGEST))])
+            self.ending.append([find(read(end - n - 1, end)) for n in range(min(i + 1, STRETCH))])
 
     def forward(self, chances: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Probability of what is before each place, and of whole words."""
@@ -118,6 +118,8 @@ class Lattice:
         uses = np.zeros_like(chances)
         for i in range(len(self.ending) - 1, -1, -1):
             for n, piece in enumerate(self.ending[i]):
+                if piece.max(initial=-1) < 0:
+                    continue
                 used = chances[piece] * after[i + 1]
                 after[i - n][: len(piece)] += used
                 used = used * reached[i - n][: len(piece)] * weight[: len(piece)]
