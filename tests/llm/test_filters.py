@@ -114,6 +114,47 @@ def test_credentials_by_pattern_and_by_likeness(make_docs):
     assert credentials.find(docs.limit(0), {}).count() == 0 and credentials.fit(docs.limit(0)) == {}
 
 
+def test_credentials_that_only_an_automaton_finds(make_docs):
+    draw = random.Random(8)
+
+    def key():
+        """A made-up credential in a form that no pattern describes."""
+        return "zq-" + "".join(draw.choices("0123456789", k=6)) + "-" + "".join(draw.choices("GHJKLMNPQR", k=12))
+
+    labelled = [f"api_key = '{key()}'" for _ in range(300)]
+    bare = [f"please use {key()} from now on" for _ in range(50)]
+    clean = ["see section-12-of-the-manual", "a/path/to/some/file2 is here", "release_2024_final_version", "ABCDEFGHIJKLMNOPQ1"]
+    docs = make_docs(labelled + bare + clean)
+    automata = credentials.fit(docs)
+    found = {r[0]: [tuple(s) for s in r[1]] for r in credentials.find(docs, automata).collect()}
+    hits = [found[i] == [("format", 11, 33)] for i in range(300, 350)]
+    assert sum(hits) >= 45 and not any(found[i] for i in range(350, 354))
+    without = {r[0]: r[1] for r in credentials.find(docs, {}).collect()}
+    assert not any(without[i] for i in range(300, 354))
+    again = credentials.fit(docs.repartition(7))
+    assert {k: a.counts for k, a in again.items()} == {k: a.counts for k, a in automata.items()}
+
+
+def test_known_spans_hide_what_they_overlap():
+    draw = random.Random(9)
+
+    class Any:
+        def accepts(self, form):
+            return True
+
+    parts = ["token=abcdefgh1", "a1" * 9, "f0" * 20, " ", "=", "x", "AKIA" + "Z7" * 8, "\n", "secret:", "/"]
+    for _ in range(300):
+        text = "".join(draw.choices(parts, k=12)).encode()
+        known = [(b, e) for _, b, e, _ in credentials.known(text)]
+        free = [
+            ("format", m.start(), m.end())
+            for m in re.finditer(credentials.CANDIDATE, text)
+            if not any(b < m.end() and m.start() < e for b, e in known)
+            and re.search(rb"[0-9]", m[0]) and re.search(rb"[A-Za-z]", m[0])
+        ]
+        assert [s for s in credentials.spans(text, {"any": Any()}) if s[0] == "format"] == free
+
+
 def test_automaton_prefers_its_own_format():
     draw = random.Random(6)
     learned = credentials.Automaton([credentials.symbols(made_up("access", draw).encode()) for _ in range(300)])

@@ -18,8 +18,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradesentry.llm.tables import id_and_text, materialize, sample_ids
+from tradesentry.llm.tables import id_and_text, sample_ids
 from tradesentry.llm.words import Texts, texts
 
 #: The patterns, the group that holds the value, and the value's least length, by kind.
@@ -182,8 +183,9 @@ def labelled(docs: DataFrame) -> DataFrame:
 
 def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> dict[str, Automaton]:
     """An automaton for each kind, from at most ``PER_KIND`` of the values that the patterns find."""
-    rows = id_and_text(docs, doc_id, text)
-    found = materialize(labelled(rows).dropDuplicates(["kind", "value"]))
+    # Values are drawn by themselves, not by the documents that hold them, so that reruns draw the same.
+    found = labelled(id_and_text(docs, doc_id, text)).select("kind", "value").distinct()
+    found = found.withColumn("doc_id", F.col("value"))
     drawn = sample_ids(found, "kind", PER_KIND).orderBy("kind", "value").collect()
     values = {kind: [symbols(r["value"].encode()) for r in drawn if r["kind"] == kind] for kind in KINDS}
     return {kind: Automaton(some) for kind, some in values.items() if some}
@@ -192,9 +194,12 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> dict[str
 def spans(text: bytes, automata: dict[str, Automaton]) -> list[tuple[str, int, int]]:
     """All credentials of a text by begin, then kind; positions count characters, the end is exclusive."""
     found = [(begin, kind, end) for kind, begin, end, _ in known(text)]
-    taken = sorted((begin, end) for begin, _, end in found)
+    taken = sorted(((begin, end) for begin, _, end in found), reverse=True)
+    reach = 0  # the last end of those known that begin before the end of the match
     for match in re.finditer(CANDIDATE, text):
-        if any(begin < match.end() and match.start() < end for begin, end in taken):
+        while taken and taken[-1][0] < match.end():
+            reach = max(reach, taken.pop()[1])
+        if reach > match.start():
             continue
         value = match[0]
         if re.search(rb"[0-9]", value) and re.search(rb"[A-Za-z]", value):
