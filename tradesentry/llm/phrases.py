@@ -1,10 +1,10 @@
 """Collocations: phrases whose words keep company far more than their parts do elsewhere.
 
 Most word sequences of a corpus occur once or twice, and a phrase cannot be
-more frequent than its parts. So one pass for each length but the last counts
+more frequent than its parts. So one pass for each length counts
 hashes of phrases whose parts are frequent, and sets a bit for each that is
-frequent itself, in a bitmap of fixed size. Only phrases whose parts have their
-bits are then counted by their text. A bit that two hashes share lets a rare
+frequent itself, in a bitmap of fixed size. Only phrases that have their
+bit are then counted by their text. A bit that two hashes share lets a rare
 phrase through, which its count drops.
 
 Those are counted in a HAT-trie: word numbers lead through a shallow trie to
@@ -183,9 +183,9 @@ def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bitmap(texts: DataFrame) -> np.ndarray:
-    """A bit for the hash of each frequent word and phrase but the longest; the size does not depend on the texts."""
+    """A bit for the hash of each frequent word and phrase; the size does not depend on the texts."""
     bits = np.zeros((1 << (BITMAP - PART), 1 << (PART - 3)), np.uint8)
-    for size in range(1, LONGEST):
+    for size in range(1, LONGEST + 1):
         counts = texts.mapInArrow(_hash_counts(size, bits.ravel()), "part int, packed binary")
         found = counts.repartition("part").sortWithinPartitions("part").mapInArrow(_often, "part int, bits binary").collect()
         bits = bits.copy()
@@ -286,9 +286,7 @@ class PhraseTrie:
         for size in range(2, LONGEST + 1):
             if len(numbers) < size:
                 break
-            often = _candidates(some, size, self.bits)
-            if size < LONGEST:
-                often &= _frequent(self.bits, some.keys(size))
+            often = _candidates(some, size, self.bits) & _frequent(self.bits, some.keys(size))
             # A hash may share its bit; a phrase with a word that has none is not frequent.
             at = np.flatnonzero(often[:count])
             for i in range(size):
