@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tradesentry.defaults import SYSTEMS
-from tradesentry.operators import episodes, settings
+from tradesentry.operators import episodes, offsets, settings
 from tradesentry.plans import analytics, delivery, jobs, operations
 from tradesentry.sources import tables
 
@@ -68,6 +68,20 @@ def test_lag_at_every_commit(spark, tables_odd):
     assert {tuple(r) for r in operations.consumer_lag(spark, tables_odd).collect()} == want
 
 
+def test_places_in_the_log_are_found_without_reading_a_block_once_per_row(spark):
+    # A made-up log of one partition with a gap.
+    log = spark.createDataFrame(
+        [("t", 0, offset, dt.datetime(2024, 1, 2, 10, 0, offset)) for offset in (1, 2, 3, 7, 8)],
+        "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp",
+    )
+    asked = spark.createDataFrame([("t", 0, o) for o in (1, 4, 8, 9)], "topic string, kafka_partition int, offset bigint")
+    places = offsets._places(log, asked)
+    found = {(r["offset"], r["smaller"], r["arrived"] and r["arrived"].second) for r in places.collect()}
+    assert found == {(1, 0, 1), (4, 3, 7), (8, 4, 8), (9, 5, None)}
+    plan = places._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_alerts_are_raised_when_their_rule_first_applies(spark, tables_odd, requests):
     found = {r["alert_id"]: r for r in delivery.alert_delay(spark, tables_odd).collect()}
     assert set(found) == {r["alert_id"] for r in jobs.alert_messages(spark, tables_odd).select("alert_id").collect()}

@@ -128,21 +128,25 @@ def _places(log: DataFrame, offsets: DataFrame) -> DataFrame:
     )
     message = F.when(F.col("held") == 1, F.struct("offset", "ts"))
     events = events.withColumns({"block": F.floor(F.col("offset") / _OFFSETS), "message": message})
-    order = Window.partitionBy(*_PARTITION).orderBy("block")
+    # What follows is looked up from the end: a frame that reaches the end of its group is read again for every row.
+    order = Window.partitionBy(*_PARTITION)
+    before, after = (order.orderBy(at).rowsBetween(Window.unboundedPreceding, -1) for at in ("block", F.desc("block")))
     blocks = events.groupBy(*_PARTITION, "block").agg(
         F.sum("held").alias("n"), F.min("message").alias("first"), F.min("held").alias("least")
     )
     blocks = blocks.withColumns(
         {
-            "earlier": F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "later": F.min("first").over(order.rowsBetween(1, Window.unboundedFollowing)),
+            "earlier": F.coalesce(F.sum("n").over(before), F.lit(0)),
+            "later": F.min("first").over(after),
         }
     ).filter("least = 0")
-    within = Window.partitionBy(*_PARTITION, "block").orderBy("offset")
+    within = Window.partitionBy(*_PARTITION, "block")
+    smaller = within.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    onwards = within.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
     found = events.withColumns(
         {
-            "smaller": F.coalesce(F.sum("held").over(within.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "next": F.min("message").over(within.rangeBetween(0, Window.unboundedFollowing)),
+            "smaller": F.coalesce(F.sum("held").over(smaller), F.lit(0)),
+            "next": F.min("message").over(onwards),
         }
     ).filter("held = 0")
     found = found.join(blocks.select(*_PARTITION, "block", "earlier", "later"), [*_PARTITION, "block"])
