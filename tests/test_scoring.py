@@ -19,6 +19,14 @@ def test_clusters_cover_every_profile_once(spark, tables_mid):
     assert clusters.filter(F.col("distance") < 0).count() == 0
 
 
+def _reads_the_log(df):
+    return "parquet" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_clusters_are_found_without_reading_the_log_again(spark, tables_mid):
+    assert not _reads_the_log(analytics.behavior_clusters(spark, tables_mid))
+
+
 def test_outlier_scores_rank_an_injected_storm_first(spark, tables_mid):
     profiles = analytics.customer_day_profile(spark, tables_mid)
     # A made-up customer-day far outside everything in the tables.
