@@ -155,3 +155,10 @@ def test_only_normal_fields_may_be_encoded_text(spark):
     # Encoded dimensions are not an object: the function code from it is missing.
     assert got[1]["cust_id"] == "H" and got[1]["func_id"] is None
     assert got[2]["cust_id"] == "G" and got[2]["func_id"] is None and got[2]["client_ip"] == "10.0.0.2"
+
+
+def test_anything_after_the_object_makes_a_message_bad(spark):
+    # Made-up ends of a message; only white space may follow it.
+    ends = ["", " \n", " x", "{}", ",", ',"more":{"b":2}']
+    bad = envelopes.rejects(log_table(spark, [LITERALS[0] + end for end in ends]))
+    assert sorted((r["record_id"], r["reason"]) for r in bad.collect()) == [(i, "bad_json") for i in range(3, 7)]

@@ -8,13 +8,15 @@ here is over distinct ``record_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradesentry.defaults import LOG_TYPES
 from tradesentry.functions.text import one_object, sent_as_text
-from tradesentry.operators.envelopes import SECTION_NAMES
+from tradesentry.operators.envelopes import SECTION_NAMES, keep_rows
 
 _CORRUPT = "_corrupt_record"
 _TYPE_ONLY = T.StructType([T.StructField("logTypeName", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
@@ -163,40 +165,26 @@ def field_presence(parsed: DataFrame) -> DataFrame:
     """Share of parsable messages carrying each field, per log type and arrival day.
 
     ``parsed`` has ``record_id, log_type, arrival_day`` and the parsed
-    ``env``. Each parsable message contributes one marker row besides its
-    field rows, so messages without any field still count in the total. Both
-    counts come from one grouping-sets aggregate over a single parse.
+    ``env``. Repeated messages are dropped while each is one row with the names
+    of its fields, and messages with the same names are counted together before
+    those are told apart. Each also counts once without a field, for the total.
     """
-    sections = F.array(
-        F.struct(F.lit(None).cast("string").alias("section"), F.create_map().cast("map<string,string>").alias("fields")),
-        *[F.struct(F.lit(name).alias("section"), F.col(f"env.{name}").alias("fields")) for name in SECTION_NAMES],
-    )
-    rows = parsed.select(
-        "record_id", "log_type", "arrival_day", F.inline(F.when(F.col("env").isNotNull(), sections))
-    ).select("record_id", "log_type", "arrival_day", "section", F.explode_outer("fields").alias("field", "_v"))
-    marked = rows.filter(F.col("section").isNull() | F.col("field").isNotNull())
-    counted = marked.groupingSets(
-        [["log_type", "arrival_day", "section", "field"], ["log_type", "arrival_day"]],
-        "log_type",
-        "arrival_day",
-        "section",
-        "field",
-    ).agg(F.count_distinct("record_id").alias("messages"), F.grouping_id().alias("_set"))
-    having = counted.filter((F.col("_set") == 0) & F.col("section").isNotNull())
-    totals = counted.filter(F.col("_set") != 0).select(
-        F.col("log_type").alias("_lt"), F.col("arrival_day").alias("_ad"), F.col("messages").alias("_total")
-    )
-    joined = having.join(
-        totals, having["log_type"].eqNullSafe(totals["_lt"]) & (having["arrival_day"] == totals["_ad"])
-    )
-    return joined.select(
-        "log_type",
-        "arrival_day",
-        "section",
-        "field",
-        "messages",
-        (F.col("messages") / F.col("_total")).alias("share"),
-    )
+    kind = ["log_type", "arrival_day"]
+    names = [F.array_distinct(F.map_keys(f"env.{section}")).alias(section) for section in SECTION_NAMES]
+    named = parsed.select("record_id", *kind, *names, F.col("env").isNotNull().alias("usable"))
+    once = keep_rows(named, F.col("usable")).distinct()
+    alike = once.groupBy(*kind, *SECTION_NAMES).agg(F.count(F.lit(1)).alias("messages"))
+
+    def pair(section: Column, field: Column) -> Column:
+        return F.struct(section.alias("section"), field.alias("field"))
+
+    nothing = F.lit(None).cast("string")
+    fields = [F.array(pair(nothing, nothing)), *[F.transform(s, partial(pair, F.lit(s))) for s in SECTION_NAMES]]
+    counted = alike.select(*kind, "messages", F.inline(F.flatten(F.array_compact(F.array(*fields)))))
+    counted = counted.groupBy(*kind, "section", "field").agg(F.sum("messages").alias("messages"))
+    total = F.max(F.when(F.col("section").isNull(), F.col("messages"))).over(Window.partitionBy(*kind))
+    shares = counted.withColumn("share", F.col("messages") / total)
+    return shares.filter(F.col("section").isNotNull()).select(*kind, "section", "field", "messages", "share")
 
 
 def day_label_mismatch(requests: DataFrame) -> DataFrame:
