@@ -10,6 +10,7 @@ from tests.helpers import fuyi, kcbp, log_table
 from tradesentry.operators import envelopes, offsets
 from tradesentry.plans import analytics, jobs, operations
 from tradesentry.sources import tables
+from tradesentry.streaming import ingest
 
 
 def test_offset_ranges_across_buckets(spark):
@@ -80,3 +81,14 @@ def test_repaired_requests_were_all_quarantined(spark, tables_mid):
     quarantined = jobs.reject_quarantine(spark, tables_mid).select("record_id", "reason")
     assert got.count() > 0
     assert got.join(quarantined, ["record_id", "reason"], "left_anti").count() == 0
+
+
+def test_field_presence_parses_the_log_once(spark, tables_odd):
+    plan = operations.field_presence(spark, tables_odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+
+
+def test_usable_requests_are_kept_without_their_text(spark):
+    # A made-up log with one usable message and one that is cut off.
+    rows = ingest._classified(log_table(spark, [fuyi("A", "20240102 15:24:48"), '{"cut off']))
+    assert {(r["reject_code"], r["value"]) for r in rows.collect()} == {(0, None), (1, '{"cut off')}

@@ -32,13 +32,18 @@ REPAIRS_SCHEMA = (
 )
 
 
+def _classified(batch: DataFrame) -> DataFrame:
+    """The messages of a batch with their request fields; only rejected ones keep their text."""
+    classified = envelopes.classify(batch).select(
+        *envelopes.REQUEST_COLUMNS, "topic", "kafka_partition", "kafka_offset", "value", "reject_code"
+    )
+    return classified.withColumn("value", F.when(F.col("reject_code") > 0, F.col("value")))
+
+
 def _write_batch(requests_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = envelopes.classify(batch).select(
-            *envelopes.REQUEST_COLUMNS, "topic", "kafka_partition", "kafka_offset", "value", "reject_code"
-        )
         # Cached once, so both outputs share one parse of the batch.
-        classified = classified.persist()
+        classified = _classified(batch).persist()
         try:
             usable = classified.filter(F.col("reject_code") == 0).select(*envelopes.REQUEST_COLUMNS).distinct()
             (
