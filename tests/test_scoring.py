@@ -27,6 +27,10 @@ def test_clusters_are_found_without_reading_the_log_again(spark, tables_mid):
     assert not _reads_the_log(analytics.behavior_clusters(spark, tables_mid))
 
 
+def test_outliers_are_scored_without_reading_the_log_again(spark, tables_mid):
+    assert not _reads_the_log(analytics.anomaly_scores(spark, tables_mid))
+
+
 def test_outlier_scores_rank_an_injected_storm_first(spark, tables_mid):
     profiles = analytics.customer_day_profile(spark, tables_mid)
     # A made-up customer-day far outside everything in the tables.
