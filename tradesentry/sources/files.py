@@ -82,7 +82,11 @@ def stage_for_replay(
     written = []
     for i in range(len(edges) + 1):
         target = f"{folder}/part-{i:05d}"
-        ordered.filter(F.col("slice") == i).drop("slice").repartition(files_per_slice).write.parquet(target)
+        own = ordered.filter(F.col("slice") == i).drop("slice")
+        # Only a slice that is read in fewer pieces must be dealt out anew.
+        enough = own.rdd.getNumPartitions() >= files_per_slice
+        own = own.coalesce(files_per_slice) if enough else own.repartition(files_per_slice)
+        own.write.parquet(target)
         written.append(target)
     return written
 

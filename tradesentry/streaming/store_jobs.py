@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradesentry.defaults import STORE_DB
+from tradesentry.operators import envelopes
 from tradesentry.plans import jobs
 from tradesentry.sinks import store as store_sink
 from tradesentry.streaming import history
@@ -94,11 +95,14 @@ def _changes(held: DataFrame, batch: Batch, until: dt.date | None) -> DataFrame:
     new = batch.new(held)
     by_time = history.touched(held, new.select("system", "cust_id", "event_day"))
     by_day = history.touched(held, new.select("system", "cust_id", "log_day"))
-    rates = jobs.rate_entries(history.once(by_time))
-    before = jobs.rate_entries(history.once(by_time.filter(F.col("part") != batch.name)))
+    # One shuffle drops repeats for all that is counted by time, and tells which messages were there before.
+    own = by_time.groupBy(*envelopes.REQUEST_COLUMNS).agg(F.max(F.col("part") != batch.name).alias("held"))
+    own = envelopes.keep_rows(own, F.lit(True))
+    rates = jobs.rate_entries(own)
+    before = jobs.rate_entries(own.filter("held"))
     gone = before.join(rates, ["store_db", "store_key"], "left_anti")
     gone = gone.withColumn("fields", F.create_map().cast("map<string,string>"))
-    found = jobs.count_entries(history.once(by_time)).unionByName(jobs.set_entries(by_day))
+    found = jobs.count_entries(own).unionByName(jobs.set_entries(by_day))
     found = found.unionByName(rates).unionByName(gone)
     return found.withColumns({"batch_id": F.lit(batch.number).cast("bigint"), "since": F.lit(until or ALWAYS)})
 
