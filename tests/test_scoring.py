@@ -31,6 +31,13 @@ def test_outliers_are_scored_without_reading_the_log_again(spark, tables_mid):
     assert not _reads_the_log(analytics.anomaly_scores(spark, tables_mid))
 
 
+def test_profiles_share_one_parse_and_keep_no_sets_of_each_second(spark, tables_mid):
+    profiles = analytics.customer_day_profile(spark, tables_mid)
+    assert profiles.collect()
+    plan = profiles._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan and "collect_set" not in plan
+
+
 def test_outlier_scores_rank_an_injected_storm_first(spark, tables_mid):
     profiles = analytics.customer_day_profile(spark, tables_mid)
     # A made-up customer-day far outside everything in the tables.
