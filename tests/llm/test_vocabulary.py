@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradesentry.llm import phrases, spelling
@@ -101,5 +103,19 @@ def test_collocations_match_brute_force(make_docs, monkeypatch, top, stretch, bu
     assert found == brute_collocations(zip(langs, texts, strict=True), top) and len(found) > 10
 
 
+def test_phrases_are_handed_on_packed(make_docs):
+    # Made-up texts with 3,000 frequent phrases, which share most of their words.
+    texts = [" ".join(f"new york street {i} ." for i in range(1000))] * 30
+    runs = phrases._phrase_counts(np.full(1 << (phrases.BITMAP - 3), 255, np.uint8))(_arrow(texts))
+    found = {r["phrase"]: r["a"] for r in phrases.phrase_counts(make_docs(texts)).collect()}
+    assert len(found) > 3000 and found["new york street 7"] == 30 and found["new york"] == 30_000
+    assert sum(map(len, runs)) <= phrases.DEALT < len(found) / 2
+
+
+def _arrow(texts):
+    columns = [pa.array(["en"] * len(texts)), pa.array([1] * len(texts), pa.int64()), pa.array(texts)]
+    yield pa.RecordBatch.from_arrays(columns, ["lang", "label", "text"])
+
+
 def test_no_documents_have_no_collocations(make_docs):
     assert phrases.collocations(make_docs(["a b"]).limit(0)).count() == 0

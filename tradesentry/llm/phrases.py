@@ -10,13 +10,15 @@ phrase through, which its count drops.
 Those are counted in a HAT-trie: word numbers lead through a shallow trie to
 hash tables with the rest of the phrase; a table that grows too large bursts
 into one for each next word. When a task holds too many phrases, it hands on
-whole subtrees, the largest first, as sorted runs. Runs are merged by the first
-two words of their phrases.
+whole subtrees, the largest first, as sorted runs. A run is dealt to parts by the
+first two words of its phrases and packed, since neighbours share most of their
+text. Then each part is unpacked and added up on its own.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from copy import copy
 from itertools import chain, groupby, islice
@@ -58,8 +60,11 @@ HELD_WORDS = 1_000_000
 #: Phrases that are handed on at once.
 BATCH = 20_000
 
-#: Columns of the runs that tasks hand on.
+#: Columns of the runs of a task.
 RUN = ["lang", "beginning", "phrase", "a"]
+#: Parts of each language to which phrases are dealt, and what tasks hand on of each.
+DEALT = 1024
+PACKED = "lang string, part int, phrases binary, counts binary"
 _MARK = re.compile(b"[" + re.escape(MARKS) + b"]")
 
 
@@ -346,8 +351,39 @@ class PhraseTrie:
         return pa.RecordBatch.from_arrays([lang, beginning, phrase, pa.array(times[order])], RUN)
 
 
+def _packed(runs: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Runs as one row for each language and part, with its phrases by line and their counts, both compressed."""
+    table = pa.Table.from_batches(runs).combine_chunks()
+    langs, beginnings = (table[c].combine_chunks().dictionary_encode() for c in ("lang", "beginning"))
+    parts = np.array([zlib.crc32(some.encode()) % DEALT for some in beginnings.dictionary.to_pylist()], np.int64)
+    groups = langs.indices.to_numpy().astype(np.int64) * DEALT + parts[beginnings.indices.to_numpy()]
+    order = np.argsort(groups, kind="stable")
+    groups, phrases, times = groups[order], table["phrase"].take(pa.array(order)), table["a"].to_numpy()[order]
+    bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+    names = langs.dictionary.take(pa.array(groups[bounds[:-1]] // DEALT))
+    texts = [zlib.compress("\n".join(phrases[a:b].to_pylist()).encode(), 1) for a, b in spans]
+    counts = [zlib.compress(times[a:b].tobytes(), 1) for a, b in spans]
+    columns = [names, pa.array(groups[bounds[:-1]] % DEALT, pa.int32()), pa.array(texts, pa.binary()), pa.array(counts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "part", "phrases", "counts"])
+
+
+def _frequent_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases of each part, whose rows come one after another, with all their occurrences."""
+    rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    for (lang, _), some in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        phrases, times = [], []
+        for _, _, text, counts in some:
+            phrases.append(pc.split_pattern(pa.array([zlib.decompress(text.as_buffer()).decode()]), "\n").flatten())
+            times.append(np.frombuffer(zlib.decompress(counts.as_buffer()), np.int64))
+        found = pa.table({"phrase": pa.chunked_array(phrases), "a": np.concatenate(times)}).group_by("phrase").aggregate([("a", "sum")])
+        found = found.filter(pc.greater_equal(found["a_sum"], MIN_COUNT)).combine_chunks()
+        columns = [pa.array([lang] * len(found), pa.string()), found["phrase"].combine_chunks(), found["a_sum"].combine_chunks()]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "a"])
+
+
 def _phrase_counts(bits: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, trie, totals = WordHasher(), PhraseTrie(bits), {}
         for batch in batches:
             for lang, some in _stretches(batch, hasher):
@@ -359,6 +395,16 @@ def _phrase_counts(bits: np.ndarray):
         columns = [pa.array(list(totals), pa.string()), nothing, nothing, pa.array(list(totals.values()), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, RUN)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for some in runs(batches):
+            held.append(some)
+            if sum(map(len, held)) > HELD_PHRASES:
+                yield _packed(held)
+                held = []
+        if held:
+            yield _packed(held)
+
     return run
 
 
@@ -369,9 +415,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     and empty texts hold no words; repeated rows count as often as they come.
     """
     texts = _labelled(docs, text, lang)
-    runs = texts.mapInArrow(_phrase_counts(_bitmap(texts)), "lang string, beginning string, phrase string, a bigint")
-    merged = runs.repartition("lang", "beginning").groupBy("lang", "beginning", "phrase").agg(F.sum("a").alias("a"))
-    return merged.filter(F.col("a") >= MIN_COUNT).drop("beginning")
+    runs = texts.mapInArrow(_phrase_counts(_bitmap(texts)), PACKED)
+    dealt = runs.repartition("lang", "part").sortWithinPartitions("lang", "part")
+    return dealt.mapInArrow(_frequent_phrases, "lang string, phrase string, a bigint")
 
 
 def _labelled(docs: DataFrame, text: str, lang: str) -> DataFrame:
