@@ -153,6 +153,15 @@ def test_runner_hands_batches_to_a_sink(spark, scratch, tables_small):
     assert len(seen) == 3 and sum(n for _, n in seen) == raw.count()
 
 
+def test_slices_are_staged_in_files_of_equal_size(spark, scratch, tables_small):
+    raw = tables.read_table(spark, tables_small, "log_records")
+    some = F.col("kafka_offset") % 10 == 0
+    uneven = raw.filter(some).repartition(8).unionByName(raw.filter(~some).coalesce(1))
+    for path in files.stage_for_replay(uneven, f"{_folder(scratch, 'even')}/source", 2):
+        sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) == files.FILES_PER_SLICE and max(sizes) <= 1.5 * min(sizes)
+
+
 def test_archive_files_replay_with_line_numbers(spark, scratch):
     from tests.helpers import fuyi
 

@@ -33,8 +33,10 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def _staged(spark: SparkSession, tables_dir: str, folder: str, slices: int) -> DataFrame:
     use_wall_clock(spark)
     raw = tables.read_table(spark, tables_dir, "log_records")
-    files.stage_for_replay(raw, f"{folder}/source", slices)
-    return files.replay_stream(spark, f"{folder}/source")
+    # Each batch is parsed by one task for each file, so there is one for every core.
+    per_slice = max(files.FILES_PER_SLICE, spark.sparkContext.defaultParallelism)
+    files.stage_for_replay(raw, f"{folder}/source", slices, per_slice)
+    return files.replay_stream(spark, f"{folder}/source", per_slice)
 
 
 def streaming_rate_alerts(spark: SparkSession, tables_dir: str, slices: int = REPLAY_SLICES) -> DataFrame:

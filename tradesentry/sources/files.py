@@ -12,7 +12,7 @@ LOG_RECORD_SCHEMA = (
     "record_key string, value string, kafka_ts timestamp"
 )
 
-# Files in which each slice of a replay is written and read.
+# Files in which each slice of a replay is written and read, if no number is given.
 FILES_PER_SLICE = 8
 
 # Blocks of log files (one for each 128 MB, or smaller file) whose line counts are sent to every executor.
@@ -83,10 +83,8 @@ def stage_for_replay(
     for i in range(len(edges) + 1):
         target = f"{folder}/part-{i:05d}"
         own = ordered.filter(F.col("slice") == i).drop("slice")
-        # Only a slice that is read in fewer pieces must be dealt out anew.
-        enough = own.rdd.getNumPartitions() >= files_per_slice
-        own = own.coalesce(files_per_slice) if enough else own.repartition(files_per_slice)
-        own.write.parquet(target)
+        # Files of equal size, since a batch takes as long as the largest of them.
+        own.repartition(files_per_slice).write.parquet(target)
         written.append(target)
     return written
 
