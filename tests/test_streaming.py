@@ -162,6 +162,25 @@ def test_slices_are_staged_in_files_of_equal_size(spark, scratch, tables_small):
         assert len(sizes) == files.FILES_PER_SLICE and max(sizes) <= 1.5 * min(sizes)
 
 
+def test_staging_writes_every_message_once(spark, scratch, tables_odd):
+    folder = _folder(scratch, "staged")
+    raw = tables.read_table(spark, tables_odd, "log_records").select(*[c.split()[0] for c in files.LOG_RECORD_SCHEMA.split(", ")])
+    slices = files.stage_for_replay(raw, f"{folder}/source", 3)
+    assert os.listdir(folder) == ["source"] and len(os.listdir(f"{folder}/source")) == len(slices) == 3
+    staged = [spark.read.parquet(path) for path in slices]
+    times = [s.agg(F.min("kafka_ts"), F.max("kafka_ts")).first() for s in staged]
+    assert all(a[1] < b[0] for a, b in zip(times, times[1:], strict=False))
+    everything = staged[0].unionByName(staged[1]).unionByName(staged[2])
+    assert everything.count() == raw.count() and everything.exceptAll(raw).count() == 0
+
+
+def test_spread_sets_read_each_request_once(spark, tables_small):
+    from tradesentry.streaming import detectors as stream_detectors
+
+    updates = stream_detectors.day_set_updates(jobs.ingest_requests(spark, tables_small))
+    assert updates._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+
+
 def test_archive_files_replay_with_line_numbers(spark, scratch):
     from tests.helpers import fuyi
 

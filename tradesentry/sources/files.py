@@ -67,24 +67,28 @@ def stage_for_replay(
     A file stream over ``folder`` reading ``files_per_slice`` files per
     trigger then replays the log in arrival (``kafka_ts``) order, as the
     topics would deliver it. The slice bounds come from an approximate
-    quantile summary of ``kafka_ts``. One pass sorts all messages into slices
-    beside ``folder``; then each slice is put in place by parallel tasks, in
-    order, since a file stream goes by the age of files.
+    quantile summary of ``kafka_ts``. Slices are written one after another,
+    since a file stream goes by the age of files; each is read from the table
+    by its times, so files that hold none of them are skipped.
     """
-    spark = log_records.sparkSession
     seconds = F.unix_micros("kafka_ts")
     probs = [i / slices for i in range(1, slices)]
     bounds = log_records.agg(F.percentile_approx(seconds, probs, 10_000).alias("b")).first()["b"] or []
-    edges = sorted({int(b) for b in bounds})
-    place = sum((F.when(seconds >= e, 1).otherwise(0) for e in edges), F.lit(0))
-    log_records.withColumn("slice", place).write.partitionBy("slice").parquet(f"{folder}-sorted")
-    ordered = spark.read.schema(f"{LOG_RECORD_SCHEMA}, slice int").parquet(f"{folder}-sorted")
+    edges = [F.timestamp_micros(F.lit(e)) for e in sorted({int(b) for b in bounds})]
     written = []
-    for i in range(len(edges) + 1):
+    for i, (start, end) in enumerate(zip([None, *edges], [*edges, None], strict=True)):
         target = f"{folder}/part-{i:05d}"
-        own = ordered.filter(F.col("slice") == i).drop("slice")
-        # Files of equal size, since a batch takes as long as the largest of them.
-        own.repartition(files_per_slice).write.parquet(target)
+        own = log_records
+        if end is not None:
+            before = F.col("kafka_ts") < end
+            own = own.filter(before if start is not None else before | F.col("kafka_ts").isNull())
+        if start is not None:
+            own = own.filter(F.col("kafka_ts") >= start)
+        # Files of equal size, since a batch takes as long as the largest of them. Rows are dealt in the
+        # order in which they are read; repartition without a key would sort their texts first.
+        turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(files_per_slice)).cast("int")
+        dealt = own.withColumn("turn", turn).repartitionById(files_per_slice, "turn").drop("turn")
+        dealt.write.option("compression", "zstd").parquet(target)
         written.append(target)
     return written
 

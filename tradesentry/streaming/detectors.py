@@ -81,11 +81,12 @@ def day_set_updates(requests: DataFrame, lateness: str = DAY_LATENESS, max_ahead
     if max_ahead_days is not None:
         dated = dated.filter(F.col("log_date") <= F.date_add(F.to_date("kafka_ts"), max_ahead_days))
     dated = dated.withColumn("day_ts", F.col("log_date").cast("timestamp"))
-    uses = dated.select(
-        "system", "cust_id", "day_ts", F.lit("clients").alias("rule"), F.col("client_ip").alias("item")
-    ).unionByName(
-        dated.select("system", "cust_id", "day_ts", F.lit("servers").alias("rule"), F.col("server").alias("item"))
+    # Both sets come from one row, so that each message is read and parsed once.
+    items = F.array(
+        F.struct(F.lit("clients").alias("rule"), F.col("client_ip").alias("item")),
+        F.struct(F.lit("servers").alias("rule"), F.col("server").alias("item")),
     )
+    uses = dated.select("system", "cust_id", "day_ts", F.inline(items))
     uses = uses.filter(F.col("item").isNotNull()).withWatermark("day_ts", lateness)
     sets = uses.groupBy("rule", "system", "cust_id", F.window("day_ts", "1 day").alias("w")).agg(
         F.collect_set("item").alias("items")
