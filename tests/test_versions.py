@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradesentry.plans import jobs, streams
-from tradesentry.streaming import versions
+from tradesentry.streaming import history, versions
 from tradesentry.streaming.versions import Table, Versions
 
 
@@ -61,3 +61,20 @@ def test_daily_stores_hold_what_had_arrived(spark, scratch, tables_odd):
         want = jobs.store_entries(requests.filter(F.to_date("kafka_ts") <= F.lit(day))).collect()
         got = {(r["store_db"], r["store_key"], tuple(sorted(r["fields"].items()))) for r in found if r["snapshot_date"] == day}
         assert got == {(r["store_db"], r["store_key"], tuple(sorted(r["fields"].items()))) for r in want}
+
+
+def test_requests_brought_together_are_not_shuffled_again(spark):
+    names = [f.name for f in spark.createDataFrame([], history.REQUESTS.schema).schema]
+    held = spark.range(10).select(*[F.concat(F.lit(n), "id").alias(n) for n in names])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        own = history.touched(held, held.select("system", "cust_id", "event_day"))
+        shuffles = [_shuffles(d) for d in (own, history.once(own))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert shuffles[0] == shuffles[1]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")

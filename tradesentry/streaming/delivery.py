@@ -44,12 +44,10 @@ TABLES = {
 
 def _alerts(held: DataFrame, batch: Batch) -> DataFrame:
     """The alerts of all customers and days in a batch. Rate windows never reach over midnight."""
-    new, by_day = batch.new(held), F.col("rule").isin("clients", "servers")
-    parts = []
-    for day, wanted in (("event_day", ~by_day), ("log_day", by_day)):
-        own = history.once(history.touched(held, new.select("system", "cust_id", day)))
-        parts.append(jobs.unified_alerts(own).filter(wanted))
-    messages = records.alert_messages(parts[0].unionByName(parts[1]))
+    new = batch.new(held)
+    by_time = history.once(history.touched(held, new.select("system", "cust_id", "event_day")))
+    by_day = history.touched(held, new.select("system", "cust_id", "log_day"))
+    messages = records.alert_messages(jobs.timed_alerts(by_time).unionByName(jobs.spread_alerts(by_day)))
     return messages.select(*MESSAGE, F.lit(batch.number).cast("bigint").alias("batch_id"))
 
 

@@ -34,6 +34,14 @@ def touched(held: DataFrame, keys: DataFrame) -> DataFrame:
     return held.join(keys.distinct(), keys.columns, "left_semi")
 
 
+#: What the counts by time read of a request.
+TIMED = ("record_id", "system", "cust_id", "event_time", "func_id")
+
+
 def once(held: DataFrame) -> DataFrame:
-    """Each message once, also if it came again in a later batch."""
-    return held.select(*envelopes.REQUEST_COLUMNS).distinct()
+    """Each message once, also if it came again in a later batch: the columns that counts by time read.
+
+    Requests that :func:`touched` brought together by customer and day are not
+    shuffled again, since the day is among the columns compared.
+    """
+    return held.select(*TIMED, "event_day").distinct()
