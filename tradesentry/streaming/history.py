@@ -24,9 +24,12 @@ REQUESTS = Table(
 
 
 def dated(batch: DataFrame) -> DataFrame:
-    """The usable requests of a batch of raw messages, with their days."""
+    """The usable requests of a batch of raw messages, with their days.
+
+    A message may repeat, within a batch as across batches; what counts requests drops repeats.
+    """
     days = [F.coalesce(F.to_date(c).cast("string"), F.lit("none")) for c in ("event_time", "log_date")]
-    return envelopes.requests(batch).withColumns(dict(zip(DAYS, days, strict=True)))
+    return envelopes.requests(batch, distinct=False).withColumns(dict(zip(DAYS, days, strict=True)))
 
 
 def touched(held: DataFrame, keys: DataFrame) -> DataFrame:
